@@ -3,34 +3,39 @@
 Spark SQL has no Unicode normalization function, so the folds run as
 vectorized pandas UDFs. Callers apply them to distinct values only (after a
 JVM-side aggregation), which keeps the Python work proportional to the
-vocabulary rather than to the number of lines.
+vocabulary rather than to the number of lines. The UDF bodies are built
+inside the factories so executors need nothing beyond the standard library
+and pandas.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _nfc_lower(text: str) -> str:
-    return unicodedata.normalize("NFC", text.strip()).lower()
+def fold_case_and_form(col: Column) -> Column:
+    """Trim white space, compose Unicode (NFC), lower-case. Accents are kept."""
 
+    def fold(values):
+        import unicodedata
+        return values.map(lambda t: unicodedata.normalize("NFC", t.strip()).lower(),
+                          na_action="ignore")
 
-def _accentless_lower(text: str) -> str:
-    decomposed = unicodedata.normalize("NFD", text.strip())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
+    return F.pandas_udf(fold, T.StringType(), functionType=None)(col)
 
 
-@F.pandas_udf(T.StringType())
-def fold_case_and_form(values: pd.Series) -> pd.Series:
-    """Trim white space, compose Unicode (NFC), lower-case. Keeps accents."""
-    return values.map(_nfc_lower, na_action="ignore")
+def fold_case_form_and_accents(col: Column) -> Column:
+    """Trim white space, decompose Unicode, drop combining marks, lower-case."""
 
+    def fold(values):
+        import unicodedata
 
-@F.pandas_udf(T.StringType())
-def fold_case_form_and_accents(values: pd.Series) -> pd.Series:
-    """Trim white space, decompose Unicode, drop combining marks, lower-case."""
-    return values.map(_accentless_lower, na_action="ignore")
+        def one(t):
+            decomposed = unicodedata.normalize("NFD", t.strip())
+            return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
+
+        return values.map(one, na_action="ignore")
+
+    return F.pandas_udf(fold, T.StringType(), functionType=None)(col)

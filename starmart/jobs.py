@@ -9,10 +9,16 @@ under a fresh folder inside the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.operators import profile as P
 from starmart.plans import normalize as N
+from starmart.plans import quality as Q
 from starmart.plans import reports as R
 from starmart.plans import warehouse as W
+from starmart.schema import DATA_COLUMNS, MEASURES, TEXT_COLUMNS
+from starmart.session import new_work_dir
+from starmart.sources.sinks import write_table
 from starmart.sources.tables import read_extract, read_store
 
 
@@ -180,3 +186,135 @@ def star_table_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report totals against fact totals, compared exactly."""
     return R.reconcile_report_totals(_star(spark, data_dir))
+
+
+# Integrity and data quality.
+
+def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids repeated in the entities normalization builds from the extract."""
+    return Q.check_primary_key(N.normalize_all(read_extract(spark, data_dir)))
+
+
+def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and master child keys without a parent row."""
+    return Q.check_foreign_key(read_store(spark, data_dir))
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows missing a required store or fact value."""
+    store = read_store(spark, data_dir)
+    return Q.check_not_null(store, W.build_star(store))
+
+
+def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract values that do not fit the store's declared types."""
+    return Q.check_column_types(read_extract(spark, data_dir))
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pass or fail per integrity rule of the store and master files."""
+    return Q.quality_gate(read_store(spark, data_dir))
+
+
+def city_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(city, region) pairs seen with several states."""
+    return Q.city_key_collisions(read_extract(spark, data_dir))
+
+
+def customer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer names spelled several ways that differ only in case, form or spaces."""
+    return Q.customer_name_variants(read_extract(spark, data_dir))
+
+
+def date_spelling_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct lines equal but for how the order date is spelled."""
+    return Q.date_spelling_duplicates(read_extract(spark, data_dir))
+
+
+def parse_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed order date of every extract line."""
+    return Q.parse_order_dates(read_extract(spark, data_dir))
+
+
+def date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract lines with a missing or unreadable order date, written to a quarantine
+    table (under the checkpoint folder) and read back from it."""
+    target = f"{new_work_dir(spark, 'quarantine')}/bad_dates"
+    write_table(Q.date_parse_failures(read_extract(spark, data_dir)), target)
+    return spark.read.parquet(target)
+
+
+def extract_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed-quality counts per landed extract file."""
+    return Q.extract_file_quality(read_extract(spark, data_dir))
+
+
+# Profiles of the raw extract.
+
+def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, type and non-null count of each data column."""
+    return P.schema_profile(read_extract(spark, data_dir), DATA_COLUMNS)
+
+
+def profile_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count of each data column."""
+    return P.null_counts(read_extract(spark, data_dir), DATA_COLUMNS)
+
+
+def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the measures."""
+    return P.numeric_summary(read_extract(spark, data_dir), MEASURES)
+
+
+def profile_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, non-null and null counts of every data column, and measure statistics."""
+    extract = read_extract(spark, data_dir).select(*DATA_COLUMNS)
+    rows = extract.agg(F.lit("*").alias("column_name"), F.lit("rows").alias("statistic"),
+                       F.count(F.lit(1)).cast("double").alias("value"))
+    nulls = P.null_counts(extract, DATA_COLUMNS)
+    present = P.schema_profile(extract, DATA_COLUMNS).select(
+        "column_name", F.lit("non_null").alias("statistic"), F.col("non_null").cast("double").alias("value"))
+    missing = nulls.select("column_name", F.lit("nulls").alias("statistic"),
+                           F.col("nulls").cast("double").alias("value"))
+    numeric = P.numeric_summary(extract, MEASURES)
+    return rows.unionByName(present).unionByName(missing).unionByName(numeric)
+
+
+def counts_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null counts of every other data column per customer name."""
+    return P.group_counts(read_extract(spark, data_dir), "customer_name", DATA_COLUMNS)
+
+
+def counts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null counts of every other data column per category."""
+    return P.group_counts(read_extract(spark, data_dir), "category", DATA_COLUMNS)
+
+
+def counts_by_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null counts of every other data column per subcategory name."""
+    return P.group_counts(read_extract(spark, data_dir), "sub_category", DATA_COLUMNS)
+
+
+def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-null, distinct, most frequent value and its frequency per text column."""
+    return P.text_profile(read_extract(spark, data_dir), TEXT_COLUMNS)
+
+
+def profile_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of the measures within a 1% rank error."""
+    return P.approx_quartiles(read_extract(spark, data_dir), MEASURES)
+
+
+def profile_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct values of every data column."""
+    return P.approx_distinct(read_extract(spark, data_dir), DATA_COLUMNS)
+
+
+def approx_customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct (name, city) customers and exact lines per region."""
+    extract = read_extract(spark, data_dir)
+    customer = F.when(F.col("customer_name").isNotNull(), F.struct("customer_name", "city"))
+    return extract.groupBy("region").agg(
+        F.approx_count_distinct(customer, 0.01).cast("double").alias("customers"),
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+    )

@@ -36,6 +36,13 @@ def first_seen(df: DataFrame, cols: list[str], order_col: str = "row_pos",
 def number_rows(df: DataFrame, order_col: str, id_col: str,
                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``id_col`` = 1..N in ascending order of the unique, non-null ``order_col``."""
+    return running_total(df, order_col, id_col, None, rows_per_bucket)
+
+
+def running_total(df: DataFrame, order_col: str, out_col: str, weight_col: str | None = None,
+                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+    """Add ``out_col`` = sum of ``weight_col`` (1 per row when None) over all rows up to
+    and including this one, in ascending order of the unique, non-null ``order_col``."""
     df = df.persist()
     n = df.count()
     buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
@@ -45,18 +52,24 @@ def number_rows(df: DataFrame, order_col: str, id_col: str,
         probs = [i / buckets for i in range(1, buckets)]
         bounds = df.agg(F.percentile_approx(order_col, probs, 10 * buckets).alias("q")).first()["q"]
     keyed = _with_bucket(df, order_col, bounds)
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    weight = F.lit(1).cast("bigint") if weight_col is None else F.col(weight_col)
+    counts = keyed.groupBy("_bucket").agg(F.sum(weight).alias("_weight"))
     # At most MAX_BUCKETS rows: a single-task window and a bounded broadcast.
     offsets = counts.select(
         "_bucket",
-        F.coalesce(F.sum("_rows").over(
+        F.coalesce(F.sum("_weight").over(
             Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
     )
     within = Window.partitionBy("_bucket").orderBy(order_col)
+    if weight_col is None:
+        local = F.row_number().over(within)
+    else:
+        local = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, 0))
     return (
         keyed.join(F.broadcast(offsets), "_bucket")
-        .withColumn(id_col, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
+        .withColumn(out_col, (F.col("_offset") + local).cast("bigint" if weight_col is None
+                                                              else keyed.schema[weight_col].dataType))
         .drop("_bucket", "_offset")
     )
 
