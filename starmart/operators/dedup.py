@@ -14,6 +14,10 @@ def first_of_groups(df: DataFrame, key_cols: list[str], order_col: str = "row_po
     copies into one task. Column order is kept.
     """
     carried = [c for c in df.columns if c not in key_cols]
+    if carried == [order_col]:
+        # Only the position is carried: a plain hash-aggregated minimum.
+        grouped = df.groupBy(*key_cols).agg(F.min(order_col).alias(order_col))
+        return grouped.select(*df.columns)
     ordered = [order_col] + [c for c in carried if c != order_col]
     grouped = df.groupBy(*key_cols).agg(F.min(F.struct(*ordered)).alias("_first"))
     return grouped.select(*[

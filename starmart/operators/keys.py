@@ -33,26 +33,38 @@ def first_seen(df: DataFrame, cols: list[str], order_col: str = "row_pos",
     return df.groupBy(*cols).agg(F.min(order_col).alias(first_col))
 
 
-def number_rows(df: DataFrame, order_col: str, id_col: str,
+def number_rows(df: DataFrame, order_col: str, id_col: str, n: int | None = None,
                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``id_col`` = 1..N in ascending order of the unique, non-null ``order_col``."""
-    return running_total(df, order_col, id_col, None, rows_per_bucket)
+    """Add ``id_col`` = 1..N in ascending order of the unique, non-null ``order_col``.
+
+    ``n``, when the caller already knows the row count, saves a counting job.
+    """
+    return running_total(df, order_col, id_col, None, n, rows_per_bucket)
 
 
 def running_total(df: DataFrame, order_col: str, out_col: str, weight_col: str | None = None,
-                  rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                  n: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Add ``out_col`` = sum of ``weight_col`` (1 per row when None) over all rows up to
     and including this one, in ascending order of the unique, non-null ``order_col``."""
-    df = df.persist()
-    n = df.count()
+    if n is None:
+        df = df.persist()
+        n = df.count()
     buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
     bounds: list = []
     if buckets > 1:
+        df = df.persist()
         # Bucket bounds become literals, so a recomputed partition lands in the same bucket.
         probs = [i / buckets for i in range(1, buckets)]
         bounds = df.agg(F.percentile_approx(order_col, probs, 10 * buckets).alias("q")).first()["q"]
-    keyed = _with_bucket(df, order_col, bounds)
     weight = F.lit(1).cast("bigint") if weight_col is None else F.col(weight_col)
+    out_type = "bigint" if weight_col is None else df.schema[weight_col].dataType
+    if buckets == 1:
+        # Few enough rows for one task (the count above proves it): no offsets needed.
+        ordered = Window.orderBy(order_col)
+        local = (F.row_number().over(ordered) if weight_col is None
+                 else F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        return df.withColumn(out_col, local.cast(out_type))
+    keyed = _with_bucket(df, order_col, bounds)
     counts = keyed.groupBy("_bucket").agg(F.sum(weight).alias("_weight"))
     # At most MAX_BUCKETS rows: a single-task window and a bounded broadcast.
     offsets = counts.select(
@@ -68,8 +80,7 @@ def running_total(df: DataFrame, order_col: str, out_col: str, weight_col: str |
         local = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, 0))
     return (
         keyed.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out_col, (F.col("_offset") + local).cast("bigint" if weight_col is None
-                                                              else keyed.schema[weight_col].dataType))
+        .withColumn(out_col, (F.col("_offset") + local).cast(out_type))
         .drop("_bucket", "_offset")
     )
 
@@ -95,6 +106,28 @@ def number_first_seen(df: DataFrame, cols: list[str], id_col: str,
     return numbered.select(id_col, *cols, "first_pos")
 
 
+def first_seen_sets(df: DataFrame, sets: dict[str, list[str]], order_col: str = "row_pos"
+                    ) -> dict[str, tuple[DataFrame, int]]:
+    """Members of several column sets from one scan and one shuffle.
+
+    One ``GROUPING SETS`` aggregation yields every set's distinct members
+    with their first position; ``grouping_id`` tells the sets apart (and a
+    null member from an absent column). The small result is cached and
+    counted once. Returns {name: (members with ``first_pos``, member count)}.
+    """
+    columns = list(dict.fromkeys(c for cols in sets.values() for c in cols))
+    grouped = (df.groupingSets([[F.col(c) for c in cols] for cols in sets.values()], *columns)
+               .agg(F.min(order_col).alias("first_pos"), F.grouping_id().alias("_set"))
+               .persist())
+    counts = {r["_set"]: r["count"] for r in grouped.groupBy("_set").count().collect()}
+    out = {}
+    for name, cols in sets.items():
+        code = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
+        members = grouped.where(F.col("_set") == code).select(*cols, "first_pos")
+        out[name] = (members, int(counts.get(code, 0)))
+    return out
+
+
 def number_after(df: DataFrame, order_col: str, id_col: str, start_after) -> DataFrame:
     """Number rows ``start_after + 1 ..`` in ascending ``order_col`` (new members after stored ids)."""
     numbered = number_rows(df, order_col, "_rank")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import parse_order_date
 from starmart.operators.dedup import first_of_groups
 from starmart.operators.joins import lookup
-from starmart.operators.keys import number_first_seen, number_rows
+from starmart.operators.keys import first_seen_sets, number_first_seen, number_rows
 from starmart.schema import DATA_COLUMNS
 
 
@@ -115,15 +115,44 @@ class SourceTables:
         return list(self.WRITTEN)
 
 
+ENTITY_KEYS = {
+    "region": ["region"],
+    "city": ["city", "state", "region"],
+    "customer": ["customer_name", "city", "region"],
+    "category": ["category"],
+    "sub_category": ["category", "sub_category"],
+    "order": DATA_COLUMNS,
+}
+
+
 def normalize_all(extract: DataFrame) -> SourceTables:
-    """Build all six entities from one extract (read it once; it is cached)."""
-    extract = extract.select("row_pos", *DATA_COLUMNS).persist()
-    region = normalize_region(extract).persist()
-    city = normalize_city(extract, region).persist()
-    customer = normalize_customer(extract, city).persist()
-    category = normalize_category(extract).persist()
-    sub_category = normalize_subcategory(extract, category).persist()
-    order = normalize_order(extract, customer, sub_category)
+    """Build all six entities with one pass over the extract.
+
+    The members of every entity, and the distinct lines that become orders,
+    come out of a single grouping-sets aggregation; each set is then
+    numbered and its parent ids looked up. The result tables are lazy.
+    """
+    members = first_seen_sets(extract.select("row_pos", *DATA_COLUMNS), ENTITY_KEYS)
+
+    def numbered(name: str, id_col: str) -> DataFrame:
+        rows, n = members[name]
+        return number_rows(rows, "first_pos", id_col, n=n)
+
+    region = numbered("region", "region_id").select("region_id", "region")
+    city = lookup(numbered("city", "city_id"), region, ["region"], ["region_id"]).select(
+        "city_id", "city", "state", "region", "region_id")
+    customer = lookup(numbered("customer", "customer_id"), city, ["city", "region"], ["city_id"]).select(
+        "customer_id", "customer_name", "city", "region", "city_id")
+    category = numbered("category", "category_id").select("category_id", "category")
+    sub_category = lookup(numbered("sub_category", "sub_category_id"), category, ["category"],
+                          ["category_id"]).select("sub_category_id", "sub_category", "category",
+                                                  "category_id")
+    lines = numbered("order", "order_id")
+    with_customer = lookup(lines, customer, ["customer_name", "city", "region"], ["customer_id"])
+    with_sub = lookup(with_customer, sub_category, ["sub_category", "category"], ["sub_category_id"])
+    order = with_sub.select(
+        "order_id", "order_number", "sales", "discount", "profit",
+        parse_order_date("order_date").alias("order_date"), "customer_id", "sub_category_id")
     return SourceTables(region, city, customer, category, sub_category, order)
 
 
