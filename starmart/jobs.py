@@ -18,6 +18,7 @@ from starmart.plans import reports as R
 from starmart.plans import warehouse as W
 from starmart.schema import DATA_COLUMNS, MEASURES, TEXT_COLUMNS
 from starmart.session import new_work_dir
+from starmart.sources.delimited import master_rows, read_master_files, write_master_files
 from starmart.sources.sinks import write_table
 from starmart.sources.tables import read_extract, read_store
 
@@ -318,3 +319,18 @@ def approx_customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
         F.approx_count_distinct(customer, 0.01).cast("double").alias("customers"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
     )
+
+
+# Master files.
+
+def master_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the normalized category and subcategory master files as CSV (twice, to show
+    that a rewrite replaces) and return the rows read back."""
+    extract = read_extract(spark, data_dir)
+    categories = N.normalize_category(extract)
+    sub_categories = N.normalize_subcategory(extract, categories)
+    root = new_work_dir(spark, "masters")
+    for _ in range(2):
+        write_master_files(categories, sub_categories, f"{root}/categories", f"{root}/sub_categories")
+    cats, subs = read_master_files(spark, f"{root}/categories", f"{root}/sub_categories")
+    return master_rows(cats, subs)
