@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import profile as P
+from starmart.plans import loads as L
 from starmart.plans import normalize as N
 from starmart.plans import quality as Q
 from starmart.plans import reports as R
@@ -334,3 +335,60 @@ def master_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         write_master_files(categories, sub_categories, f"{root}/categories", f"{root}/sub_categories")
     cats, subs = read_master_files(spark, f"{root}/categories", f"{root}/sub_categories")
     return master_rows(cats, subs)
+
+
+# Loads.
+
+def normalize_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalize the extract into the store and master files, writing only when every id
+    check passes (into a fresh store folder under the checkpoint folder)."""
+    return L.normalize_sources(spark, read_extract(spark, data_dir), new_work_dir(spark, "store"))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, check and load the star from the stored tables (into a fresh warehouse folder)."""
+    return L.build_warehouse(spark, read_store(spark, data_dir), new_work_dir(spark, "warehouse"))
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star into empty targets, then try appending the same rows again: the append
+    is refused and the targets keep one copy."""
+    star = _star(spark, data_dir)
+    target = new_work_dir(spark, "warehouse")
+    L.load_warehouse(spark, star, target, "overwrite")
+    try:
+        L.load_warehouse(spark, star, target, "append")
+        refused = False
+    except L.DuplicateKeyError:
+        refused = True
+    paths = L.warehouse_paths(target)
+    rows = [(name, spark.read.parquet(path).count(), refused) for name, path in paths.items()]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, second_load_refused boolean")
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five dashboard reports as tables and summarize what was written."""
+    return L.publish_reports(spark, _star(spark, data_dir), new_work_dir(spark, "reports"))
+
+
+def end_to_end_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain: quarantine unreadable dates, normalize the rest into a store (customers
+    keyed with their state so every id is unique), build and load the warehouse from that
+    store, and publish the five reports. One row per step and table with its row count."""
+    root = new_work_dir(spark, "chain")
+    extract = read_extract(spark, data_dir)
+    bad = Q.date_parse_failures(extract)
+    write_table(bad, f"{root}/quarantine")
+    clean = extract.join(spark.read.parquet(f"{root}/quarantine").select("row_pos"), "row_pos", "left_anti")
+    stored = L.normalize_sources(spark, clean, f"{root}/store", N.STRICT_CUSTOMER_KEYS)
+    steps = [("quarantine", "bad_dates", spark.read.parquet(f"{root}/quarantine").count(), True)]
+    steps += [("normalize", r["table_name"], r["row_count"], r["written"]) for r in stored.collect()]
+    if all(s[3] for s in steps):
+        store = L.read_written_store(spark, f"{root}/store")
+        built = L.build_warehouse(spark, store, f"{root}/warehouse")
+        steps += [("warehouse", r["table_name"], r["row_count"], r["loaded"]) for r in built.collect()]
+        if all(s[3] for s in steps):
+            star = W.Star(*[spark.read.parquet(p) for p in L.warehouse_paths(f"{root}/warehouse").values()])
+            published = L.publish_reports(spark, star, f"{root}/reports")
+            steps += [("report", r["report"], r["row_count"], True) for r in published.collect()]
+    return spark.createDataFrame(steps, "step string, table_name string, row_count bigint, done boolean")

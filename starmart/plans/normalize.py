@@ -115,24 +115,37 @@ class SourceTables:
         return list(self.WRITTEN)
 
 
-ENTITY_KEYS = {
-    "region": ["region"],
-    "city": ["city", "state", "region"],
-    "customer": ["customer_name", "city", "region"],
-    "category": ["category"],
-    "sub_category": ["category", "sub_category"],
-    "order": DATA_COLUMNS,
-}
+# The source identifies a customer by (name, city, region) and looks the city
+# up by (city, region); a city name under two states of one region then
+# repeats customer ids. Adding state to both removes that ambiguity.
+SOURCE_CUSTOMER_KEYS = ["customer_name", "city", "region"]
+STRICT_CUSTOMER_KEYS = ["customer_name", "city", "state", "region"]
+
+
+def entity_keys(customer_keys: list[str]) -> dict[str, list[str]]:
+    return {
+        "region": ["region"],
+        "city": ["city", "state", "region"],
+        "customer": list(customer_keys),
+        "category": ["category"],
+        "sub_category": ["category", "sub_category"],
+        "order": DATA_COLUMNS,
+    }
+
 
+ENTITY_KEYS = entity_keys(SOURCE_CUSTOMER_KEYS)
 
-def normalize_all(extract: DataFrame) -> SourceTables:
+
+def normalize_all(extract: DataFrame, customer_keys: list[str] | None = None) -> SourceTables:
     """Build all six entities with one pass over the extract.
 
     The members of every entity, and the distinct lines that become orders,
     come out of a single grouping-sets aggregation; each set is then
     numbered and its parent ids looked up. The result tables are lazy.
     """
-    members = first_seen_sets(extract.select("row_pos", *DATA_COLUMNS), ENTITY_KEYS)
+    customer_keys = list(customer_keys or SOURCE_CUSTOMER_KEYS)
+    place_keys = [c for c in customer_keys if c != "customer_name"]
+    members = first_seen_sets(extract.select("row_pos", *DATA_COLUMNS), entity_keys(customer_keys))
 
     def numbered(name: str, id_col: str) -> DataFrame:
         rows, n = members[name]
@@ -141,14 +154,14 @@ def normalize_all(extract: DataFrame) -> SourceTables:
     region = numbered("region", "region_id").select("region_id", "region")
     city = lookup(numbered("city", "city_id"), region, ["region"], ["region_id"]).select(
         "city_id", "city", "state", "region", "region_id")
-    customer = lookup(numbered("customer", "customer_id"), city, ["city", "region"], ["city_id"]).select(
-        "customer_id", "customer_name", "city", "region", "city_id")
+    customer = lookup(numbered("customer", "customer_id"), city, place_keys, ["city_id"]).select(
+        "customer_id", *customer_keys, "city_id")
     category = numbered("category", "category_id").select("category_id", "category")
     sub_category = lookup(numbered("sub_category", "sub_category_id"), category, ["category"],
                           ["category_id"]).select("sub_category_id", "sub_category", "category",
                                                   "category_id")
     lines = numbered("order", "order_id")
-    with_customer = lookup(lines, customer, ["customer_name", "city", "region"], ["customer_id"])
+    with_customer = lookup(lines, customer, customer_keys, ["customer_id"])
     with_sub = lookup(with_customer, sub_category, ["sub_category", "category"], ["sub_category_id"])
     order = with_sub.select(
         "order_id", "order_number", "sales", "discount", "profit",

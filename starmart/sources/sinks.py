@@ -9,6 +9,8 @@ checked against the existing rows first.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,14 +41,16 @@ def count_or_zero(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
 
 
 def key_conflicts(new: DataFrame, existing: DataFrame | None, keys: list[str]) -> int:
-    """Number of new rows whose key repeats among the new rows or already exists."""
+    """Number of new rows whose key (nulls equal) repeats among the new rows or already exists."""
     per_key = new.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    repeated = per_key.where(F.col("_n") > 1).agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
-    clashing = 0
+    flagged = per_key.withColumn("_clash", F.lit(False))
     if existing is not None:
-        clashing = per_key.join(existing.select(*keys).distinct(), keys, "left_semi") \
-            .agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0]
-    return int(repeated) + int(clashing)
+        old = existing.select(*[F.col(k).alias(f"_old_{k}") for k in keys]).distinct() \
+            .withColumn("_present", F.lit(True))
+        cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in keys])
+        flagged = per_key.join(old, cond, "left").withColumn("_clash", F.col("_present").isNotNull())
+    bad = flagged.where((F.col("_n") > 1) | F.col("_clash"))
+    return int(bad.agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0])
 
 
 def append_checked(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
