@@ -76,9 +76,12 @@ def calendar_columns(col: Column | str) -> dict[str, Column]:
     }
 
 
-def seconds_after_midnight_utc(ts: Column, day: Column) -> Column:
-    """Seconds from midnight UTC starting ``day`` to the instant ``ts``.
+MICROS_PER_DAY = 86_400_000_000
 
-    Independent of the session time zone.
+
+def later_than_days_after(ts: Column, day: Column, days: int) -> Column:
+    """True when the instant ``ts`` is more than ``days`` days after midnight UTC starting ``day``.
+
+    Exact to the microsecond and independent of the session time zone.
     """
-    return F.unix_seconds(ts) - F.unix_date(day).cast("bigint") * 86400
+    return F.unix_micros(ts) - F.unix_date(day).cast("bigint") * MICROS_PER_DAY > days * MICROS_PER_DAY

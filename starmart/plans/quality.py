@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import parse_order_date, seconds_after_midnight_utc
+from starmart.functions.dates import later_than_days_after, parse_order_date
 from starmart.functions.text import fold_case_and_form
 from starmart.operators.checks import (duplicate_keys, missing_values, orphan_keys,
                                        too_long_values, unreadable_dates)
@@ -169,8 +169,7 @@ def extract_file_quality(extract: DataFrame, late_after_days: int = 30) -> DataF
     to its group.
     """
     day = parse_order_date("order_date")
-    late = day.isNotNull() & (seconds_after_midnight_utc(F.col("loaded_at"), day)
-                              > late_after_days * 86400)
+    late = day.isNotNull() & later_than_days_after(F.col("loaded_at"), day, late_after_days)
     per_file = extract.groupBy("extract_file").agg(
         F.min("loaded_at").alias("loaded_at"),
         F.count(F.lit(1)).alias("lines"),

@@ -49,6 +49,14 @@ EXTRACT_DATA_SCHEMA = T.StructType(
     [T.StructField(c, MONEY if c in MEASURES else T.StringType(), True) for c in DATA_COLUMNS]
 )
 
+# A landed extract line: its position, the eleven data columns, and the file it came in.
+EXTRACT_SCHEMA = T.StructType(
+    [T.StructField("row_pos", T.LongType(), False)]
+    + list(EXTRACT_DATA_SCHEMA.fields)
+    + [T.StructField("extract_file", T.StringType(), False),
+       T.StructField("loaded_at", T.TimestampType(), False)]
+)
+
 
 def data_type_name(dt: T.DataType) -> str:
     """SQL spelling of a column type, e.g. 'STRING' or 'DECIMAL(18,4)'."""
