@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import profile as P
+from starmart.plans import incremental as I
 from starmart.plans import loads as L
 from starmart.plans import normalize as N
 from starmart.plans import quality as Q
@@ -392,3 +393,72 @@ def end_to_end_reports(spark: SparkSession, data_dir: str) -> DataFrame:
             published = L.publish_reports(spark, star, f"{root}/reports")
             steps += [("report", r["report"], r["row_count"], True) for r in published.collect()]
     return spark.createDataFrame(steps, "step string, table_name string, row_count bigint, done boolean")
+
+
+# Incremental loads: the extract is the newly landed feed, the store holds earlier loads.
+
+def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored customers plus the extract's new ones (ids after the largest stored id),
+    written in place of the customer table and read back."""
+    store = read_store(spark, data_dir)
+    merged = I.upsert_customers(read_extract(spark, data_dir), store["store_customer"],
+                                store["store_city"], store["store_region"])
+    target = f"{new_work_dir(spark, 'store')}/customer"
+    write_table(merged, target)
+    return spark.read.parquet(target)
+
+
+def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Master files merged with the extract's new categories and pairs; both files are
+    rewritten with their headers."""
+    store = read_store(spark, data_dir)
+    cats, subs = I.upsert_categories(read_extract(spark, data_dir), store["category_master"],
+                                     store["subcategory_master"])
+    cats, subs = cats.persist(), subs.persist()
+    root = new_work_dir(spark, "masters")
+    write_master_files(cats, subs, f"{root}/categories", f"{root}/sub_categories")
+    return I.master_upsert_rows(cats, subs)
+
+
+def append_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored order table with the extract's distinct lines appended as new orders."""
+    merged = I.merge_extract(read_extract(spark, data_dir), read_store(spark, data_dir))
+    target = f"{new_work_dir(spark, 'store')}/order"
+    write_table(merged.order, target)
+    return spark.read.parquet(target)
+
+
+def incremental_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the extract into the store (every entity extended, order lines appended), write
+    the new store version, and report rows before, added and after per table."""
+    merged = I.merge_extract(read_extract(spark, data_dir), read_store(spark, data_dir))
+    root = new_work_dir(spark, "store")
+    for name in ["region", "city", "customer", "category", "sub_category", "order"]:
+        write_table(getattr(merged, name), f"{root}/{name}")
+    written = I.MergedStore(*[spark.read.parquet(f"{root}/{name}") for name in
+                              ["region", "city", "customer", "category", "sub_category", "order"]])
+    return I.load_summary(spark, written)
+
+
+def merge_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a warehouse built from the store up to date with the extract's lines: extend the
+    dimensions and upsert fact rows by order id, rewriting only the touched order months."""
+    store = read_store(spark, data_dir)
+    root = new_work_dir(spark, "warehouse")
+    star = W.build_star(store)
+    for name in ["dim_category", "dim_customer", "dim_date"]:
+        write_table(star.tables()[name], f"{root}/{name}")
+    I.write_partitioned_fact(star.fact_order, f"{root}/fact_order")
+    before = {n: spark.read.parquet(f"{root}/{n}").count()
+              for n in ["dim_category", "dim_customer", "dim_date", "fact_order"]}
+    merged = I.merge_extract(read_extract(spark, data_dir), store)
+    new_star = W.build_star(merged.as_store())
+    added = I.extend_dimensions(spark, new_star, root)
+    changes = I.fact_rows(merged.order.where("is_new").drop("is_new"), new_star)
+    counts = I.merge_fact(spark, changes, f"{root}/fact_order")
+    rows = [(n, before[n], added[n], 0, spark.read.parquet(f"{root}/{n}").count())
+            for n in ["dim_category", "dim_customer", "dim_date"]]
+    rows.append(("fact_order", before["fact_order"], counts["inserted"], counts["updated"],
+                 spark.read.parquet(f"{root}/fact_order").count()))
+    return spark.createDataFrame(
+        rows, "table_name string, rows_before bigint, inserted bigint, updated bigint, rows_after bigint")

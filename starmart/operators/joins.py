@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(left: DataFrame, right: DataFrame, on: list[tuple[str, str]] | list[str],
@@ -40,3 +41,16 @@ def keep_matched(df: DataFrame, parent: DataFrame, key: str, parent_key: str | N
     parent_key = parent_key or key
     keys = parent.select(parent[parent_key].alias(key))
     return df.join(keys, key, "left_semi")
+
+
+def missing_from(left: DataFrame, right: DataFrame, on: list[str] | list[tuple[str, str]]) -> DataFrame:
+    """Rows of ``left`` whose key (nulls equal) no row of ``right`` carries."""
+    pairs = [(k, k) if isinstance(k, str) else k for k in on]
+    keys = right.select(*[right[r].alias(f"_r_{r}") for _, r in pairs]).distinct()
+    cond = reduce(lambda a, b: a & b, [left[lk].eqNullSafe(keys[f"_r_{rk}"]) for lk, rk in pairs])
+    return left.join(keys, cond, "left_anti")
+
+
+def smallest_id_per_key(df: DataFrame, keys: list[str], id_col: str) -> DataFrame:
+    """One row per distinct key (nulls equal) with the smallest ``id_col`` carrying it."""
+    return df.groupBy(*keys).agg(F.min(id_col).alias(id_col))
