@@ -106,24 +106,27 @@ def number_first_seen(df: DataFrame, cols: list[str], id_col: str,
     return numbered.select(id_col, *cols, "first_pos")
 
 
-def first_seen_sets(df: DataFrame, sets: dict[str, list[str]], order_col: str = "row_pos"
-                    ) -> dict[str, tuple[DataFrame, int]]:
+def first_seen_sets(df: DataFrame, sets: dict[str, list[str]], work_dir: str,
+                    order_col: str = "row_pos") -> dict[str, tuple[DataFrame, int]]:
     """Members of several column sets from one scan and one shuffle.
 
     One ``GROUPING SETS`` aggregation yields every set's distinct members
     with their first position; ``grouping_id`` tells the sets apart (and a
-    null member from an absent column). The small result is cached and
-    counted once. Returns {name: (members with ``first_pos``, member count)}.
+    null member from an absent column). The result is written once to
+    ``work_dir`` and read back, so every later use reads that table instead
+    of recomputing the aggregation, and a lost executor costs no recompute.
+    Returns {name: (members with ``first_pos``, member count)}.
     """
     columns = list(dict.fromkeys(c for cols in sets.values() for c in cols))
     grouped = (df.groupingSets([[F.col(c) for c in cols] for cols in sets.values()], *columns)
-               .agg(F.min(order_col).alias("first_pos"), F.grouping_id().alias("_set"))
-               .persist())
-    counts = {r["_set"]: r["count"] for r in grouped.groupBy("_set").count().collect()}
+               .agg(F.min(order_col).alias("first_pos"), F.grouping_id().alias("_set")))
+    grouped.write.mode("overwrite").partitionBy("_set").parquet(work_dir)
+    stored = df.sparkSession.read.parquet(work_dir)
+    counts = {r["_set"]: r["count"] for r in stored.groupBy("_set").count().collect()}
     out = {}
     for name, cols in sets.items():
         code = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
-        members = grouped.where(F.col("_set") == code).select(*cols, "first_pos")
+        members = stored.where(F.col("_set") == code).select(*cols, "first_pos")
         out[name] = (members, int(counts.get(code, 0)))
     return out
 

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import running_total
+from starmart.operators.keys import ROWS_PER_BUCKET, running_total
 from starmart.schema import data_type_name
 
 
@@ -70,6 +70,48 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> dict[float,
     return out
 
 
+def quantile_rows(df: DataFrame, cols: list[str], probs: dict[str, float],
+                  rows_per_task: int = ROWS_PER_BUCKET) -> DataFrame:
+    """column_name, statistic, value: exact interpolated quantiles of several columns in one plan.
+
+    Values are collapsed to (column, value, count) map-side; while every
+    column's distinct values fit one task, one window per column gives the
+    running counts. Larger columns go through the bucketed running count.
+    """
+    types = {df.schema[c].dataType for c in cols}
+    common = types.pop() if len(types) == 1 else None
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"),
+                 (F.col(c) if common is not None else F.col(c).cast("double")).alias("value"))
+        for c in cols])).alias("x")).select("x.*").where(F.col("value").isNotNull())
+    freq = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_cnt"))
+    widest = freq.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
+    if widest > rows_per_task:
+        parts = []
+        for c in cols:
+            qs = exact_quantiles(df, c, list(probs.values()))
+            parts += [(c, name, qs[q]) for name, q in probs.items()]
+        return df.sparkSession.createDataFrame(parts, "column_name string, statistic string, value double")
+    per_column = Window.partitionBy("column_name")
+    ranked = freq.select(
+        "column_name", "value",
+        F.sum("_cnt").over(per_column.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+        F.sum("_cnt").over(per_column).alias("_n"),
+    )
+    aggs = []
+    for name, q in probs.items():
+        pos = (F.col("_n") - 1) * F.lit(q)
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            aggs.append(F.min(F.when(F.col("_cum") > rank, F.col("value"))).cast("double").alias(f"{name}|{side}"))
+        aggs.append(F.first(pos - F.floor(pos)).cast("double").alias(f"{name}|frac"))
+    picked = ranked.groupBy("column_name").agg(*aggs)
+    return picked.select("column_name", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("statistic"),
+                 (F.col(f"{name}|lo") + (F.col(f"{name}|hi") - F.col(f"{name}|lo")) * F.col(f"{name}|frac"))
+                 .alias("value"))
+        for name in probs])).alias("s")).select("column_name", "s.statistic", "s.value")
+
+
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
@@ -77,31 +119,21 @@ def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
     """column_name, statistic, value: count, mean, std (n-1), min, p25, p50, p75, max.
 
     Statistics other than count are null for a column without values; std
-    is null below two values.
+    is null below two values (``stddev_samp`` already is).
     """
-    spark = df.sparkSession
     wide = df.agg(*[
         e for c in cols for e in (
-            F.count(c).alias(f"{c}|count"),
+            F.count(c).cast("double").alias(f"{c}|count"),
             F.avg(F.col(c).cast("double")).alias(f"{c}|mean"),
             F.stddev_samp(F.col(c).cast("double")).alias(f"{c}|std"),
             F.min(c).cast("double").alias(f"{c}|min"),
             F.max(c).cast("double").alias(f"{c}|max"),
         )
-    ]).first().asDict()
-    rows = []
-    for c in cols:
-        quart = exact_quantiles(df, c, list(QUARTILES.values()))
-        count = wide[f"{c}|count"]
-        for stat in ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]:
-            if stat in QUARTILES:
-                value = quart[QUARTILES[stat]]
-            else:
-                value = wide[f"{c}|{stat}"]
-            if stat == "std" and (count or 0) < 2:
-                value = None
-            rows.append((c, stat, None if value is None else float(value)))
-    return spark.createDataFrame(rows, "column_name string, statistic string, value double")
+    ])
+    basic = wide.unpivot([], wide.columns, "_key", "value").select(
+        F.split("_key", r"\|")[0].alias("column_name"), F.split("_key", r"\|")[1].alias("statistic"),
+        "value")
+    return basic.unionByName(quantile_rows(df, cols, QUARTILES))
 
 
 def approx_quartiles(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:

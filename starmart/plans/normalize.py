@@ -23,6 +23,7 @@ from starmart.operators.dedup import first_of_groups
 from starmart.operators.joins import lookup
 from starmart.operators.keys import first_seen_sets, number_first_seen, number_rows
 from starmart.schema import DATA_COLUMNS
+from starmart.session import new_work_dir
 
 
 def normalize_region(extract: DataFrame) -> DataFrame:
@@ -136,16 +137,21 @@ def entity_keys(customer_keys: list[str]) -> dict[str, list[str]]:
 ENTITY_KEYS = entity_keys(SOURCE_CUSTOMER_KEYS)
 
 
-def normalize_all(extract: DataFrame, customer_keys: list[str] | None = None) -> SourceTables:
+def normalize_all(extract: DataFrame, customer_keys: list[str] | None = None,
+                  work_dir: str | None = None) -> SourceTables:
     """Build all six entities with one pass over the extract.
 
     The members of every entity, and the distinct lines that become orders,
-    come out of a single grouping-sets aggregation; each set is then
-    numbered and its parent ids looked up. The result tables are lazy.
+    come out of a single grouping-sets aggregation, written once to
+    ``work_dir`` (default: a fresh folder under the checkpoint folder); each
+    set is then numbered and its parent ids looked up. The result tables
+    are lazy reads of that table.
     """
     customer_keys = list(customer_keys or SOURCE_CUSTOMER_KEYS)
     place_keys = [c for c in customer_keys if c != "customer_name"]
-    members = first_seen_sets(extract.select("row_pos", *DATA_COLUMNS), entity_keys(customer_keys))
+    work_dir = work_dir or new_work_dir(extract.sparkSession, "members")
+    members = first_seen_sets(extract.select("row_pos", *DATA_COLUMNS), entity_keys(customer_keys),
+                              work_dir)
 
     def numbered(name: str, id_col: str) -> DataFrame:
         rows, n = members[name]
