@@ -105,7 +105,9 @@ def quantile_rows(df: DataFrame, cols: list[str], probs: dict[str, float],
             aggs.append(F.min(F.when(F.col("_cum") > rank, F.col("value"))).cast("double").alias(f"{name}|{side}"))
         aggs.append(F.first(pos - F.floor(pos)).cast("double").alias(f"{name}|frac"))
     picked = ranked.groupBy("column_name").agg(*aggs)
-    return picked.select("column_name", F.explode(F.array(*[
+    # Columns without any value still get their rows, with null values.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(picked, "column_name", "left").select("column_name", F.explode(F.array(*[
         F.struct(F.lit(name).alias("statistic"),
                  (F.col(f"{name}|lo") + (F.col(f"{name}|hi") - F.col(f"{name}|lo")) * F.col(f"{name}|frac"))
                  .alias("value"))
@@ -146,15 +148,12 @@ def approx_quartiles(df: DataFrame, cols: list[str], accuracy: int = 10000) -> D
     long = _rows(stats, [], "s")
     return long.select(
         "column_name",
-        F.explode(F.arrays_zip(F.array(*[F.lit(k) for k in QUARTILES]).alias("statistic"),
-                               F.col("s.q").alias("value"))).alias("z"),
-        F.col("s.n").alias("non_null"),
-    ).select(
-        "column_name",
-        F.col("z.statistic").alias("statistic"),
-        F.col("z.value").cast("double").alias("value"),
-        F.col("non_null").cast("bigint"),
-    )
+        F.explode(F.array(*[
+            F.struct(F.lit(name).alias("statistic"),
+                     F.element_at(F.col("s.q"), i + 1).cast("double").alias("value"))
+            for i, name in enumerate(QUARTILES)])).alias("z"),
+        F.col("s.n").cast("bigint").alias("non_null"),
+    ).select("column_name", "z.statistic", "z.value", "non_null")
 
 
 def approx_distinct(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFrame:

@@ -88,3 +88,24 @@ def test_collisions_block_the_whole_load(spark, work_dir):
     out = {r.table_name: r for r in L.normalize_sources(spark, df, f"{work_dir}/blocked").collect()}
     assert out["customer"].violations > 0 and not any(r.written for r in out.values())
     assert L.stored_target_counts(spark, f"{work_dir}/blocked")["region"] is None
+
+
+def test_profiles_of_a_column_without_values(spark):
+    from starmart.operators import profile as P
+    # Made-up rows: the profit column holds no value at all.
+    from decimal import Decimal
+    df = spark.createDataFrame([(Decimal(1), None), (Decimal(2), None)], "sales decimal(18,4), profit decimal(18,4)")
+    exact = {(r.column_name, r.statistic): r.value for r in P.numeric_summary(df, ["sales", "profit"]).collect()}
+    assert exact[("profit", "count")] == 0.0 and exact[("profit", "p50")] is None
+    assert exact[("sales", "p25")] == 1.25 and exact[("sales", "std")] is not None
+    approx = {(r.column_name, r.statistic): (r.value, r.non_null)
+              for r in P.approx_quartiles(df, ["sales", "profit"]).collect()}
+    assert approx[("profit", "p75")] == (None, 0) and approx[("sales", "p50")][1] == 2
+
+
+def test_quartiles_interpolate_between_ranks(spark):
+    from starmart.operators import profile as P
+    df = spark.createDataFrame([(v,) for v in [1, 2, 3, 10, None]], "v int")
+    got = {r.statistic: r.value for r in P.numeric_summary(df, ["v"]).collect()}
+    assert (got["p25"], got["p50"], got["p75"]) == (1.75, 2.5, 4.75)
+    assert got["count"] == 4.0 and got["min"] == 1.0 and got["max"] == 10.0
