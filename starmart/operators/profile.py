@@ -157,13 +157,23 @@ def approx_quartiles(df: DataFrame, cols: list[str], accuracy: int = 10000) -> D
 
 
 def approx_distinct(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFrame:
-    """column_name, distinct_estimate (HyperLogLog++), non_null for each of ``cols``."""
-    stats = df.agg(*[F.struct(
-        F.approx_count_distinct(c, rsd).cast("double").alias("d"),
-        F.count(c).alias("n"),
-    ).alias(c) for c in cols])
-    return _rows(stats, [], "s").select(
-        "column_name", F.col("s.d").alias("distinct_estimate"), F.col("s.n").cast("bigint").alias("non_null"))
+    """column_name, distinct_estimate (HyperLogLog++), non_null for each of ``cols``.
+
+    Values are turned into (column, text) rows so every column gets its own
+    sketch in its own group; a wide row of sketches would make one very
+    large aggregation buffer. Text forms are one-to-one with the values of
+    each column's type.
+    """
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
+    ])).alias("x")).select("x.*")
+    stats = long.groupBy("column_name").agg(
+        F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"),
+        F.count("value").cast("bigint").alias("non_null"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(stats, "column_name", "left").select(
+        "column_name", F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate"),
+        F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"))
 
 
 def group_counts(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
