@@ -106,7 +106,7 @@ def number_first_seen(df: DataFrame, cols: list[str], id_col: str,
     return numbered.select(id_col, *cols, "first_pos")
 
 
-def first_seen_sets(df: DataFrame, sets: dict[str, list[str]], work_dir: str,
+def first_seen_sets(df: DataFrame, sets: dict[str, list[str]], work_dir: str | None,
                     order_col: str = "row_pos") -> dict[str, tuple[DataFrame, int]]:
     """Members of several column sets from one scan and one shuffle.
 
@@ -115,13 +115,17 @@ def first_seen_sets(df: DataFrame, sets: dict[str, list[str]], work_dir: str,
     null member from an absent column). The result is written once to
     ``work_dir`` and read back, so every later use reads that table instead
     of recomputing the aggregation, and a lost executor costs no recompute.
+    Without a ``work_dir`` the result is cached instead.
     Returns {name: (members with ``first_pos``, member count)}.
     """
     columns = list(dict.fromkeys(c for cols in sets.values() for c in cols))
     grouped = (df.groupingSets([[F.col(c) for c in cols] for cols in sets.values()], *columns)
                .agg(F.min(order_col).alias("first_pos"), F.grouping_id().alias("_set")))
-    grouped.write.mode("overwrite").partitionBy("_set").parquet(work_dir)
-    stored = df.sparkSession.read.parquet(work_dir)
+    if work_dir:
+        grouped.write.mode("overwrite").partitionBy("_set").parquet(work_dir)
+        stored = df.sparkSession.read.parquet(work_dir)
+    else:
+        stored = grouped.persist()
     counts = {r["_set"]: r["count"] for r in stored.groupBy("_set").count().collect()}
     out = {}
     for name, cols in sets.items():

@@ -23,7 +23,7 @@ from starmart.operators.dedup import first_of_groups
 from starmart.operators.joins import lookup
 from starmart.operators.keys import first_seen_sets, number_first_seen, number_rows
 from starmart.schema import DATA_COLUMNS
-from starmart.session import new_work_dir
+from starmart.session import has_checkpoint_root, new_work_dir
 
 
 def normalize_region(extract: DataFrame) -> DataFrame:
@@ -143,13 +143,15 @@ def normalize_all(extract: DataFrame, customer_keys: list[str] | None = None,
 
     The members of every entity, and the distinct lines that become orders,
     come out of a single grouping-sets aggregation, written once to
-    ``work_dir`` (default: a fresh folder under the checkpoint folder); each
-    set is then numbered and its parent ids looked up. The result tables
-    are lazy reads of that table.
+    ``work_dir`` (default: a fresh folder under the checkpoint folder, or a
+    cache when the session names none); each set is then numbered and its
+    parent ids looked up. The result tables are lazy reads of that table.
     """
     customer_keys = list(customer_keys or SOURCE_CUSTOMER_KEYS)
     place_keys = [c for c in customer_keys if c != "customer_name"]
-    work_dir = work_dir or new_work_dir(extract.sparkSession, "members")
+    spark = extract.sparkSession
+    if work_dir is None and has_checkpoint_root(spark):
+        work_dir = new_work_dir(spark, "members")
     members = first_seen_sets(extract.select("row_pos", *DATA_COLUMNS), entity_keys(customer_keys),
                               work_dir)
 
