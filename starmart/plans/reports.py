@@ -209,14 +209,21 @@ def default_aggregates_by_year(star: Star) -> DataFrame:
     joined = (pre.join(star.dim_customer.select("customer_id", "customer_name"), "customer_id")
               .join(star.dim_date.select("date_id", "year"), "date_id"))
     out = joined.groupBy("year").agg(
-        F.sum("_order_numbers").cast("bigint").alias("order_numbers"),
+        F.sum("_order_numbers").alias("order_numbers"),
         F.sum(F.when(F.col("customer_name").isNotNull(), F.col("_lines")).otherwise(0))
-        .cast("bigint").alias("customer_names"),
+        .alias("customer_names"),
         F.sum("sales").cast("double").alias("sales"),
         F.sum("discount").cast("double").alias("discount"),
         F.sum("profit").cast("double").alias("profit"),
     )
-    return out.orderBy("year")
+    # Every calendar year of the date dimension appears, with zero counts when it has no fact rows.
+    years = star.dim_date.select("year").distinct()
+    return years.join(out, "year", "left").select(
+        "year",
+        F.coalesce("order_numbers", F.lit(0)).cast("bigint").alias("order_numbers"),
+        F.coalesce("customer_names", F.lit(0)).cast("bigint").alias("customer_names"),
+        "sales", "discount", "profit",
+    ).orderBy("year")
 
 
 def star_table_measures(star: Star) -> DataFrame:
