@@ -109,3 +109,13 @@ def test_quartiles_interpolate_between_ranks(spark):
     got = {r.statistic: r.value for r in P.numeric_summary(df, ["v"]).collect()}
     assert (got["p25"], got["p50"], got["p75"]) == (1.75, 2.5, 4.75)
     assert got["count"] == 4.0 and got["min"] == 1.0 and got["max"] == 10.0
+
+
+def test_catalog_tables_over_a_written_warehouse(spark, work_dir):
+    from starmart.sources.catalog import WAREHOUSE_COLUMNS, create_tables
+    store = L.read_written_store(spark, _written_store(spark, work_dir))
+    L.build_warehouse(spark, store, f"{work_dir}/wh")
+    listing = create_tables(spark, "golden_wh", L.warehouse_paths(f"{work_dir}/wh"), WAREHOUSE_COLUMNS)
+    assert listing.where("table_name = 'dim_date'").count() == 17
+    total = spark.sql("SELECT sum(sales) FROM golden_wh.fact_order").first()[0]
+    assert float(total) == 1350.0
