@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 # Rows one numbering task should hold at most.
 ROWS_PER_BUCKET = 2_000_000
 # Upper limit on buckets; also the size bound of the broadcast offset table.
-MAX_BUCKETS = 4096
+MAX_BUCKETS = 65536
 
 
 def first_seen(df: DataFrame, cols: list[str], order_col: str = "row_pos",
