@@ -119,3 +119,16 @@ def test_catalog_tables_over_a_written_warehouse(spark, work_dir):
     assert listing.where("table_name = 'dim_date'").count() == 17
     total = spark.sql("SELECT sum(sales) FROM golden_wh.fact_order").first()[0]
     assert float(total) == 1350.0
+
+
+def test_profiles_of_the_raw_lines(spark):
+    from starmart.operators import profile as P
+    from starmart.schema import DATA_COLUMNS
+    extract = golden_extract(spark)
+    stats = {(r.column_name, r.statistic): r.value for r in P.numeric_summary(extract, ["sales"]).collect()}
+    assert (stats[("sales", "p25")], stats[("sales", "p50")], stats[("sales", "p75")]) == (100.0, 100.0, 250.0)
+    counts = [(r.customer_name, r.order_number) for r in
+              P.group_counts(extract, "customer_name", DATA_COLUMNS).collect()]
+    assert counts == [("Kim", 2), ("Robin", 4)]
+    nulls = {r.column_name: r.nulls for r in P.null_counts(extract, DATA_COLUMNS).collect()}
+    assert nulls["customer_name"] == 1 and nulls["profit"] == 1 and nulls["sales"] == 0
