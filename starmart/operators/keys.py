@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 # Rows one numbering task should hold at most.
@@ -119,20 +119,24 @@ def first_seen_sets(df: DataFrame, sets: dict[str, list[str]], work_dir: str | N
     Returns {name: (members with ``first_pos``, member count)}.
     """
     columns = list(dict.fromkeys(c for cols in sets.values() for c in cols))
+    codes = {name: sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
+             for name, cols in sets.items()}
     grouped = (df.groupingSets([[F.col(c) for c in cols] for cols in sets.values()], *columns)
                .agg(F.min(order_col).alias("first_pos"), F.grouping_id().alias("_set")))
+    # Member counts are gathered while the table is written, not by another pass.
+    sizes = Observation("member_counts")
+    observed = grouped.observe(sizes, *[F.count_if(F.col("_set") == code).alias(name)
+                                        for name, code in codes.items()])
     if work_dir:
-        grouped.write.mode("overwrite").partitionBy("_set").parquet(work_dir)
+        observed.write.mode("overwrite").partitionBy("_set").parquet(work_dir)
         stored = df.sparkSession.read.parquet(work_dir)
     else:
-        stored = grouped.persist()
-    counts = {r["_set"]: r["count"] for r in stored.groupBy("_set").count().collect()}
-    out = {}
-    for name, cols in sets.items():
-        code = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
-        members = stored.where(F.col("_set") == code).select(*cols, "first_pos")
-        out[name] = (members, int(counts.get(code, 0)))
-    return out
+        stored = observed.persist()
+        stored.write.format("noop").mode("overwrite").save()
+    counts = sizes.get
+    return {name: (stored.where(F.col("_set") == codes[name]).select(*cols, "first_pos"),
+                   int(counts[name]))
+            for name, cols in sets.items()}
 
 
 def number_after(df: DataFrame, order_col: str, id_col: str, start_after) -> DataFrame:
