@@ -129,7 +129,8 @@ def first_seen_sets(df: DataFrame, sets: dict[str, list[str]], work_dir: str | N
                                         for name, code in codes.items()])
     if work_dir:
         observed.write.mode("overwrite").partitionBy("_set").parquet(work_dir)
-        stored = df.sparkSession.read.parquet(work_dir)
+        # The schema is given, so an empty input (no files written) reads back as empty.
+        stored = df.sparkSession.read.schema(grouped.schema).parquet(work_dir)
     else:
         stored = observed.persist()
         stored.write.format("noop").mode("overwrite").save()
