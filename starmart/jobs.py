@@ -23,6 +23,7 @@ from starmart.session import new_work_dir
 from starmart.sources.delimited import master_rows, read_master_files, write_master_files
 from starmart.sources.sinks import write_table
 from starmart.sources.tables import read_extract, read_store
+from starmart.operators.frames import small_frame
 
 
 def _star(spark: SparkSession, data_dir: str) -> W.Star:
@@ -364,7 +365,7 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         refused = True
     paths = L.warehouse_paths(target)
     rows = [(name, spark.read.parquet(path).count(), refused) for name, path in paths.items()]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, second_load_refused boolean")
+    return small_frame(spark, rows, "table_name string, row_count bigint, second_load_refused boolean")
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,7 +393,7 @@ def end_to_end_reports(spark: SparkSession, data_dir: str) -> DataFrame:
             star = W.Star(*[spark.read.parquet(p) for p in L.warehouse_paths(f"{root}/warehouse").values()])
             published = L.publish_reports(spark, star, f"{root}/reports")
             steps += [("report", r["report"], r["row_count"], True) for r in published.collect()]
-    return spark.createDataFrame(steps, "step string, table_name string, row_count bigint, done boolean")
+    return small_frame(spark, steps, "step string, table_name string, row_count bigint, done boolean")
 
 
 # Incremental loads: the extract is the newly landed feed, the store holds earlier loads.
@@ -460,5 +461,5 @@ def merge_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
             for n in ["dim_category", "dim_customer", "dim_date"]]
     rows.append(("fact_order", before["fact_order"], counts["inserted"], counts["updated"],
                  spark.read.parquet(f"{root}/fact_order").count()))
-    return spark.createDataFrame(
-        rows, "table_name string, rows_before bigint, inserted bigint, updated bigint, rows_after bigint")
+    return small_frame(
+        spark, rows, "table_name string, rows_before bigint, inserted bigint, updated bigint, rows_after bigint")

@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows one numbering task should hold at most.
@@ -123,18 +123,15 @@ def first_seen_sets(df: DataFrame, sets: dict[str, list[str]], work_dir: str | N
              for name, cols in sets.items()}
     grouped = (df.groupingSets([[F.col(c) for c in cols] for cols in sets.values()], *columns)
                .agg(F.min(order_col).alias("first_pos"), F.grouping_id().alias("_set")))
-    # Member counts are gathered while the table is written, not by another pass.
-    sizes = Observation("member_counts")
-    observed = grouped.observe(sizes, *[F.count_if(F.col("_set") == code).alias(name)
-                                        for name, code in codes.items()])
     if work_dir:
-        observed.write.mode("overwrite").partitionBy("_set").parquet(work_dir)
+        grouped.write.mode("overwrite").partitionBy("_set").parquet(work_dir)
         # The schema is given, so an empty input (no files written) reads back as empty.
         stored = df.sparkSession.read.schema(grouped.schema).parquet(work_dir)
     else:
-        stored = observed.persist()
-        stored.write.format("noop").mode("overwrite").save()
-    counts = sizes.get
+        stored = grouped.persist()
+    # Counting reads only the partition column of the written table.
+    counts = {r["_set"]: r["count"] for r in stored.groupBy("_set").count().collect()}
+    counts = {name: counts.get(code, 0) for name, code in codes.items()}
     return {name: (stored.where(F.col("_set") == codes[name]).select(*cols, "first_pos"),
                    int(counts[name]))
             for name, cols in sets.items()}

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.keys import ROWS_PER_BUCKET, running_total
 from starmart.schema import data_type_name
+from starmart.operators.frames import small_frame
 
 
 def _rows(df: DataFrame, id_cols: list[str], value_name: str, var_name: str = "column_name") -> DataFrame:
@@ -91,7 +92,7 @@ def quantile_rows(df: DataFrame, cols: list[str], probs: dict[str, float],
         for c in cols:
             qs = exact_quantiles(df, c, list(probs.values()))
             parts += [(c, name, qs[q]) for name, q in probs.items()]
-        return df.sparkSession.createDataFrame(parts, "column_name string, statistic string, value double")
+        return small_frame(df.sparkSession, parts, "column_name string, statistic string, value double")
     per_column = Window.partitionBy("column_name")
     ranked = freq.select(
         "column_name", "value",
@@ -106,7 +107,7 @@ def quantile_rows(df: DataFrame, cols: list[str], probs: dict[str, float],
         aggs.append(F.first(pos - F.floor(pos)).cast("double").alias(f"{name}|frac"))
     picked = ranked.groupBy("column_name").agg(*aggs)
     # Columns without any value still get their rows, with null values.
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    names = small_frame(df.sparkSession, [(c,) for c in cols], "column_name string")
     return names.join(picked, "column_name", "left").select("column_name", F.explode(F.array(*[
         F.struct(F.lit(name).alias("statistic"),
                  (F.col(f"{name}|lo") + (F.col(f"{name}|hi") - F.col(f"{name}|lo")) * F.col(f"{name}|frac"))
@@ -170,7 +171,7 @@ def approx_distinct(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFr
     stats = long.groupBy("column_name").agg(
         F.approx_count_distinct("value", rsd).cast("double").alias("distinct_estimate"),
         F.count("value").cast("bigint").alias("non_null"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    names = small_frame(df.sparkSession, [(c,) for c in cols], "column_name string")
     return names.join(stats, "column_name", "left").select(
         "column_name", F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate"),
         F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"))
@@ -199,7 +200,7 @@ def text_profile(df: DataFrame, cols: list[str]) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("distinct_values"),
         F.min(F.struct((-F.col("freq")).alias("neg"), F.col("value").alias("value"))).alias("top"),
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    names = small_frame(df.sparkSession, [(c,) for c in cols], "column_name string")
     return names.join(best, "column_name", "left").select(
         "column_name",
         F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),

@@ -20,6 +20,7 @@ from starmart.plans.reports import DASHBOARD_REPORTS
 from starmart.plans.warehouse import DIMENSION_KEYS, FACT_KEYS, Star, build_star
 from starmart.sources.delimited import read_master_files, write_master_files
 from starmart.sources.sinks import DuplicateKeyError, key_conflicts, read_table_if_present, write_table
+from starmart.operators.frames import small_frame
 
 STORE_TARGETS = ["region", "city", "customer", "order"]
 MASTER_TARGETS = ["category", "sub_category"]
@@ -58,7 +59,7 @@ def normalize_sources(spark: SparkSession, extract: DataFrame, store_dir: str,
         if on_written:
             on_written("order")
     rows = [(name, int(checks[name][0]), int(checks[name][1]), ok) for name in tables.names()]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, violations bigint, written boolean")
+    return small_frame(spark, rows, "table_name string, row_count bigint, violations bigint, written boolean")
 
 
 def read_written_store(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
@@ -120,7 +121,7 @@ def build_warehouse(spark: SparkSession, store: dict[str, DataFrame], warehouse_
         for name, df in star.tables().items():
             write_table(df, paths[name])
     rows = [(r["table_name"], r["row_count"], r["violations"], ok) for r in checks]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint, violations bigint, loaded boolean")
+    return small_frame(spark, rows, "table_name string, row_count bigint, violations bigint, loaded boolean")
 
 
 TABLE_KEYS = {"dim_category": ["sub_category_id"], "dim_customer": ["customer_id"],

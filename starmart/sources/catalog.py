@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.frames import small_frame
+
 # Column definitions of the operational store.
 STORE_COLUMNS = {
     "store_region": "region_id BIGINT, region STRING",
@@ -45,4 +47,4 @@ def create_tables(spark: SparkSession, database: str, locations: dict[str, str],
                   f"USING parquet LOCATION '{path}'")
         for col in spark.catalog.listColumns(f"{database}.{name}"):
             rows.append((name, col.name, col.dataType))
-    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string")
+    return small_frame(spark, rows, "table_name string, column_name string, data_type string")
