@@ -106,6 +106,15 @@ def number_first_seen(df: DataFrame, cols: list[str], id_col: str,
     return numbered.select(id_col, *cols, "first_pos")
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer partitions than the cluster has cores (a file of a
+    single row group, say) before row-multiplying work; large inputs are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def first_seen_sets(df: DataFrame, sets: dict[str, list[str]], work_dir: str | None,
                     order_col: str = "row_pos") -> dict[str, tuple[DataFrame, int]]:
     """Members of several column sets from one scan and one shuffle.
@@ -118,6 +127,7 @@ def first_seen_sets(df: DataFrame, sets: dict[str, list[str]], work_dir: str | N
     Without a ``work_dir`` the result is cached instead.
     Returns {name: (members with ``first_pos``, member count)}.
     """
+    df = spread_small_input(df)
     columns = list(dict.fromkeys(c for cols in sets.values() for c in cols))
     codes = {name: sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
              for name, cols in sets.items()}
