@@ -216,8 +216,9 @@ def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass or fail per integrity rule of the store and master files."""
-    return Q.quality_gate(read_store(spark, data_dir))
+    """Pass or fail per integrity rule of the store and master files; the warehouse build
+    behind the gate (into a fresh folder) runs only when every rule passes."""
+    return L.gated_build(spark, read_store(spark, data_dir), new_work_dir(spark, "warehouse"))
 
 
 def city_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.normalize import id_violations, normalize_all
+from starmart.plans.quality import quality_gate
 from starmart.plans.reports import DASHBOARD_REPORTS
 from starmart.plans.warehouse import DIMENSION_KEYS, FACT_KEYS, Star, build_star
 from starmart.sources.delimited import read_master_files, write_master_files
@@ -108,6 +109,17 @@ def warehouse_paths(warehouse_dir: str) -> dict[str, str]:
                                                         "fact_order"]}
 
 
+def gated_build(spark: SparkSession, store: dict[str, DataFrame], warehouse_dir: str) -> DataFrame:
+    """Run every integrity rule of the store first; build the warehouse only if all pass.
+
+    Returns the rule table (rule, table_name, column_name, violations, passed).
+    """
+    rules = quality_gate(store).persist()
+    if rules.where(~F.col("passed")).limit(1).count() == 0:
+        build_warehouse(spark, store, warehouse_dir)
+    return rules
+
+
 def build_warehouse(spark: SparkSession, store: dict[str, DataFrame], warehouse_dir: str) -> DataFrame:
     """Build the star, check it, and load it parents first only when every check passes.
 

@@ -132,3 +132,17 @@ def test_profiles_of_the_raw_lines(spark):
     assert counts == [("Kim", 2), ("Robin", 4)]
     nulls = {r.column_name: r.nulls for r in P.null_counts(extract, DATA_COLUMNS).collect()}
     assert nulls["customer_name"] == 1 and nulls["profit"] == 1 and nulls["sales"] == 0
+
+
+def test_quality_gate_stops_the_build(spark, work_dir):
+    store = L.read_written_store(spark, _written_store(spark, work_dir))
+    rules = L.gated_build(spark, store, f"{work_dir}/open")
+    assert all(r.passed for r in rules.collect())
+    assert spark.read.parquet(f"{work_dir}/open/fact_order").count() == 6
+    broken = dict(store)
+    # A made-up city row pointing at a region that does not exist.
+    broken["store_city"] = store["store_city"].unionByName(
+        spark.createDataFrame([(99, "Nowhere", "Void", 42)], store["store_city"].schema))
+    rules = {(r.rule, r.table_name): r.passed for r in L.gated_build(spark, broken, f"{work_dir}/shut").collect()}
+    assert rules[("references", "store_city")] is False
+    assert L.read_table_if_present(spark, f"{work_dir}/shut/fact_order") is None
