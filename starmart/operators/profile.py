@@ -72,12 +72,14 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> dict[float,
 
 
 def quantile_rows(df: DataFrame, cols: list[str], probs: dict[str, float],
-                  rows_per_task: int = ROWS_PER_BUCKET) -> DataFrame:
+                  rows_per_task: int = ROWS_PER_BUCKET, widest: float | None = None) -> DataFrame:
     """column_name, statistic, value: exact interpolated quantiles of several columns in one plan.
 
     Values are collapsed to (column, value, count) map-side; while every
     column's distinct values fit one task, one window per column gives the
     running counts. Larger columns go through the bucketed running count.
+    ``widest``, an estimate of the most distinct values in any column, saves
+    the counting pass; it must err high (callers add a margin).
     """
     types = {df.schema[c].dataType for c in cols}
     common = types.pop() if len(types) == 1 else None
@@ -86,7 +88,8 @@ def quantile_rows(df: DataFrame, cols: list[str], probs: dict[str, float],
                  (F.col(c) if common is not None else F.col(c).cast("double")).alias("value"))
         for c in cols])).alias("x")).select("x.*").where(F.col("value").isNotNull())
     freq = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_cnt"))
-    widest = freq.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
+    if widest is None:
+        widest = freq.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
     if widest > rows_per_task:
         parts = []
         for c in cols:
@@ -126,6 +129,7 @@ def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
     """
     wide = df.agg(*[
         e for c in cols for e in (
+            F.approx_count_distinct(c, 0.02).cast("double").alias(f"{c}|distinct"),
             F.count(c).cast("double").alias(f"{c}|count"),
             F.avg(F.col(c).cast("double")).alias(f"{c}|mean"),
             F.stddev_samp(F.col(c).cast("double")).alias(f"{c}|std"),
@@ -133,10 +137,15 @@ def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
             F.max(c).cast("double").alias(f"{c}|max"),
         )
     ])
-    basic = wide.unpivot([], wide.columns, "_key", "value").select(
+    wide = wide.persist()
+    # Distinct-value estimates (2% standard error) with a generous margin pick the quantile path.
+    distinct = wide.select(*[f"`{c}|distinct`" for c in cols]).first()
+    widest = 1.25 * max((v or 0.0) for v in distinct) + 100
+    stats = wide.drop(*[f"{c}|distinct" for c in cols])
+    basic = stats.unpivot([], stats.columns, "_key", "value").select(
         F.split("_key", r"\|")[0].alias("column_name"), F.split("_key", r"\|")[1].alias("statistic"),
         "value")
-    return basic.unionByName(quantile_rows(df, cols, QUARTILES))
+    return basic.unionByName(quantile_rows(df, cols, QUARTILES, widest=widest))
 
 
 def approx_quartiles(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:
