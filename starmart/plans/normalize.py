@@ -178,16 +178,22 @@ def normalize_all(extract: DataFrame, customer_keys: list[str] | None = None,
 
 
 def id_violations(tables: SourceTables) -> DataFrame:
-    """Per entity: rows, and rows beyond one per id (plus orders without a customer id)."""
+    """Per entity: rows, and rows beyond one per id (plus orders without a customer id).
+
+    Rows are first counted per id (map-side combined), so the check is two
+    plain aggregations rather than a distinct count.
+    """
     parts = []
     for name in tables.names():
         df = tables.written(name)
         id_col = SourceTables.ID_COLUMN[name]
-        extra = (F.count_if(F.col("customer_id").isNull()) if name == "order" else F.lit(0))
-        parts.append(df.agg(
+        missing = F.count_if(F.col("customer_id").isNull()) if name == "order" else F.lit(0)
+        per_id = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"), missing.alias("_missing"))
+        parts.append(per_id.agg(
             F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).alias("row_count"),
-            (F.count(F.lit(1)) - F.count_distinct(id_col) + extra).cast("bigint").alias("violations"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("row_count"),
+            (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(id_col)
+             + F.coalesce(F.sum("_missing"), F.lit(0))).cast("bigint").alias("violations"),
         ))
     out = parts[0]
     for p in parts[1:]:
