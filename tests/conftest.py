@@ -20,7 +20,7 @@ def spark():
         conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
     )
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.sparkContext.getCheckpointDir():
+    if not (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-ckpt-", dir="/tmp"))
     yield spark
     spark.stop()
