@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontaminate, html_text, licenses, quality, sharding, simhash, warc
+from starmart.llm import bpe, decontaminate, html_text, licenses, pii, quality, repeats, sharding, simhash, warc
 from starmart.session import new_work_dir
 from starmart.sources.tables import read_table
 
@@ -30,6 +30,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return html_text.extract_pages(read_table(spark, data_dir, "pages"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    return pii.personal_data_summary(read_table(spark, data_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash.near_duplicate_components(read_table(spark, data_dir, "documents"))
@@ -53,6 +58,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(names, f"{folder}/archives").drop("html")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occur more than once."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"), with_text=False)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and verdict of the quality rules for every document."""
     docs = read_table(spark, data_dir, "documents")
