@@ -85,9 +85,9 @@ def _list_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 owner.append(i)
         if rows:
             core, whole, first, last, column = zip(*rows)
-            taken = part.take(pa.array(owner, pa.int32()))
+            owner = pa.array(owner, pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [taken.column(0), taken.column(1), pa.array(np.array(core, np.uint64).view(np.int64)),
+                [part.column(0).take(owner), part.column(1).take(owner), pa.array(np.array(core, np.uint64).view(np.int64)),
                  pa.array(np.array(whole, np.uint64).view(np.int64)), pa.array(first, pa.int64()),
                  pa.array(last, pa.int64()), pa.array(column, pa.int64())],
                 names=["doc_id", "text_hash", "core", "whole", "first", "last", "column"])
