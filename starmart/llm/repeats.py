@@ -73,24 +73,31 @@ def _window_groups(text: bytes) -> Iterator[tuple[int, int, int]]:
 
 
 def _list_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each different group of a text, with all places where the text holds it."""
     digest = xxhash.xxh3_64_intdigest
     for part in text_slices(batches, "text"):
-        owner, rows = [], []
+        owner, rows, places = [], [], []
         for i, text in enumerate(utf8_texts(part, "text")):
+            seen: dict[tuple[int, int], list[int]] = {}
             for first, last, column in _window_groups(text):
                 core = digest(text[column + SPREAD - 1:column + MATCH_BYTES])
                 # The windows' bytes and where they lie to the core.
                 whole = digest(text[first:last + MATCH_BYTES], first - column)
-                rows.append((core, whole, first, last, column))
-                owner.append(i)
+                if (core, whole) in seen:
+                    seen[core, whole].append(first)
+                else:
+                    seen[core, whole] = [first]
+                    rows.append((core, whole, last - first, first - column))
+            owner += [i] * len(seen)
+            places += seen.values()
         if rows:
-            core, whole, first, last, column = zip(*rows)
+            core, whole, width, shift = zip(*rows)
             owner = pa.array(owner, pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(owner), part.column(1).take(owner), pa.array(np.array(core, np.uint64).view(np.int64)),
-                 pa.array(np.array(whole, np.uint64).view(np.int64)), pa.array(first, pa.int64()),
-                 pa.array(last, pa.int64()), pa.array(column, pa.int64())],
-                names=["doc_id", "text_hash", "core", "whole", "first", "last", "column"])
+                [part.column(0).take(owner), part.column(1).take(owner),
+                 pa.array(np.array(core, np.uint64).view(np.int64)), pa.array(np.array(whole, np.uint64).view(np.int64)),
+                 pa.array(places, pa.list_(pa.int64())), pa.array(width, pa.int64()), pa.array(shift, pa.int64())],
+                names=["doc_id", "text_hash", "core", "whole", "places", "width", "shift"])
 
 
 def repeated_columns(aligned: np.ndarray, length: int = MATCH_BYTES) -> np.ndarray:
@@ -177,14 +184,12 @@ def _remove(batches: Iterable[pa.RecordBatch], with_text: bool) -> Iterator[pa.R
         rows = []
         for text, spans in zip(utf8_texts(part, "text"), part["spans"].to_pylist()):
             kept, end, count = [], 0, 0
-            start_of_kept = 0
-            for span in sorted(spans, key=lambda s: s["first"]):
-                if span["first"] > end or not count:
-                    kept.append(text[start_of_kept:span["first"]])
+            for first, width in sorted((first, span["width"]) for span in spans for first in span["places"]):
+                if first > end or not count:
+                    kept.append(text[end:first])
                     count += 1
-                end = max(end, span["last"] + MATCH_BYTES)
-                start_of_kept = end
-            kept.append(text[start_of_kept:])
+                end = max(end, first + width + MATCH_BYTES)
+            kept.append(text[end:])
             left = b"".join(kept)
             rows.append((len(text) - len(left), count, hashlib.sha256(left).hexdigest(), left))
         removed, count, digest, left = zip(*rows)
@@ -213,18 +218,21 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keyed = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     key = f"doc_id {id_type}, text_hash bigint"
 
-    groups = keyed.mapInArrow(
-        _list_groups, f"{key}, core bigint, whole bigint, first bigint, last bigint, column bigint")
+    groups = keyed.mapInArrow(_list_groups, f"{key}, core bigint, whole bigint, places array<bigint>, "
+                                            "width bigint, shift bigint")
     by_core, by_whole = Window.partitionBy("core"), Window.partitionBy("core", "whole")
-    counted = (groups.withColumn("copies", F.count("*").over(by_whole))
-               .withColumn("copy", F.row_number().over(by_whole.orderBy("doc_id", "text_hash", "first")))
-               .withColumn("met", F.count("*").over(by_core)).where("met > 1"))
+    held = F.size("places").cast("bigint")
+    counted = (groups.withColumn("copies", F.sum(held).over(by_whole))
+               .withColumn("copy", F.row_number().over(by_whole.orderBy("doc_id", "text_hash")))
+               .withColumn("met", F.sum(held).over(by_core)).where("met > 1"))
     # With no other text around its core, a text that has a copy need not be compared.
     compared = (F.col("met") > F.col("copies")) & (F.col("copy") == 1)
+    first = F.col("places")[0]
     listed = counted.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.when(F.col("copies") > 1, F.struct("first", "last"))).alias("spans"),
-        F.collect_list(F.when(compared, F.struct("core", "first", "last", "column", (F.col("copies") == 1).alias("single"))))
-        .alias("groups"))
+        F.collect_list(F.when(F.col("copies") > 1, F.struct("places", "width"))).alias("spans"),
+        F.collect_list(F.when(compared, F.struct(
+            "core", first.alias("first"), (first + F.col("width")).alias("last"),
+            (first - F.col("shift")).alias("column"), (F.col("copies") == 1).alias("single")))).alias("groups"))
     touched = (keyed.withColumnRenamed("doc_id", "id").withColumnRenamed("text_hash", "hash")
                .join(listed, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")))
                .select("doc_id", "text_hash", "text", "spans", "groups"))
@@ -236,8 +244,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = (windows.repartition("core").sortWithinPartitions("core")
              .mapInArrow(_order_columns, f"{key}, first bigint, last bigint"))
     more = found.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(
-        F.collect_list(F.struct("first", "last")).alias("more"))
-    none = F.array().cast("array<struct<first:bigint,last:bigint>>")
+        F.collect_list(F.struct(F.array("first").alias("places"), (F.col("last") - F.col("first")).alias("width")))
+        .alias("more"))
+    none = F.array().cast("array<struct<places:array<bigint>,width:bigint>>")
     marked = (touched.join(more, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left")
               .select("doc_id", "text_hash", "text", F.concat("spans", F.coalesce("more", none)).alias("spans")))
     kept = ", kept binary" if with_text else ""
