@@ -52,9 +52,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     # The names are stored first, so a later read never writes archives anew.
     written.write.parquet(f"{folder}/written")
     names = spark.read.schema(written.schema).parquet(f"{folder}/written")
+    # A task for each archive, however few bytes the names take.
+    names = names.repartition(max(1, names.count()))
     made = warc.normalise_archives(names, f"{folder}/streams", f"{folder}/archives")
     made.write.parquet(f"{folder}/normalised")
     names = spark.read.schema(made.schema).parquet(f"{folder}/normalised")
+    names = names.repartition(max(1, names.count()))
     return warc.read_archives(names, f"{folder}/archives").drop("html")
 
 

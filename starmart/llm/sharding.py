@@ -26,7 +26,7 @@ def _draw_boundaries(sizes: DataFrame, total: int) -> list[int]:
     fraction left over is settled by a hash of the row, so a repeated task draws the same."""
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", "place", F.lit("draw")), 11) / F.lit(float(1 << 53))
     draws = F.floor(F.col("size") * F.lit(SAMPLE_DRAWS / total) + chance)
-    drawn = sizes.select("place", draws.alias("draws")).where("draws > 0").orderBy("place").collect()
+    drawn = sorted(sizes.select("place", draws.alias("draws")).where("draws > 0").collect())
     count, passed, cuts = sum(r["draws"] for r in drawn), 0, []
     for row in drawn:
         passed += row["draws"]
