@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import spread_small_input
-
 
 def first_of_groups(df: DataFrame, key_cols: list[str], order_col: str = "row_pos") -> DataFrame:
     """One row per distinct ``key_cols`` (nulls equal): the one with the smallest ``order_col``.
@@ -15,7 +13,6 @@ def first_of_groups(df: DataFrame, key_cols: list[str], order_col: str = "row_po
     row and aggregates map-side, so a heavily repeated line never gathers its
     copies into one task. Column order is kept.
     """
-    df = spread_small_input(df)
     carried = [c for c in df.columns if c not in key_cols]
     if carried == [order_col]:
         # Only the position is carried: a plain hash-aggregated minimum.

@@ -1,26 +1,20 @@
 """Distinct members in first-seen order and gap-free surrogate keys.
 
 A global ``row_number()`` over an unpartitioned window moves every row into
-one task. Instead, rows are cut into range buckets of the ordering column
-whose bounds are fixed literals (taken from an approximate quantile pass),
-each bucket is counted, a running sum over the bucket counts gives each
-bucket's offset, and rows are numbered inside their bucket. The result
-equals a global row number, is balanced across tasks, and is recomputed
-identically if an executor is lost, because the bounds never change.
+one task. Instead, rows are cut into ranges of fixed width of the ordering
+column. Its values are unique, so no range holds more rows than its width.
+Each range is counted, a running sum over these counts gives its offset, and
+rows are numbered inside their range. The result equals a global row number,
+and a lost executor's rows are numbered the same again.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows one numbering task should hold at most.
-ROWS_PER_BUCKET = 2_000_000
-# Upper limit on buckets; also the size bound of the broadcast offset table.
-MAX_BUCKETS = 65536
+# Values of the ordering column that one numbering task covers.
+RANGE_WIDTH = 1_000_000
 
 
 def first_seen(df: DataFrame, cols: list[str], order_col: str = "row_pos",
@@ -33,69 +27,18 @@ def first_seen(df: DataFrame, cols: list[str], order_col: str = "row_pos",
     return df.groupBy(*cols).agg(F.min(order_col).alias(first_col))
 
 
-def number_rows(df: DataFrame, order_col: str, id_col: str, n: int | None = None,
-                rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``id_col`` = 1..N in ascending order of the unique, non-null ``order_col``.
-
-    ``n``, when the caller already knows the row count, saves a counting job.
-    """
-    return running_total(df, order_col, id_col, None, n, rows_per_bucket)
-
-
-def running_total(df: DataFrame, order_col: str, out_col: str, weight_col: str | None = None,
-                  n: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``out_col`` = sum of ``weight_col`` (1 per row when None) over all rows up to
-    and including this one, in ascending order of the unique, non-null ``order_col``."""
-    if n is None:
-        df = df.persist()
-        n = df.count()
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / rows_per_bucket)))
-    bounds: list = []
-    if buckets > 1:
-        df = df.persist()
-        # Bucket bounds become literals, so a recomputed partition lands in the same bucket.
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = df.agg(F.percentile_approx(order_col, probs, 10 * buckets).alias("q")).first()["q"]
-    weight = F.lit(1).cast("bigint") if weight_col is None else F.col(weight_col)
-    out_type = "bigint" if weight_col is None else df.schema[weight_col].dataType
-    if buckets == 1:
-        # Few enough rows for one task (the count above proves it): no offsets needed.
-        ordered = Window.orderBy(order_col)
-        local = (F.row_number().over(ordered) if weight_col is None
-                 else F.sum(weight).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-        return df.withColumn(out_col, local.cast(out_type))
-    keyed = _with_bucket(df, order_col, bounds)
-    counts = keyed.groupBy("_bucket").agg(F.sum(weight).alias("_weight"))
-    # At most MAX_BUCKETS rows: a single-task window and a bounded broadcast.
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_weight").over(
-            Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
-    )
-    within = Window.partitionBy("_bucket").orderBy(order_col)
-    if weight_col is None:
-        local = F.row_number().over(within)
-    else:
-        local = F.sum(weight).over(within.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        keyed.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out_col, (F.col("_offset") + local).cast(out_type))
-        .drop("_bucket", "_offset")
-    )
-
-
-def _with_bucket(df: DataFrame, order_col: str, bounds: list) -> DataFrame:
-    """Add ``_bucket``: the number of bounds at or below ``order_col`` (binary search)."""
-    splits = sorted({float(b) for b in bounds})
-    if not splits:
-        return df.withColumn("_bucket", F.lit(0))
-    bucketizer = Bucketizer(splits=[-math.inf, *splits, math.inf],
-                            inputCol="_order_value", outputCol="_bucket_value")
-    staged = df.withColumn("_order_value", F.col(order_col).cast("double"))
-    return (bucketizer.transform(staged)
-            .withColumn("_bucket", F.col("_bucket_value").cast("int"))
-            .drop("_order_value", "_bucket_value"))
+def number_rows(df: DataFrame, order_col: str, id_col: str, range_width: int = RANGE_WIDTH) -> DataFrame:
+    """Add ``id_col`` = 1..N in ascending order of the unique, non-null integer ``order_col``."""
+    keyed = df.withColumn("_range", F.floor(F.col(order_col) / range_width))
+    # One row per range that holds rows.
+    offsets = keyed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        F.col("_range"),
+        F.coalesce(F.sum("_rows").over(
+            Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(order_col)
+    return (keyed.join(offsets, "_range")
+            .withColumn(id_col, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
+            .drop("_range", "_offset"))
 
 
 def number_first_seen(df: DataFrame, cols: list[str], id_col: str,
@@ -106,47 +49,6 @@ def number_first_seen(df: DataFrame, cols: list[str], id_col: str,
     return numbered.select(id_col, *cols, "first_pos")
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer partitions than the cluster has cores (a file of a
-    single row group, say) before row-multiplying work; large inputs are left alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def first_seen_sets(df: DataFrame, sets: dict[str, list[str]], work_dir: str | None,
-                    order_col: str = "row_pos") -> dict[str, tuple[DataFrame, int]]:
-    """Members of several column sets from one scan and one shuffle.
-
-    One ``GROUPING SETS`` aggregation yields every set's distinct members
-    with their first position; ``grouping_id`` tells the sets apart (and a
-    null member from an absent column). The result is written once to
-    ``work_dir`` and read back, so every later use reads that table instead
-    of recomputing the aggregation, and a lost executor costs no recompute.
-    Without a ``work_dir`` the result is cached instead.
-    Returns {name: (members with ``first_pos``, member count)}.
-    """
-    df = spread_small_input(df)
-    columns = list(dict.fromkeys(c for cols in sets.values() for c in cols))
-    codes = {name: sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in cols)
-             for name, cols in sets.items()}
-    grouped = (df.groupingSets([[F.col(c) for c in cols] for cols in sets.values()], *columns)
-               .agg(F.min(order_col).alias("first_pos"), F.grouping_id().alias("_set")))
-    if work_dir:
-        grouped.write.mode("overwrite").partitionBy("_set").parquet(work_dir)
-        # The schema is given, so an empty input (no files written) reads back as empty.
-        stored = df.sparkSession.read.schema(grouped.schema).parquet(work_dir)
-    else:
-        stored = grouped.persist()
-    # Counting reads only the partition column of the written table.
-    counts = {r["_set"]: r["count"] for r in stored.groupBy("_set").count().collect()}
-    counts = {name: counts.get(code, 0) for name, code in codes.items()}
-    return {name: (stored.where(F.col("_set") == codes[name]).select(*cols, "first_pos"),
-                   int(counts[name]))
-            for name, cols in sets.items()}
-
-
 def number_after(df: DataFrame, order_col: str, id_col: str, start_after) -> DataFrame:
     """Number rows ``start_after + 1 ..`` in ascending ``order_col`` (new members after stored ids)."""
     numbered = number_rows(df, order_col, "_rank")

@@ -9,12 +9,11 @@ every value's rank, from which the interpolated quantile is read.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
-from starmart.operators.keys import ROWS_PER_BUCKET, running_total
+from starmart.operators.keys import RANGE_WIDTH
 from starmart.schema import data_type_name
 from starmart.operators.frames import small_frame
 
@@ -48,60 +47,30 @@ def null_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     return _rows(stats, [], "nulls").select("column_name", F.col("nulls").cast("bigint"))
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> dict[float, float | None]:
-    """Quantiles of the non-null values of ``col`` at position (n-1)q, interpolated linearly.
-
-    Returns {q: value}; the few selected values are the only data brought
-    back to the driver.
-    """
-    freq = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = running_total(freq, col, "_cum", "_cnt")
-    n = ranked.agg(F.max("_cum")).first()[0] or 0
-    if n == 0:
-        return {q: None for q in probs}
-    targets = sorted({r for q in probs for r in (math.floor((n - 1) * q), math.ceil((n - 1) * q))})
-    # The value at 0-based rank r is the smallest one whose running count exceeds r.
-    picks = ranked.agg(*[F.min(F.when(F.col("_cum") > r, F.col(col))).alias(f"r{r}") for r in targets]).first()
-    out = {}
-    for q in probs:
-        pos = (n - 1) * q
-        lo, hi = math.floor(pos), math.ceil(pos)
-        v_lo, v_hi = float(picks[f"r{lo}"]), float(picks[f"r{hi}"])
-        out[q] = v_lo + (v_hi - v_lo) * (pos - lo)
-    return out
-
-
 def quantile_rows(df: DataFrame, cols: list[str], probs: dict[str, float],
-                  rows_per_task: int = ROWS_PER_BUCKET, widest: float | None = None) -> DataFrame:
-    """column_name, statistic, value: exact interpolated quantiles of several columns in one plan.
-
-    Values are collapsed to (column, value, count) map-side; while every
-    column's distinct values fit one task, one window per column gives the
-    running counts. Larger columns go through the bucketed running count.
-    ``widest``, an estimate of the most distinct values in any column, saves
-    the counting pass; it must err high (callers add a margin).
+                  range_width: int = RANGE_WIDTH) -> DataFrame:
+    """column_name, statistic, value: exact interpolated quantiles of several decimal or integer columns.
+
+    Values are collapsed to (column, value, count) map-side. A range spans
+    ``range_width`` steps of the last decimal place, so a task never counts
+    more values than that, however large the column.
     """
-    types = {df.schema[c].dataType for c in cols}
-    common = types.pop() if len(types) == 1 else None
+    kind, *others = {df.schema[c].dataType for c in cols}
+    if others or not isinstance(kind, (DecimalType, IntegralType)):
+        raise ValueError("the columns must be decimals or integers of one type")
+    step = range_width / 10 ** getattr(kind, "scale", 0)
     long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 (F.col(c) if common is not None else F.col(c).cast("double")).alias("value"))
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
         for c in cols])).alias("x")).select("x.*").where(F.col("value").isNotNull())
-    freq = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_cnt"))
-    if widest is None:
-        widest = freq.groupBy("column_name").count().agg(F.max("count")).first()[0] or 0
-    if widest > rows_per_task:
-        parts = []
-        for c in cols:
-            qs = exact_quantiles(df, c, list(probs.values()))
-            parts += [(c, name, qs[q]) for name, q in probs.items()]
-        return small_frame(df.sparkSession, parts, "column_name string, statistic string, value double")
-    per_column = Window.partitionBy("column_name")
-    ranked = freq.select(
-        "column_name", "value",
-        F.sum("_cnt").over(per_column.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum("_cnt").over(per_column).alias("_n"),
-    )
+    freq = (long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_cnt"))
+            .withColumn("_range", F.floor(F.col("value").cast("double") / step)))
+    earlier = Window.partitionBy("column_name").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = freq.groupBy("column_name", "_range").agg(F.sum("_cnt").alias("_held")).select(
+        "column_name", "_range", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_held").over(Window.partitionBy("column_name")).alias("_n"))
+    within = Window.partitionBy("column_name", "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = freq.join(ranges, ["column_name", "_range"]).select(
+        "column_name", "value", (F.col("_before") + F.sum("_cnt").over(within)).alias("_cum"), "_n")
     aggs = []
     for name, q in probs.items():
         pos = (F.col("_n") - 1) * F.lit(q)
@@ -127,9 +96,8 @@ def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
     Statistics other than count are null for a column without values; std
     is null below two values (``stddev_samp`` already is).
     """
-    wide = df.agg(*[
+    stats = df.agg(*[
         e for c in cols for e in (
-            F.approx_count_distinct(c, 0.02).cast("double").alias(f"{c}|distinct"),
             F.count(c).cast("double").alias(f"{c}|count"),
             F.avg(F.col(c).cast("double")).alias(f"{c}|mean"),
             F.stddev_samp(F.col(c).cast("double")).alias(f"{c}|std"),
@@ -137,15 +105,10 @@ def numeric_summary(df: DataFrame, cols: list[str]) -> DataFrame:
             F.max(c).cast("double").alias(f"{c}|max"),
         )
     ])
-    wide = wide.persist()
-    # Distinct-value estimates (2% standard error) with a generous margin pick the quantile path.
-    distinct = wide.select(*[f"`{c}|distinct`" for c in cols]).first()
-    widest = 1.25 * max((v or 0.0) for v in distinct) + 100
-    stats = wide.drop(*[f"{c}|distinct" for c in cols])
     basic = stats.unpivot([], stats.columns, "_key", "value").select(
         F.split("_key", r"\|")[0].alias("column_name"), F.split("_key", r"\|")[1].alias("statistic"),
         "value")
-    return basic.unionByName(quantile_rows(df, cols, QUARTILES, widest=widest))
+    return basic.unionByName(quantile_rows(df, cols, QUARTILES))
 
 
 def approx_quartiles(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:

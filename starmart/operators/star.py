@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import keep_matched
 from starmart.plans.warehouse import DIMENSION_KEYS, Star
 
 DIMENSION_ATTRIBUTES = {
@@ -30,20 +31,38 @@ def owner_of(attribute: str) -> str:
     raise KeyError(f"no dimension owns attribute {attribute!r}")
 
 
+def sums_by_key(star: Star, keys: list[str], aggs: list[Column], joined: list[str],
+                where: Column | None = None) -> DataFrame:
+    """``aggs`` of the fact rows per combination of ``keys``, customer and subcategory.
+
+    The lines are summed first; existence in the dimensions only filters on
+    keys that the sums still have. Dimensions in ``joined`` are left to the
+    caller, whose inner join filters as well.
+    """
+    lines = star.fact_order if star.order_lines is None else star.order_lines
+    if where is not None:
+        lines = lines.where(where)
+    filters = {d: DIMENSION_KEYS[d] for d in ("dim_category", "dim_customer")}
+    sums = lines.groupBy(*dict.fromkeys([*keys, *filters.values()])).agg(*aggs)
+    if star.order_lines is not None:
+        for dim, key in filters.items():
+            if dim not in joined:
+                sums = keep_matched(sums, star.tables()[dim], key)
+    return sums
+
+
 def star_aggregate(star: Star, by: list[str], sums: list[str], lines: str | None = "lines",
-                   fact: DataFrame | None = None) -> DataFrame:
+                   where: Column | None = None) -> DataFrame:
     """Exact decimal sums of ``sums`` (and a line count) per combination of ``by``.
 
     Fact rows whose key is null or absent from a needed dimension fall out
     (a report by year never sees orders without a date). Sums ignore nulls
-    and are null when a group has no value.
+    and are null when a group has no value. ``where`` picks fact rows.
     """
-    fact = fact if fact is not None else star.fact_order
     dims = list(dict.fromkeys(owner_of(a) for a in by))
-    keys = [DIMENSION_KEYS[d] for d in dims]
     aggs: list[Column] = [F.sum(m).alias(m) for m in sums]
     aggs.append(F.count(F.lit(1)).alias("_lines"))
-    pre = fact.groupBy(*keys).agg(*aggs)
+    pre = sums_by_key(star, [DIMENSION_KEYS[d] for d in dims], aggs, dims, where)
     tables = star.tables()
     for dim in dims:
         wanted = [a for a in by if owner_of(a) == dim]

@@ -15,13 +15,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.frames import small_frame
+from starmart.operators.star import sums_by_key
 from starmart.plans.normalize import id_violations, normalize_all
 from starmart.plans.quality import quality_gate
 from starmart.plans.reports import DASHBOARD_REPORTS
 from starmart.plans.warehouse import DIMENSION_KEYS, FACT_KEYS, Star, build_star
 from starmart.sources.delimited import read_master_files, write_master_files
 from starmart.sources.sinks import DuplicateKeyError, key_conflicts, read_table_if_present, write_table
-from starmart.operators.frames import small_frame
 
 STORE_TARGETS = ["region", "city", "customer", "order"]
 MASTER_TARGETS = ["category", "sub_category"]
@@ -90,7 +91,7 @@ def star_violations(star: Star) -> DataFrame:
             F.lit(name).alias("table_name"),
             F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
             F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).alias("violations")))
-    per_key = star.fact_order.groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = sums_by_key(star, FACT_KEYS, [F.count(F.lit(1)).alias("_n")], [])
     for name, key in DIMENSION_KEYS.items():
         known = star.tables()[name].select(F.col(key).alias(f"_known_{key}")).distinct()
         per_key = per_key.join(known, per_key[key] == known[f"_known_{key}"], "left")

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import parse_order_date
 from starmart.operators.dedup import first_of_groups
 from starmart.operators.joins import lookup
-from starmart.operators.keys import first_seen_sets, number_first_seen, number_rows
+from starmart.operators.keys import first_seen, number_first_seen, number_rows
 from starmart.schema import DATA_COLUMNS
-from starmart.session import has_checkpoint_root, new_work_dir
+from starmart.session import new_work_dir
 
 
 def normalize_region(extract: DataFrame) -> DataFrame:
@@ -66,23 +66,6 @@ def distinct_lines(extract: DataFrame) -> DataFrame:
     return first_of_groups(extract, DATA_COLUMNS, "row_pos")
 
 
-def normalize_order(extract: DataFrame, customers: DataFrame, sub_categories: DataFrame) -> DataFrame:
-    """order_id, order_number, sales, discount, profit, order_date, customer_id, sub_category_id.
-
-    Distinct lines are numbered by position; the raw date text is parsed
-    only after deduplication, so lines differing only in spelling both stay.
-    """
-    lines = number_rows(
-        distinct_lines(extract).select("row_pos", *DATA_COLUMNS), "row_pos", "order_id")
-    with_customer = lookup(lines, customers, ["customer_name", "city", "region"], ["customer_id"])
-    with_sub = lookup(with_customer, sub_categories, ["sub_category", "category"], ["sub_category_id"])
-    return with_sub.select(
-        "order_id", "order_number", "sales", "discount", "profit",
-        parse_order_date("order_date").alias("order_date"),
-        "customer_id", "sub_category_id",
-    )
-
-
 @dataclass
 class SourceTables:
     """The six entities, each with the natural-key columns lookups need."""
@@ -139,25 +122,26 @@ ENTITY_KEYS = entity_keys(SOURCE_CUSTOMER_KEYS)
 
 def normalize_all(extract: DataFrame, customer_keys: list[str] | None = None,
                   work_dir: str | None = None) -> SourceTables:
-    """Build all six entities with one pass over the extract.
+    """Build all six entities with one shuffle of the extract.
 
-    The members of every entity, and the distinct lines that become orders,
-    come out of a single grouping-sets aggregation, written once to
-    ``work_dir`` (default: a fresh folder under the checkpoint folder, or a
-    cache when the session names none); each set is then numbered and its
-    parent ids looked up. The result tables are lazy reads of that table.
+    The distinct lines, which become the orders, are written once to
+    ``work_dir`` (default: a fresh folder under the checkpoint folder). They
+    keep the position of the first line of each, so the members of the other
+    entities and their order follow from them; each reads only its columns.
     """
     customer_keys = list(customer_keys or SOURCE_CUSTOMER_KEYS)
     place_keys = [c for c in customer_keys if c != "customer_name"]
     spark = extract.sparkSession
-    if work_dir is None and has_checkpoint_root(spark):
-        work_dir = new_work_dir(spark, "members")
-    members = first_seen_sets(extract.select("row_pos", *DATA_COLUMNS), entity_keys(customer_keys),
-                              work_dir)
+    work_dir = work_dir or new_work_dir(spark, "lines")
+    lines = first_seen(extract, DATA_COLUMNS)
+    lines.write.mode("error").parquet(work_dir)
+    # The schema is given, so an empty input (no files written) reads back as empty.
+    lines = spark.read.schema(lines.schema).parquet(work_dir)
+    keys = entity_keys(customer_keys)
 
     def numbered(name: str, id_col: str) -> DataFrame:
-        rows, n = members[name]
-        return number_rows(rows, "first_pos", id_col, n=n)
+        members = lines if name == "order" else first_seen(lines, keys[name], "first_pos")
+        return number_rows(members, "first_pos", id_col)
 
     region = numbered("region", "region_id").select("region_id", "region")
     city = lookup(numbered("city", "city_id"), region, ["region"], ["region_id"]).select(
@@ -168,8 +152,7 @@ def normalize_all(extract: DataFrame, customer_keys: list[str] | None = None,
     sub_category = lookup(numbered("sub_category", "sub_category_id"), category, ["category"],
                           ["category_id"]).select("sub_category_id", "sub_category", "category",
                                                   "category_id")
-    lines = numbered("order", "order_id")
-    with_customer = lookup(lines, customer, customer_keys, ["customer_id"])
+    with_customer = lookup(numbered("order", "order_id"), customer, customer_keys, ["customer_id"])
     with_sub = lookup(with_customer, sub_category, ["sub_category", "category"], ["sub_category_id"])
     order = with_sub.select(
         "order_id", "order_number", "sales", "discount", "profit",

@@ -11,7 +11,6 @@ from starmart.functions.dates import later_than_days_after, parse_order_date
 from starmart.functions.text import fold_case_and_form
 from starmart.operators.checks import (duplicate_keys, missing_values, orphan_keys,
                                        too_long_values, unreadable_dates)
-from starmart.operators.keys import spread_small_input
 from starmart.plans.normalize import SourceTables, distinct_lines
 from starmart.plans.warehouse import Star
 from starmart.schema import DATA_COLUMNS, MAX_TEXT_LENGTH, MEASURES
@@ -169,7 +168,6 @@ def extract_file_quality(extract: DataFrame, late_after_days: int = 30) -> DataF
     lines; counting the group firsts per file avoids joining every line back
     to its group.
     """
-    extract = spread_small_input(extract)
     day = parse_order_date("order_date")
     late = day.isNotNull() & later_than_days_after(F.col("loaded_at"), day, late_after_days)
     per_file = extract.groupBy("extract_file").agg(

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import fold_case_form_and_accents
-from starmart.operators.star import rollup_levels, star_aggregate
+from starmart.operators.joins import keep_matched
+from starmart.operators.star import rollup_levels, star_aggregate, sums_by_key
 from starmart.plans.warehouse import Star
 
 
@@ -132,7 +133,8 @@ def top_customers_by_region(star: Star, top: int = 10) -> DataFrame:
     every task before the shuffle, so a region holding most customers never
     lands whole in one task.
     """
-    per_customer = star.fact_order.groupBy("customer_id").agg(F.sum("sales").alias("total_sales"))
+    per_customer = (sums_by_key(star, ["customer_id"], [F.sum("sales").alias("sales")], ["dim_customer"])
+                    .groupBy("customer_id").agg(F.sum("sales").alias("total_sales")))
     named = per_customer.join(star.dim_customer.select("customer_id", "customer_name", "region"),
                               "customer_id", "inner")
     w = Window.partitionBy("region").orderBy(F.desc_nulls_last("total_sales"), F.asc("customer_id"))
@@ -147,14 +149,16 @@ def category_share_by_region(star: Star) -> DataFrame:
     region_total = F.sum("sales").over(Window.partitionBy("region"))
     return agg.select(
         "region", "category", _double("sales"),
-        F.when(region_total != 0, F.col("sales") / region_total).cast("double").alias("share"),
+        F.when(region_total != 0, F.col("sales").cast("double") / region_total.cast("double")).alias("share"),
     )
 
 
 def customer_order_summary(star: Star) -> DataFrame:
     """Per customer with fact rows: name, region, first and last order date, distinct
     orders, lines, sales and profit."""
-    fact = star.fact_order
+    # The join below keeps known customers; here only the subcategory is checked.
+    fact = star.fact_order if star.order_lines is None else \
+        keep_matched(star.order_lines, star.dim_category, "sub_category_id")
     per_customer = fact.groupBy("customer_id").agg(
         F.min("date_id").alias("_first_id"),
         F.max("date_id").alias("_last_id"),
@@ -177,15 +181,16 @@ def customer_order_summary(star: Star) -> DataFrame:
 
 def profit_margin_by_category(star: Star) -> DataFrame:
     """level, category, sub_category, sales, profit, margin with category subtotals."""
-    both = star.fact_order.where(F.col("sales").isNotNull() & F.col("profit").isNotNull())
+    both = F.col("sales").isNotNull() & F.col("profit").isNotNull()
     per_pair = star_aggregate(star, ["category", "sub_category"], ["sales", "profit"],
-                              lines="_lines", fact=both)
+                              lines="_lines", where=both)
     rolled = rollup_levels(per_pair, ["category", "sub_category"], ["sales", "profit"],
                            ["total", "category", "sub_category"])
     rolled = rolled.where(F.col("level") != "total")
     return rolled.select(
         "level", "category", "sub_category", _double("sales"), _double("profit"),
-        F.when(F.col("sales") != 0, F.col("profit") / F.col("sales")).cast("double").alias("margin"),
+        F.when(F.col("sales") != 0, F.col("profit").cast("double") / F.col("sales").cast("double"))
+        .alias("margin"),
     )
 
 
@@ -199,13 +204,12 @@ def geo_drilldown(star: Star) -> DataFrame:
 
 def default_aggregates_by_year(star: Star) -> DataFrame:
     """Per order year: counts of text fields (order_number, customer_name) and sums of measures."""
-    fact = star.fact_order.where(F.col("date_id").isNotNull())
-    pre = fact.groupBy("date_id", "customer_id").agg(
+    pre = sums_by_key(star, ["date_id"], [
         F.count("order_number").alias("_order_numbers"),
         F.count(F.lit(1)).alias("_lines"),
         F.sum("sales").alias("sales"), F.sum("discount").alias("discount"),
         F.sum("profit").alias("profit"),
-    )
+    ], ["dim_customer"], F.col("date_id").isNotNull())
     joined = (pre.join(star.dim_customer.select("customer_id", "customer_name"), "customer_id")
               .join(star.dim_date.select("date_id", "year"), "date_id"))
     out = joined.groupBy("year").agg(

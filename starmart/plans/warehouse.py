@@ -54,11 +54,9 @@ def dim_date(store_order: DataFrame) -> DataFrame:
     return days.select(*[expr.alias(name) for name, expr in cols.items()])
 
 
-def fact_order(store_order: DataFrame, dim_cat: DataFrame, dim_cust: DataFrame) -> DataFrame:
-    """Order lines with a known subcategory and customer; date_id from the date itself."""
-    known = keep_matched(store_order, dim_cat, "sub_category_id")
-    known = keep_matched(known, dim_cust, "customer_id")
-    return known.select(
+def order_lines(store_order: DataFrame) -> DataFrame:
+    """All stored order lines with the columns of the fact; date_id from the date itself."""
+    return store_order.select(
         "order_id",
         date_key("order_date").alias("date_id"),
         "customer_id",
@@ -67,14 +65,27 @@ def fact_order(store_order: DataFrame, dim_cat: DataFrame, dim_cust: DataFrame)
     )
 
 
+def fact_order(store_order: DataFrame, dim_cat: DataFrame, dim_cust: DataFrame) -> DataFrame:
+    """Order lines with a known subcategory and customer."""
+    known = keep_matched(order_lines(store_order), dim_cat, "sub_category_id")
+    return keep_matched(known, dim_cust, "customer_id").select(*FACT_COLUMNS)
+
+
 @dataclass
 class Star:
-    """The four star tables."""
+    """The four star tables.
+
+    ``order_lines`` holds the fact's rows before those of unknown customers and
+    subcategories are dropped. Sums by key are taken from it, so a customer
+    with very many lines is summed before any join moves them. A star read
+    from a warehouse has none: its fact is stored.
+    """
 
     dim_category: DataFrame
     dim_customer: DataFrame
     dim_date: DataFrame
     fact_order: DataFrame
+    order_lines: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         """Parents first, so a load in this order never leaves a fact without its dimensions."""
@@ -93,7 +104,7 @@ def build_star(store: dict[str, DataFrame]) -> Star:
     cust = dim_customer(store["store_customer"], store["store_city"], store["store_region"])
     dates = dim_date(store["store_order"])
     fact = fact_order(store["store_order"], cat, cust)
-    return Star(cat, cust, dates, fact)
+    return Star(cat, cust, dates, fact, order_lines(store["store_order"]))
 
 
 def orphan_orders(store: dict[str, DataFrame]) -> DataFrame:

@@ -43,7 +43,8 @@ def _same(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+        # Sums that cancel out may leave a rest about zero.
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9 if 0 in (a, b) else 0)
     return a == b
 
 

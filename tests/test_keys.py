@@ -1,37 +1,26 @@
-"""Gap-free keys and running totals equal a global sort, however the rows are bucketed or split."""
+"""Gap-free keys and running totals equal a global sort, however the ranges are cut."""
 
 import random
+from decimal import Decimal
 
 import pytest
 
-from starmart.operators.keys import first_seen_sets, number_rows, running_total
+from starmart.operators.keys import number_rows
+from starmart.operators.profile import quantile_rows
 
 
-@pytest.mark.parametrize("partitions,rows_per_bucket", [(1, 1000), (7, 9), (3, 1)])
-def test_numbering_equals_global_order(spark, partitions, rows_per_bucket):
+@pytest.mark.parametrize("partitions,range_width", [(1, 1000), (7, 9), (3, 1)])
+def test_numbering_equals_global_order(spark, partitions, range_width):
     rng = random.Random(partitions)
     positions = rng.sample(range(1, 10_000), 200)
     df = spark.createDataFrame([(p, f"v{p}") for p in positions], "pos long, v string").repartition(partitions)
-    got = {r.pos: r.id for r in number_rows(df, "pos", "id", rows_per_bucket=rows_per_bucket).collect()}
+    got = {r.pos: r.id for r in number_rows(df, "pos", "id", range_width=range_width).collect()}
     assert got == {p: i + 1 for i, p in enumerate(sorted(positions))}
 
 
-def test_weighted_running_total_with_buckets(spark):
-    rows = [(v, (v % 5) + 1) for v in range(0, 300, 3)]
-    df = spark.createDataFrame(rows, "v long, w long").repartition(4)
-    got = {r.v: r.cum for r in running_total(df, "v", "cum", "w", rows_per_bucket=11).collect()}
-    total, want = 0, {}
-    for v, w in sorted(rows):
-        total += w
-        want[v] = total
-    assert got == want
-
-
-def test_grouping_sets_members_keep_null_members_apart(spark, work_dir):
-    df = spark.createDataFrame(
-        [(1, "a", None), (2, None, "x"), (3, "a", "y"), (4, None, None)], "row_pos long, p string, q string")
-    sets = first_seen_sets(df, {"p": ["p"], "pq": ["p", "q"]}, f"{work_dir}/m")
-    p_rows, p_n = sets["p"]
-    assert p_n == 2 and sorted((tuple(r) for r in p_rows.collect()), key=str) == sorted([("a", 1), (None, 2)], key=str)
-    pq_rows, pq_n = sets["pq"]
-    assert pq_n == 4
+def test_quantiles_do_not_depend_on_the_range_width(spark):
+    values = [Decimal(v) / 100 for v in (-250, -3, 0, 0, 0, 7, 90, 1200, 1200, 99999)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v decimal(18,4)").repartition(3)
+    for width in (1, 70_000, 10**9):
+        got = {r.statistic: r.value for r in quantile_rows(df, ["v"], {"p25": 0.25, "p50": 0.5}, width).collect()}
+        assert got == pytest.approx({"p25": 0.0, "p50": 0.035})

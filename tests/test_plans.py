@@ -49,3 +49,17 @@ def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(jobs.sales_by_region(spark, sf001))
     # The order lines are read without the text and date columns the report does not use.
     assert "order_number" not in text and "discount" not in text
+
+
+@pytest.mark.parametrize("name", ["sales_by_region", "category_share_by_region", "geo_drilldown",
+                                  "top_customers_by_region", "default_aggregates_by_year"])
+def test_order_lines_are_summed_before_they_move_by_customer(spark, sf001, name):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = plan_text(getattr(jobs, name)(spark, sf001)).splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "store_order" in line)
+    above = [line for line in reversed(lines[:scan]) if "Exchange" in line or "Aggregate" in line]
+    assert "Aggregate" in above[0] and "partial_" in above[0]
