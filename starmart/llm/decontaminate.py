@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrow import text_slices, texts
 
 # Share of an item's characters that may be inserted, deleted or replaced.
-ERROR_RATE = 0.06
+ERROR_RATE = 0.08
 # Shorter items stand in clean text by chance and are not searched.
 MIN_ITEM_CHARS = 40
 # Characters of items searched at a time: bounds the search tables a task holds.

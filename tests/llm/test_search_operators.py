@@ -53,7 +53,7 @@ def test_items_are_found_with_edits_and_clean_texts_left_alone(spark):
     items = spark.createDataFrame([(7, item), (8, None), (9, "short"), (10, item)], "item_id bigint, text string")
     found = {(r.doc_id, r.item_id): (r.edits, r.start, r.end) for r in decontaminate.contaminated_passages(docs, items).collect()}
     assert set(found) == {(d, i) for d in (1, 2, 6) for i in (7, 10)}
-    assert found[1, 7] == (0, 7, 7 + len(item)) and 0 < found[2, 7][0] <= 6
+    assert found[1, 7] == (0, 7, 7 + len(item)) and 0 < found[2, 7][0] <= len(item) * decontaminate.ERROR_RATE
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == [3, 4, 5]
     assert decontaminate.contaminated_passages(docs, items.limit(0)).count() == 0
 
