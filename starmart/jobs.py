@@ -254,6 +254,21 @@ def extract_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.extract_file_quality(read_extract(spark, data_dir))
 
 
+def late_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per landed file that came more than 30 days after their order date."""
+    return Q.late_lines_by_file(read_extract(spark, data_dir))
+
+
+def check_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the star that break its keys, required columns or references."""
+    return Q.check_star_keys(_star(spark, data_dir))
+
+
+def rollup_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by category and year with category subtotals and a grand total."""
+    return R.rollup_by_category_year(_star(spark, data_dir))
+
+
 # Profiles of the raw extract.
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:

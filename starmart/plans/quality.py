@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import later_than_days_after, parse_order_date
+from starmart.functions.dates import MICROS_PER_DAY, later_than_days_after, parse_order_date
 from starmart.functions.text import fold_case_and_form
 from starmart.operators.checks import (duplicate_keys, missing_values, orphan_keys,
                                        too_long_values, unreadable_dates)
+from starmart.operators.star import sums_by_key
 from starmart.plans.normalize import SourceTables, distinct_lines
-from starmart.plans.warehouse import Star
+from starmart.plans.warehouse import DIMENSION_KEYS, FACT_KEYS, Star
 from starmart.schema import DATA_COLUMNS, MAX_TEXT_LENGTH, MEASURES
 
 
@@ -185,3 +186,42 @@ def extract_file_quality(extract: DataFrame, late_after_days: int = 30) -> DataF
         F.col("bad_dates").cast("bigint"), F.col("null_measures").cast("bigint"),
         F.col("late_lines").cast("bigint"),
     )
+
+
+def late_lines_by_file(extract: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """extract_file, lines, late_lines, worst_delay_days (whole days, null if no line is late).
+
+    A line is late when it landed more than ``late_after_days`` times 24 hours
+    after midnight UTC of its order date; lines without a readable date never are.
+    """
+    day = parse_order_date("order_date")
+    delay = F.unix_micros("loaded_at") - F.unix_date(day).cast("bigint") * MICROS_PER_DAY
+    late = F.when(later_than_days_after(F.col("loaded_at"), day, late_after_days), delay)
+    return extract.groupBy("extract_file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(late).alias("late_lines"),
+        F.floor(F.max(late) / MICROS_PER_DAY).cast("bigint").alias("worst_delay_days"))
+
+
+def check_star_keys(star: Star) -> DataFrame:
+    """table_name, rule, column_name, row_id, violating_rows of star rows that a warehouse would refuse.
+
+    Rules: 'unique' over a table's key (nulls equal), 'not_null' for each key
+    column, 'references' for fact keys that their dimension lacks.
+    """
+    def broken(rows: DataFrame, table: str, rule: str, column: str, row_id: str) -> DataFrame:
+        return rows.groupBy(F.col(row_id).cast("bigint").alias("row_id")).agg(F.sum("_n").alias("violating_rows")).select(
+            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+            "row_id", "violating_rows")
+
+    parts = []
+    for name, key in DIMENSION_KEYS.items():
+        counts = star.tables()[name].groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        parts += [broken(counts.where("_n > 1"), name, "unique", key, key),
+                  broken(counts.where(F.col(key).isNull()), name, "not_null", key, key)]
+    fact = sums_by_key(star, FACT_KEYS, [F.count(F.lit(1)).alias("_n")], [])
+    parts.append(broken(fact.where("_n > 1"), "fact_order", "unique", "order_id", "order_id"))
+    parts += [broken(fact.where(F.col(c).isNull()), "fact_order", "not_null", c, "order_id") for c in FACT_KEYS]
+    for name, key in DIMENSION_KEYS.items():
+        missing = fact.where(F.col(key).isNotNull()).join(star.tables()[name].select(key), key, "left_anti")
+        parts.append(broken(missing, "fact_order", "references", key, "order_id"))
+    return _union(parts)

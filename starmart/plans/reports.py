@@ -202,6 +202,13 @@ def geo_drilldown(star: Star) -> DataFrame:
     return rolled.select("level", "state", "city", _double("sales", "total_sales"), "lines")
 
 
+def rollup_by_category_year(star: Star) -> DataFrame:
+    """level ('year', 'category', 'total'), category, year, total_sales, lines; dated orders only."""
+    per_year = star_aggregate(star, ["category", "year"], ["sales"], lines="_lines")
+    rolled = rollup_levels(per_year, ["category", "year"], ["sales"], ["total", "category", "year"], lines="lines")
+    return rolled.select("level", "category", F.col("year").cast("bigint"), _double("sales", "total_sales"), "lines")
+
+
 def default_aggregates_by_year(star: Star) -> DataFrame:
     """Per order year: counts of text fields (order_number, customer_name) and sums of measures."""
     pre = sums_by_key(star, ["date_id"], [

@@ -75,3 +75,25 @@ def test_merged_fact_holds_old_and_new_rows(spark, sf001):
     fact = out["fact_order"]
     assert fact.rows_after == fact.rows_before + fact.inserted
     assert fact.updated == 0
+
+
+def test_star_key_findings_agree_with_the_build_check(spark, sf0001):
+    found = {r.table_name: r.n for r in jobs.check_star_keys(spark, sf0001).groupBy("table_name").agg(
+        {"violating_rows": "sum"}).toDF("table_name", "n").collect()}
+    built = {r.table_name: r.violations for r in jobs.build_warehouse(spark, sf0001).collect()}
+    assert set(found) == {t for t, n in built.items() if n} == {"fact_order"}
+    assert found["fact_order"] == built["fact_order"]
+
+
+def test_levels_of_the_category_rollup_add_up(spark, sf0001):
+    rows = jobs.rollup_by_category_year(spark, sf0001).collect()
+    lines = {level: sum(r.lines for r in rows if r.level == level) for level in ("year", "category", "total")}
+    assert lines["year"] == lines["category"] == lines["total"] > 0
+
+
+def test_late_lines_agree_with_the_feed_quality(spark, sf0001):
+    quality = {r.extract_file: (r.lines, r.late_lines) for r in jobs.extract_file_quality(spark, sf0001).collect()}
+    late = jobs.late_lines_by_file(spark, sf0001).collect()
+    assert {r.extract_file: (r.lines, r.late_lines) for r in late} == quality
+    assert all((r.worst_delay_days is None) == (r.late_lines == 0) for r in late)
+    assert all(r.worst_delay_days >= 30 for r in late if r.late_lines)
