@@ -51,5 +51,6 @@ def number_first_seen(df: DataFrame, cols: list[str], id_col: str,
 
 def number_after(df: DataFrame, order_col: str, id_col: str, start_after) -> DataFrame:
     """Number rows ``start_after + 1 ..`` in ascending ``order_col`` (new members after stored ids)."""
-    numbered = number_rows(df, order_col, "_rank")
+    # Merges build on each other's new members, and numbering reads its input twice.
+    numbered = number_rows(df.persist(), order_col, "_rank")
     return numbered.withColumn(id_col, (F.lit(start_after) + F.col("_rank")).cast("bigint")).drop("_rank")
