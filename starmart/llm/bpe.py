@@ -29,21 +29,26 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 NONE = int(np.iinfo(np.int64).max)
 # From this length on a piece is merged alone: too few are as long to share array operations.
 LONG_PIECE = 512
-# Pieces remembered by a task, and tree cells handled at a time: bounds on memory only.
+# Pieces remembered by a task, and tree cells and ids handled at a time: bounds on memory only.
+# The trees of one step fit in a core's cache.
 REMEMBERED_PIECES = 400_000
-TREE_CELLS = 1 << 20
+TREE_CELLS = 1 << 15
+DECODED_IDS = 1 << 16
 
 
 class Vocabulary:
-    """Token bytes by id, and for each pair of tokens the id of the token they merge to."""
+    """Bytes of every token, and for each pair of tokens the id of the token they merge to."""
 
     def __init__(self, rank_file: bytes):
         self.ids = {base64.b64decode(token): int(rank)
                     for token, rank in (line.split() for line in rank_file.splitlines() if line)}
         self.size = max(self.ids.values()) + 1
-        self.tokens = [b""] * self.size
+        tokens = [b""] * self.size
         for token, rank in self.ids.items():
-            self.tokens[rank] = token
+            tokens[rank] = token
+        self.token_bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        self.token_lengths = np.array([len(token) for token in tokens], dtype=np.int64)
+        self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
         self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs = {}
         for token, rank in self.ids.items():
@@ -81,7 +86,7 @@ class Vocabulary:
                     out[i] = ids
         return out
 
-    def _merge(self, pieces: list[bytes], width: int) -> Iterator[bytes]:
+    def _merge(self, pieces: list[bytes], width: int) -> list[bytes]:
         count = len(pieces)
         lengths = np.fromiter(map(len, pieces), dtype=np.int64, count=count)
         padded = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), dtype=np.uint8)
@@ -102,25 +107,36 @@ class Vocabulary:
             level //= 2
             tree[:, level:2 * level] = np.minimum(tree[:, 2 * level:4 * level:2],
                                                   tree[:, 2 * level + 1:4 * level:2])
+        # Flat views: piece r has its cells from r * (width + 1) on, its tree from r * 2 * width on.
+        nodes, cells, nexts, lasts = (part.reshape(-1) for part in (tree, token, after, before))
         live = np.arange(count)
         while True:
-            root = tree[live, 1]
-            live, root = live[root != NONE], root[root != NONE]
+            root = nodes.take(live * 2 * width + 1)
+            merging = root != NONE
+            live, root = live[merging], root[merging]
             if not len(live):
                 break
             rank, at = np.divmod(root, width)
-            gone = after[live, at]
-            following, previous = after[live, gone], before[live, at]
-            token[live, at] = rank
-            token[live, gone] = -1
-            after[live, at] = following
-            before[live, np.minimum(following, width)] = at
-            self._set_leaves(tree, width, live, gone, np.full(len(live), NONE))
-            self._set_pair(tree, width, token, live, at, following)
-            first = previous >= 0
-            self._set_pair(tree, width, token, live[first], previous[first], at[first])
-        for ids in token:
-            yield ids[ids >= 0].astype("<u4").tobytes()
+            first = live * (width + 1)
+            gone = nexts.take(first + at)
+            following, previous = nexts.take(first + gone), lasts.take(first + at)
+            cells[first + at] = rank
+            cells[first + gone] = -1
+            nexts[first + at] = following
+            lasts[first + following] = at
+            led = previous >= 0
+            # The pairs that the merged token starts and ends.
+            left = np.concatenate([at, previous[led]])
+            right = cells.take(np.concatenate([first + following, (first + at)[led]]))
+            start = np.concatenate([first, first[led]])
+            rank = np.where(right >= 0, self.ranks(cells.take(start + left), np.maximum(right, 0)), NONE)
+            value = np.where(rank != NONE, rank * width + left, NONE)
+            leaves = np.concatenate([live, live[led], live]) * 2 * width
+            self._set_leaves(nodes, width, leaves, np.concatenate([left, gone]),
+                             np.concatenate([value, np.full(len(live), NONE)]))
+        ids = token[token >= 0].astype("<u4").tobytes()
+        ends = (4 * np.cumsum((token >= 0).sum(axis=1))).tolist()
+        return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
     def _merge_long(self, piece: bytes) -> bytes:
         """The same merges for one piece, with plain lists for the tree."""
@@ -156,22 +172,26 @@ class Vocabulary:
                         tree[node] = min(tree[2 * node], tree[2 * node + 1])
         return np.array([t for t in token if t >= 0], dtype="<u4").tobytes()
 
-    def _set_pair(self, tree, width, token, row, at, following) -> None:
-        right = token[row, np.minimum(following, width)]
-        rank = np.where(right >= 0, self.ranks(token[row, at], np.maximum(right, 0)), NONE)
-        self._set_leaves(tree, width, row, at, np.where(rank != NONE, rank * width + at, NONE))
-
     @staticmethod
-    def _set_leaves(tree, width, row, at, value) -> None:
+    def _set_leaves(nodes, width, tree, at, value) -> None:
         node = width + at
-        tree[row, node] = value
+        nodes[tree + node] = value
         while width > 1:
             width //= 2
             node = node // 2
-            tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
+            child = tree + 2 * node
+            nodes[tree + node] = np.minimum(nodes.take(child), nodes.take(child + 1))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+        """The bytes of all tokens, gathered from one array that holds every token's bytes."""
+        found = np.frombuffer(ids, dtype="<u4")
+        parts = []
+        for block in (found[i:i + DECODED_IDS] for i in range(0, len(found), DECODED_IDS)):
+            lengths = self.token_lengths[block]
+            ends = np.cumsum(lengths)
+            shift = self.token_starts[block] - (ends - lengths)
+            parts.append(self.token_bytes[np.arange(ends[-1]) + np.repeat(shift, lengths)].tobytes())
+        return b"".join(parts)
 
 
 @lru_cache(maxsize=2)
