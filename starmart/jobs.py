@@ -22,7 +22,7 @@ from starmart.schema import DATA_COLUMNS, MEASURES, TEXT_COLUMNS
 from starmart.session import new_work_dir
 from starmart.sources.delimited import master_rows, read_master_files, write_master_files
 from starmart.sources.sinks import write_table
-from starmart.sources.tables import read_extract, read_store
+from starmart.sources.tables import read_extract, read_store, read_table
 from starmart.operators.frames import small_frame
 
 
@@ -412,7 +412,11 @@ def end_to_end_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, steps, "step string, table_name string, row_count bigint, done boolean")
 
 
-# Incremental loads: the extract is the newly landed feed, the store holds earlier loads.
+# Incremental loads: the store holds earlier loads, whose files the table loaded_file lists.
+
+def _new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.new_lines(read_extract(spark, data_dir), read_table(spark, data_dir, "loaded_file"))
+
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored customers plus the extract's new ones (ids after the largest stored id),
@@ -438,17 +442,17 @@ def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored order table with the extract's distinct lines appended as new orders."""
-    merged = I.merge_extract(read_extract(spark, data_dir), read_store(spark, data_dir))
+    """The stored order table with the distinct lines of files not loaded yet appended as new orders."""
+    merged = I.merge_extract(_new_lines(spark, data_dir), read_store(spark, data_dir))
     target = f"{new_work_dir(spark, 'store')}/order"
     write_table(merged.order, target)
     return spark.read.parquet(target)
 
 
 def incremental_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the extract into the store (every entity extended, order lines appended), write
+    """Merge the files not loaded yet into the store (every entity extended, order lines appended), write
     the new store version, and report rows before, added and after per table."""
-    merged = I.merge_extract(read_extract(spark, data_dir), read_store(spark, data_dir))
+    merged = I.merge_extract(_new_lines(spark, data_dir), read_store(spark, data_dir))
     root = new_work_dir(spark, "store")
     for name in ["region", "city", "customer", "category", "sub_category", "order"]:
         write_table(getattr(merged, name), f"{root}/{name}")
@@ -457,6 +461,17 @@ def incremental_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.load_summary(spark, written)
 
 
+def incremental_extract_load_window(spark: SparkSession, data_dir: str,
+                                    landed_after: str = "2018-01-01T00:00:00Z") -> DataFrame:
+    """Load the extract files that landed after a cutoff and that no earlier load took. Returns the
+    new orders, each with the position of its extract line; what every store table gains and the
+    list of loaded files are written to a fresh folder."""
+    orders = I.load_window(spark, read_extract(spark, data_dir), read_store(spark, data_dir),
+                           read_table(spark, data_dir, "loaded_file"), new_work_dir(spark, "load"), landed_after)
+    return orders.select("order_id", "row_pos", "order_number", "sales", "discount", "profit", "order_date",
+                         "customer_id", "sub_category_id")
+
+
 def merge_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a warehouse built from the store up to date with the extract's lines: extend the
     dimensions and upsert fact rows by order id, rewriting only the touched order months."""

@@ -3,8 +3,9 @@
 import duckdb
 
 from starmart import jobs
-from tests.compare import run_sql
 from starmart.plans.sql import expected_sql
+from starmart.schema import DATA_COLUMNS
+from tests.compare import run_sql
 
 
 def test_reports_reconcile_with_the_fact(spark, sf001):
@@ -63,10 +64,16 @@ def test_upserted_customers_keep_stored_rows_and_number_new_ones(spark, sf001):
     assert new_ids == list(range(top + 1, top + 1 + len(new_ids)))
 
 
-def test_incremental_load_adds_every_distinct_line(spark, sf001):
+NEW_LINES_SQL = f"""
+SELECT count(*) FROM (
+    SELECT 1 FROM sales_extract GROUP BY {", ".join(DATA_COLUMNS)}
+    HAVING NOT bool_or(extract_file IN (SELECT extract_file FROM loaded_file)))
+"""
+
+
+def test_incremental_load_adds_every_distinct_line_not_held(spark, sf001):
     out = {r.table_name: r for r in jobs.incremental_extract_load(spark, sf001).collect()}
-    distinct_lines = jobs.dedup_extract(spark, sf001).count()
-    assert out["order"].rows_added == distinct_lines
+    assert out["order"].rows_added == run_sql(NEW_LINES_SQL, sf001)[1][0][0] > 0
     assert all(r.rows_after == r.rows_before + r.rows_added for r in out.values())
 
 
