@@ -8,16 +8,26 @@ equal. There the collection is built column by column: the texts around a core
 are aligned, each round adds one byte to every text, from the last column to
 the first, and updates their Burrows-Wheeler order and the common prefixes of
 neighbours. Two neighbours with a common prefix of ``length`` bytes are a repeat.
+
+A notice or footer can give very many texts the same core. Such cores are
+estimated from a sample and their groups split: half of the windows share a
+longer core, which fewer texts have. What is still common as a single window is
+a repeat by that alone. The sample only decides where a window is compared, so
+the result does not depend on it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import random
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +41,9 @@ SPREAD = 93
 # Bytes searched for anchors at a time, and aligned texts ordered at a time: bounds on memory.
 BLOCK_BYTES = 1 << 19
 COLUMN_TEXTS = 20_000
+# Share of the groups in the sample, and how many there make a core common: about 16,000 in all.
+SAMPLE_SHARE = 1 / 256
+COMMON_IN_SAMPLE = 64
 PAD = 255  # never part of UTF-8
 
 _BYTE_HASHES = np.array([xxhash.xxh64_intdigest(bytes([b])) for b in range(256)], dtype=np.uint64)
@@ -72,22 +85,110 @@ def _window_groups(text: bytes) -> Iterator[tuple[int, int, int]]:
         yield from zip((first + begin).tolist(), (last + begin).tolist(), (column + begin).tolist())
 
 
-def _list_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each different group of a text, with all places where the text holds it."""
+def _holds(keys: array, key: int) -> bool:
+    at = bisect_left(keys, key)
+    return at < len(keys) and keys[at] == key
+
+
+def _split_group(text: bytes, first: int, last: int, column: int, cores: array,
+                 wholes: array) -> Iterator[tuple[int, int, int, int, int, bool]]:
+    """(first window, last window, first column, core, whole, common) of the parts of a group, in order.
+
+    A group is halved until its core is not in ``cores``, or all its bytes are
+    in ``wholes`` and it is common. Equal windows take the same way down.
+    """
     digest = xxhash.xxh3_64_intdigest
+    parts = [(first, last, column, SPREAD)]
+    while parts:
+        first, last, column, spread = parts.pop()
+        core = digest(text[column + spread - 1:column + MATCH_BYTES])
+        # The windows' bytes and where they lie to the core.
+        whole = digest(text[first:last + MATCH_BYTES], 1 + first - column)
+        shared = _holds(cores, core)
+        common = shared and _holds(wholes, whole)
+        if common or not shared or spread == 1:
+            yield first, last, column, core, whole, common
+            continue
+        middle = column + (spread + 1) // 2
+        if last >= middle:
+            parts.append((max(first, middle), last, middle, column + spread - middle))
+        if first < middle:
+            parts.append((first, min(last, middle - 1), column, middle - column))
+
+
+def _draw_groups(batches: Iterable[pa.RecordBatch], share: float) -> Iterator[pa.RecordBatch]:
+    """The bytes of a random share of all groups."""
+    draw = random.Random(TaskContext.get().partitionId()).random
+    for part in text_slices(batches, "text"):
+        rows = [(text[first:last + MATCH_BYTES], first - column) for text in utf8_texts(part, "text")
+                for first, last, column in _window_groups(text) if draw() < share]
+        if rows:
+            data, shift = zip(*rows)
+            yield pa.RecordBatch.from_arrays([pa.array(data, pa.binary()), pa.array(shift, pa.int64())],
+                                             names=["bytes", "shift"])
+
+
+def _list_keys(batches: Iterable[pa.RecordBatch], cores: array) -> Iterator[pa.RecordBatch]:
+    """Core and whole of the parts into which ``cores`` split the drawn groups."""
+    for batch in batches:
+        keys = [part[3:5] for data, shift in zip(batch["bytes"].to_pylist(), batch["shift"].to_pylist())
+                for part in _split_group(data, 0, len(data) - MATCH_BYTES, -shift, cores, array("Q"))]
+        columns = np.array(keys, np.uint64).reshape(-1, 2).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(columns[:, 0]), pa.array(columns[:, 1])], names=["core", "whole"])
+
+
+def _common_keys(keyed: DataFrame, work_dir: str) -> tuple[array, array]:
+    """Sorted hashes of the cores, and of the whole parts, that very many places share.
+
+    Every round halves the groups of the cores found so far. Whatever is common
+    as a whole is so in each of its windows, hence a rarer text that shares
+    only some of them finds these too.
+    """
+    spark, share = keyed.sparkSession, SAMPLE_SHARE
+    schema = "bytes binary, shift bigint"
+    keyed.select("text").mapInArrow(lambda batches: _draw_groups(batches, share), schema).write.parquet(f"{work_dir}/drawn")
+    drawn = spark.read.schema(schema).parquet(f"{work_dir}/drawn")
+    found = [np.zeros(0, np.uint64), np.zeros(0, np.uint64)]
+    while True:
+        cores = array("Q", found[0].tobytes())
+        shared = spark.sparkContext.broadcast(cores)
+        often = (drawn.mapInArrow(lambda batches, shared=shared: _list_keys(batches, shared.value), "core bigint, whole bigint")
+                 .select(F.posexplode(F.array("core", "whole")).alias("kind", "key"))
+                 .groupBy("kind", "key").count().where(F.col("count") >= COMMON_IN_SAMPLE).toArrow())
+        kind, key = often["kind"].to_numpy(), often["key"].to_numpy().view(np.uint64)
+        found = [np.union1d(keys, key[kind == i]) for i, keys in enumerate(found)]
+        if len(found[0]) == len(cores):
+            return cores, array("Q", found[1].tobytes())
+
+
+def _list_groups(batches: Iterable[pa.RecordBatch], cores: array, wholes: array) -> Iterator[pa.RecordBatch]:
+    """A row for each different group of a text, with all places where the text holds it.
+
+    Windows that are common come without a core, a row for each length of their runs.
+    """
     for part in text_slices(batches, "text"):
         owner, rows, places = [], [], []
         for i, text in enumerate(utf8_texts(part, "text")):
-            seen: dict[tuple[int, int], list[int]] = {}
-            for first, last, column in _window_groups(text):
-                core = digest(text[column + SPREAD - 1:column + MATCH_BYTES])
-                # The windows' bytes and where they lie to the core.
-                whole = digest(text[first:last + MATCH_BYTES], first - column)
-                if (core, whole) in seen:
-                    seen[core, whole].append(first)
+            seen: dict[tuple[int | None, int], list[int]] = {}
+            runs: list[list[int]] = []
+            for group in _window_groups(text):
+                for first, last, column, core, whole, common in _split_group(text, *group, cores, wholes):
+                    if common:
+                        if runs and runs[-1][1] == first - 1:
+                            runs[-1][1] = last
+                        else:
+                            runs.append([first, last])
+                    elif (core, whole) in seen:
+                        seen[core, whole].append(first)
+                    else:
+                        seen[core, whole] = [first]
+                        rows.append((core, whole, last - first, first - column))
+            for first, last in runs:
+                if (None, last - first) in seen:
+                    seen[None, last - first].append(first)
                 else:
-                    seen[core, whole] = [first]
-                    rows.append((core, whole, last - first, first - column))
+                    seen[None, last - first] = [first]
+                    rows.append((None, 0, last - first, 0))
             owner += [i] * len(seen)
             places += seen.values()
         if rows:
@@ -95,11 +196,22 @@ def _list_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owner = pa.array(owner, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(owner), part.column(1).take(owner),
-                 pa.array(np.array(core, np.uint64).view(np.int64)), pa.array(np.array(whole, np.uint64).view(np.int64)),
+                 pa.array(core, pa.uint64()).view(pa.int64()), pa.array(np.array(whole, np.uint64).view(np.int64)),
                  pa.array(places, pa.list_(pa.int64())), pa.array(width, pa.int64()), pa.array(shift, pa.int64())],
                 names=["doc_id", "text_hash", "core", "whole", "places", "width", "shift"])
 
 
+def window_groups(keyed: DataFrame, work_dir: str) -> DataFrame:
+    """Groups of windows (doc_id, text_hash, core, whole, places, width, shift) of which
+    only those with the same core can hold equal windows. Without a core: windows known to repeat.
+    """
+    shared = keyed.sparkSession.sparkContext.broadcast(_common_keys(keyed, work_dir))
+    return keyed.mapInArrow(
+        lambda batches: _list_groups(batches, *shared.value),
+        f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, text_hash bigint, core bigint, whole bigint, "
+        "places array<bigint>, width bigint, shift bigint")
+
+
 def repeated_columns(aligned: np.ndarray, length: int = MATCH_BYTES) -> np.ndarray:
     """For every text (row) and column, whether the ``length`` bytes from there equal another row's.
 
@@ -218,18 +330,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keyed = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     key = f"doc_id {id_type}, text_hash bigint"
 
-    groups = keyed.mapInArrow(_list_groups, f"{key}, core bigint, whole bigint, places array<bigint>, "
-                                            "width bigint, shift bigint")
+    # Known repeats need no other group; a key of their own spreads them.
+    groups = (window_groups(keyed, work_dir).withColumn("common", F.col("core").isNull())
+              .withColumn("core", F.coalesce("core", F.xxhash64("doc_id", "text_hash", "width"))))
     by_core, by_whole = Window.partitionBy("core"), Window.partitionBy("core", "whole")
     held = F.size("places").cast("bigint")
     counted = (groups.withColumn("copies", F.sum(held).over(by_whole))
                .withColumn("copy", F.row_number().over(by_whole.orderBy("doc_id", "text_hash")))
-               .withColumn("met", F.sum(held).over(by_core)).where("met > 1"))
+               .withColumn("met", F.sum(held).over(by_core)).where("common or met > 1"))
     # With no other text around its core, a text that has a copy need not be compared.
-    compared = (F.col("met") > F.col("copies")) & (F.col("copy") == 1)
+    compared = ~F.col("common") & (F.col("met") > F.col("copies")) & (F.col("copy") == 1)
     first = F.col("places")[0]
     listed = counted.groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.when(F.col("copies") > 1, F.struct("places", "width"))).alias("spans"),
+        F.collect_list(F.when(F.col("common") | (F.col("copies") > 1), F.struct("places", "width"))).alias("spans"),
         F.collect_list(F.when(compared, F.struct(
             "core", first.alias("first"), (first + F.col("width")).alias("last"),
             (first - F.col("shift")).alias("column"), (F.col("copies") == 1).alias("single")))).alias("groups"))

@@ -3,14 +3,16 @@
 import gzip
 import hashlib
 import io
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from starmart.llm import repeats, sharding, simhash, warc
-from tests.llm.cases import documents, odd_texts
+from tests.llm.cases import documents, odd_texts, words
 
 
 def _components(ids, linked):
@@ -49,8 +51,7 @@ def test_full_buckets_are_dealt_into_parts_without_losing_links(spark, monkeypat
     assert {r.node: r.component for r in found} == {n: 0 for n in range(1, 41)}
 
 
-def test_repeated_strings_equal_brute_force(spark):
-    rows = odd_texts()
+def _without_repeats(rows):
     size = repeats.MATCH_BYTES
     texts = [(i, (t or "").encode()) for i, t in rows]
     often = Counter(b[p:p + size] for _, b in texts for p in range(len(b) - size + 1))
@@ -63,11 +64,31 @@ def test_repeated_strings_equal_brute_force(spark):
         kept = bytes(b for b, g in zip(data, gone) if not g)
         runs = sum(1 for j, g in enumerate(gone) if g and (not j or not gone[j - 1]))
         want.append((i, len(data), sum(gone), runs, hashlib.sha256(kept).hexdigest()))
+    return sorted(want, key=str)
+
+
+def test_repeated_strings_equal_brute_force(spark):
     found = repeats.remove_repeats(documents(spark))
-    assert sorted((tuple(r)[:5] for r in found.collect()), key=str) == sorted(want, key=str)
+    assert sorted((tuple(r)[:5] for r in found.collect()), key=str) == _without_repeats(odd_texts())
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
 
+def test_texts_around_a_common_notice_are_not_gathered(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(repeats, "SAMPLE_SHARE", 1)
+    monkeypatch.setattr(repeats, "COMMON_IN_SAMPLE", 12)
+    rng = random.Random(3)
+    notice = words(rng, 200).encode()[:395].decode(errors="ignore")
+    # Different texts around the notice; some share a few more characters, a few are copies.
+    rows = [(100 + i, f"{words(rng, 60)}{'abcdefgh'[:i % 9]}{notice}{'hgfedcba'[:i % 7]}{words(rng, 60)}") for i in range(150)]
+    rows += [(300 + i, rows[i % 3][1]) for i in range(40)] + odd_texts()
+    docs = documents(spark, rows)
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"))
+    groups = repeats.window_groups(keyed, work_dir).where("core is not null").groupBy("core").count()
+    assert groups.agg(F.max("count")).first()[0] < 12
+    found = repeats.remove_repeats(docs)
+    assert sorted((tuple(r)[:5] for r in found.collect()), key=str) == _without_repeats(rows)
+
+
 def test_shards_hold_everything_and_nearly_equal_bytes(spark):
     rows = odd_texts() + [(1000 + i, "same text") for i in range(3000)]
     placed = sharding.assign_shards(documents(spark, rows), shards=4).collect()
