@@ -4,10 +4,14 @@ An item may differ from a passage in a fixed share of its characters. It is
 cut into one piece more than that error budget, so at least one piece stands
 in the passage unchanged. All pieces are searched in one pass over each text;
 every hit proposes a place, and Myers' bit-parallel edit distance decides.
+Short items are searched unchanged and as whole words, since with edits or
+inside longer words they stand in clean text by chance.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -21,10 +25,13 @@ from starmart.llm.arrow import text_slices, texts
 
 # Share of an item's characters that may be inserted, deleted or replaced.
 ERROR_RATE = 0.08
-# Shorter items stand in clean text by chance and are not searched.
-MIN_ITEM_CHARS = 40
+# Shorter items must stand in the text word for word.
+MIN_EDITED_CHARS = 40
 # Characters of items searched at a time: bounds the search tables a task holds.
 BLOCK_CHARS = 4_000_000
+# Scripts that put no space between words: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf"
+                       "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def fold(text: str) -> str:
@@ -37,6 +44,16 @@ def fold(text: str) -> str:
     return low
 
 
+def inside_word(text: str, at: int) -> bool:
+    """Whether a cut before the character ``at`` goes through a word."""
+    if not 0 < at < len(text):
+        return False
+    before, after = (unicodedata.category(c)[0] for c in text[at - 1:at + 1])
+    if after == "M":  # an accent or vowel sign belongs to the character before it
+        return True
+    return before in "LMN" and after in "LN" and not _UNSPACED.search(text, at - 1, at + 1)
+
+
 class Pattern:
     """An item prepared for approximate search."""
 
@@ -90,7 +107,8 @@ class Searcher:
     """All items of a block: one automaton over their pieces."""
 
     def __init__(self, items: tuple[str, ...], error_rate: float):
-        self.patterns = [Pattern(text, int(len(text) * error_rate)) for text in items]
+        self.patterns = [Pattern(text, int(len(text) * error_rate) if len(text) >= MIN_EDITED_CHARS else 0)
+                         for text in items]
         places: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for number, pattern in enumerate(self.patterns):
             pieces, length = pattern.budget + 1, len(pattern.text)
@@ -112,6 +130,10 @@ class Searcher:
             for number, offset in found:
                 start = last - size + 1 - offset
                 pattern = self.patterns[number]
+                if len(pattern.text) < MIN_EDITED_CHARS:  # its only piece is the whole item
+                    if number not in best and not inside_word(text, start) and not inside_word(text, last + 1):
+                        best[number] = 0, start, last + 1
+                    continue
                 # Hits of other pieces of the same passage propose about the same start.
                 if any(abs(start - t) * 2 <= pattern.budget for t in tried[number][-4:]):
                     continue
@@ -131,13 +153,15 @@ def _item_blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[
     block, size = [], 0
     for item, text in items.select(id_col, text_col).where(F.col(text_col).isNotNull()).toLocalIterator():
         folded = fold(text.strip())
-        if len(folded) < MIN_ITEM_CHARS:
+        if not folded:
             continue
-        if block and size + len(folded) > BLOCK_CHARS:
+        # Short items count as longer ones, which bounds the number of items too.
+        chars = max(len(folded), MIN_EDITED_CHARS)
+        if block and size + chars > BLOCK_CHARS:
             yield block
             block, size = [], 0
         block.append((item, folded))
-        size += len(folded)
+        size += chars
     if block:
         yield block
 
@@ -149,7 +173,8 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_
     ``start`` and ``end`` (characters of the document, end exclusive) of the closest passage.
 
     Case and kinds of white space do not count as edits. Null and empty texts
-    and items under ``MIN_ITEM_CHARS`` characters match nothing. Items that
+    match nothing. Items under ``MIN_EDITED_CHARS`` characters are found without
+    edits only, from the start of a word to the end of one. Items that
     repeat are each reported. The items are a stated query set: they are
     searched in blocks of ``BLOCK_CHARS`` characters, one pass over the
     documents each.
@@ -179,7 +204,7 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_
 
         numbers = spark.createDataFrame([(n, item) for n, (item, _) in enumerate(block)],
                                         f"_item bigint, `{item_id}` {item_type}")
-        # At most BLOCK_CHARS / MIN_ITEM_CHARS rows.
+        # At most BLOCK_CHARS / MIN_EDITED_CHARS rows.
         part = (source.mapInArrow(search, schema).join(F.broadcast(numbers), "_item")
                 .select(doc_id, item_id, "edits", "start", "end"))
         result = part if result is None else result.unionByName(part)

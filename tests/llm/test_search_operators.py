@@ -58,6 +58,17 @@ def test_items_are_found_with_edits_and_clean_texts_left_alone(spark):
     assert decontaminate.contaminated_passages(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_found_word_for_word(spark):
+    # Questions and texts made up for the test.
+    docs = documents(spark, [(1, "Quiz: who wrote\nHamlet? Nobody knew."), (2, "Who wrote Hamlets? Who wrot Hamlet?"),
+                             (3, "问题:水的沸点是多少度呢"), (4, "a concatenation of 12+23 parts"), (5, "The cat. A cat"), (6, None)])
+    items = spark.createDataFrame([(1, " Who wrote Hamlet? "), (2, "沸点是多少"), (3, "cat"), (4, "2+2"), (5, " "), (6, "")],
+                                  "item_id bigint, text string")
+    found = {tuple(r) for r in decontaminate.contaminated_passages(docs, items).collect()}
+    assert found == {(1, 1, 0, 6, 23), (3, 2, 0, 5, 10), (5, 3, 0, 4, 7)}
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == [2, 4, 6]
+
+
 def test_bit_parallel_distance_equals_the_table_method():
     rng = random.Random(1)
     for _ in range(200):
