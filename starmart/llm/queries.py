@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontaminate, html_text, licenses, pii, quality, repeats, sharding, simhash, warc
+from starmart.llm import (bpe, centroids, chunked_bpe, decontaminate, html_text, licenses, phrases, pii, quality, repeats,
+                          sharding, simhash, warc)
 from starmart.session import new_work_dir
 from starmart.sources.tables import read_table
 
@@ -82,3 +84,26 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), shards=16)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.find_collocations(read_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, with the squared distances summed and a digest of the centroid."""
+    found = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"),
+                                      F.sha2(F.concat(F.lit("2:"), F.col("vec_id")), 256))
+    held = dict(found.assigned.groupBy("cluster").agg(F.sum("distance")).collect())
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    sums = F.array(*[F.lit(held.get(i, 0)).cast("bigint") for i in range(len(digests))])
+    return found.assigned.select("vec_id", "cluster", "distance", F.get(sums, F.col("cluster")).alias("cluster_inertia"),
+                                 F.lit(sum(held.values())).cast("bigint").alias("inertia"),
+                                 F.get(F.array(*map(F.lit, digests)), F.col("cluster")).alias("centroid_sha256"))
+
+
+def chunked_token_counts(spark: SparkSession, data_dir: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Number of tokens of every document under the English tokenizer, with digests of ids and decoded text."""
+    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return chunked_bpe.encode_by_chunks(read_table(spark, data_dir, "documents"), path, with_ids=False)
