@@ -30,11 +30,14 @@ from starmart.llm.arrow import text_slices, utf8_texts
 # Bytes that the rolling hash covers, and one cut in so many places.
 HASH_BYTES = 32
 CHUNK_BYTES = 1024
-# Bytes of chunks and joins that a task remembers: a bound on memory only.
-REMEMBERED_BYTES = 48 << 20
+# Bytes that a task remembers, about, and what an entry takes besides its text: a bound on memory only.
+REMEMBERED_BYTES = 192 << 20
+ENTRY_BYTES = 200
 
 _BYTE_HASHES = np.array([xxhash.xxh32_intdigest(bytes([b])) for b in range(256)], dtype=np.uint32)
 _first_agreed = re.compile(rb"(?<=[!-~])(?=[ \n])").search
+# White space with the visible run behind it. Python also counts four control characters as space.
+_spans = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+").findall
 _last_agreed = re.compile(rb".*(?<=[!-~])(?=[ \n])", re.S).match
 
 
@@ -81,13 +84,19 @@ class ChunkEncoder:
                             for i in range(max(vocabulary) + 1)]
         self.token_lengths = np.array([len(t) for t in self.token_bytes], np.int64)
         self.numerals = [str(i) for i in range(len(self.token_bytes))]
-        self.chunks: dict[bytes, _Chunk] = {}
+        self.spans: dict[str, bytes] = {}
+        self.chunks: dict[bytes, _Chunk | None] = {}
         self.joins: dict[bytes, bytes] = {b"": b""}
         self.remembered = 0
 
-    def _encode(self, parts: Iterable[bytes]) -> Iterator[bytes]:
-        for encoding in self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False):
-            yield np.array(encoding.ids, "<u4").tobytes()
+    def _encode(self, parts: list[bytes]) -> list[bytes]:
+        """Ids of each part. No token crosses from one span to the next, so new spans alone meet the tokenizer."""
+        spans = [_spans(part.decode()) for part in parts]
+        fresh = list(set().union(*spans).difference(self.spans))
+        for span, encoding in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)):
+            self.spans[span] = np.array(encoding.ids, "<u4").tobytes()
+        self.remembered += sum(map(len, fresh)) + ENTRY_BYTES * len(fresh)
+        return [b"".join(map(self.spans.__getitem__, found)) for found in spans]
 
     def _chunk(self, data: bytes, ids: bytes) -> _Chunk | None:
         """None if the chunk has no place where encodings agree."""
@@ -102,7 +111,7 @@ class ChunkEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         if self.remembered > REMEMBERED_BYTES:
-            self.chunks, self.joins, self.remembered = {}, {b"": b""}, 0
+            self.spans, self.chunks, self.joins, self.remembered = {}, {}, {b"": b""}, 0
         cut = [cut_chunks(text) for text in texts]
         fresh = list(set().union(*cut).difference(self.chunks))
         self.chunks.update(zip(fresh, map(self._chunk, fresh, self._encode(fresh))))
@@ -120,7 +129,7 @@ class ChunkEncoder:
             plans.append([*plan, b"".join(waiting)])
         joins = list(set().union(*(plan[::2] for plan in plans)).difference(self.joins))
         self.joins.update(zip(joins, self._encode(joins)))
-        self.remembered += sum(map(len, fresh)) + sum(map(len, joins))
+        self.remembered += sum(len(part) + ENTRY_BYTES for part in [*fresh, *joins])
         for plan in plans:
             plan[::2] = map(self.joins.__getitem__, plan[::2])
         return list(map(b"".join, plans))

@@ -94,7 +94,8 @@ def test_chunked_encoding_equals_the_tokenizer(spark, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
     rng = random.Random(11)
-    marks = ["'re", "'ll", " ", "  ", "\n", "\n\n ", "\t", " ", "<|endoftext|>", "é", "😀", "don't", "12", "...", "word", " the"]
+    marks = ["'re", "'ll", " ", "  ", "\n", "\n\n ", "\t", " ", "<|endoftext|>", "é", "😀", "don't", "12", "...", "word", " the",
+             "!\x1c!", "\x85", "\u180e", "\u3000", "\u200b"]
     mixed = [("".join(rng.choices(marks, k=rng.randint(1, 400)))) for _ in range(60)]
     shared = " ".join(rng.choices(["alpha", "beta's", "gamma,"], k=2000))
     rows = odd_texts() + [(100 + i, t) for i, t in enumerate(mixed)] + [(200, "x " + shared), (201, "yy" + shared + "<|endoftext|>")]
