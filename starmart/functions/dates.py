@@ -44,6 +44,12 @@ def date_key(col: Column | str) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def date_of_key(col: Column | str) -> Column:
+    """The date of an integer yyyyMMdd key."""
+    key = F.col(col) if isinstance(col, str) else col
+    return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+
+
 def calendar_columns(col: Column | str) -> dict[str, Column]:
     """The seventeen calendar attributes of a date, by output column name.
 

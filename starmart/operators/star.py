@@ -1,10 +1,10 @@
 """Aggregate fact measures by dimension attributes over a star.
 
 The owner of every requested attribute is looked up; only those dimensions
-are joined. The fact is first summed by the keys of the needed dimensions
-(a map-side combined aggregation), so the join sees one row per key
-combination instead of one per order line, and a customer holding a third
-of all lines becomes a single row before any shuffle.
+are joined. Product and date attributes take the place of their keys in the scan,
+then the fact is summed per customer (a map-side combined aggregation). The
+join with the customers sees these sums, so a customer holding a third of all
+lines is a few rows before any shuffle.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import calendar_columns, date_of_key
 from starmart.operators.joins import keep_matched
-from starmart.plans.warehouse import DIMENSION_KEYS, Star
+from starmart.plans.warehouse import Star
 
 DIMENSION_ATTRIBUTES = {
     "dim_customer": ["customer_name", "city", "state", "region"],
@@ -31,24 +32,26 @@ def owner_of(attribute: str) -> str:
     raise KeyError(f"no dimension owns attribute {attribute!r}")
 
 
-def sums_by_key(star: Star, keys: list[str], aggs: list[Column], joined: list[str],
-                where: Column | None = None) -> DataFrame:
-    """``aggs`` of the fact rows per combination of ``keys``, customer and subcategory.
+def sums_per_customer(star: Star, by: list[str], aggs: list[Column], where: Column | None = None) -> DataFrame:
+    """``aggs`` of the fact rows per customer and combination of ``by``, product and date attributes.
 
-    The lines are summed first; existence in the dimensions only filters on
-    keys that the sums still have. Dimensions in ``joined`` are left to the
-    caller, whose inner join filters as well.
+    Products are joined first: they are few, so Spark sends them to every task,
+    and lines of unknown ones fall out before anything is summed. Dates need no join,
+    since the key says all about them. The customer is the only large key left;
+    known customers are for the caller to keep.
     """
     lines = star.fact_order if star.order_lines is None else star.order_lines
     if where is not None:
         lines = lines.where(where)
-    filters = {d: DIMENSION_KEYS[d] for d in ("dim_category", "dim_customer")}
-    sums = lines.groupBy(*dict.fromkeys([*keys, *filters.values()])).agg(*aggs)
-    if star.order_lines is not None:
-        for dim, key in filters.items():
-            if dim not in joined:
-                sums = keep_matched(sums, star.tables()[dim], key)
-    return sums
+    product = [a for a in by if owner_of(a) == "dim_category"]
+    dates = [a for a in by if owner_of(a) == "dim_date"]
+    if product or star.order_lines is not None:
+        lines = lines.join(star.dim_category.select("sub_category_id", *product), "sub_category_id",
+                           "inner" if product else "left_semi")
+    if dates:
+        calendar = calendar_columns(date_of_key("date_id"))
+        lines = lines.where(F.col("date_id").isNotNull()).withColumns({a: calendar[a] for a in dates})
+    return lines.groupBy("customer_id", *product, *dates).agg(*aggs)
 
 
 def star_aggregate(star: Star, by: list[str], sums: list[str], lines: str | None = "lines",
@@ -59,14 +62,14 @@ def star_aggregate(star: Star, by: list[str], sums: list[str], lines: str | None
     (a report by year never sees orders without a date). Sums ignore nulls
     and are null when a group has no value. ``where`` picks fact rows.
     """
-    dims = list(dict.fromkeys(owner_of(a) for a in by))
     aggs: list[Column] = [F.sum(m).alias(m) for m in sums]
     aggs.append(F.count(F.lit(1)).alias("_lines"))
-    pre = sums_by_key(star, [DIMENSION_KEYS[d] for d in dims], aggs, dims, where)
-    tables = star.tables()
-    for dim in dims:
-        wanted = [a for a in by if owner_of(a) == dim]
-        pre = pre.join(tables[dim].select(DIMENSION_KEYS[dim], *wanted), DIMENSION_KEYS[dim], "inner")
+    places = [a for a in by if owner_of(a) == "dim_customer"]
+    pre = sums_per_customer(star, [a for a in by if a not in places], aggs, where)
+    if places:
+        pre = pre.join(star.dim_customer.select("customer_id", *places), "customer_id", "inner")
+    elif star.order_lines is not None:
+        pre = keep_matched(pre, star.dim_customer, "customer_id")
     out = [F.sum(m).alias(m) for m in sums]
     if lines:
         out.append(F.sum("_lines").cast("bigint").alias(lines))

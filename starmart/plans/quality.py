@@ -11,7 +11,6 @@ from starmart.functions.dates import MICROS_PER_DAY, later_than_days_after, pars
 from starmart.functions.text import fold_case_and_form
 from starmart.operators.checks import (duplicate_keys, missing_values, orphan_keys,
                                        too_long_values, unreadable_dates)
-from starmart.operators.star import sums_by_key
 from starmart.plans.normalize import SourceTables, distinct_lines
 from starmart.plans.warehouse import DIMENSION_KEYS, FACT_KEYS, Star
 from starmart.schema import DATA_COLUMNS, MAX_TEXT_LENGTH, MEASURES
@@ -218,7 +217,7 @@ def check_star_keys(star: Star) -> DataFrame:
         counts = star.tables()[name].groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
         parts += [broken(counts.where("_n > 1"), name, "unique", key, key),
                   broken(counts.where(F.col(key).isNull()), name, "not_null", key, key)]
-    fact = sums_by_key(star, FACT_KEYS, [F.count(F.lit(1)).alias("_n")], [])
+    fact = star.fact_order.groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias("_n"))
     parts.append(broken(fact.where("_n > 1"), "fact_order", "unique", "order_id", "order_id"))
     parts += [broken(fact.where(F.col(c).isNull()), "fact_order", "not_null", c, "order_id") for c in FACT_KEYS]
     for name, key in DIMENSION_KEYS.items():

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import fold_case_form_and_accents
 from starmart.operators.joins import keep_matched
-from starmart.operators.star import rollup_levels, star_aggregate, sums_by_key
+from starmart.operators.star import rollup_levels, star_aggregate, sums_per_customer
 from starmart.plans.warehouse import Star
 
 
@@ -133,8 +133,7 @@ def top_customers_by_region(star: Star, top: int = 10) -> DataFrame:
     every task before the shuffle, so a region holding most customers never
     lands whole in one task.
     """
-    per_customer = (sums_by_key(star, ["customer_id"], [F.sum("sales").alias("sales")], ["dim_customer"])
-                    .groupBy("customer_id").agg(F.sum("sales").alias("total_sales")))
+    per_customer = sums_per_customer(star, [], [F.sum("sales").alias("total_sales")])
     named = per_customer.join(star.dim_customer.select("customer_id", "customer_name", "region"),
                               "customer_id", "inner")
     w = Window.partitionBy("region").orderBy(F.desc_nulls_last("total_sales"), F.asc("customer_id"))
@@ -211,14 +210,13 @@ def rollup_by_category_year(star: Star) -> DataFrame:
 
 def default_aggregates_by_year(star: Star) -> DataFrame:
     """Per order year: counts of text fields (order_number, customer_name) and sums of measures."""
-    pre = sums_by_key(star, ["date_id"], [
+    pre = sums_per_customer(star, ["year"], [
         F.count("order_number").alias("_order_numbers"),
         F.count(F.lit(1)).alias("_lines"),
         F.sum("sales").alias("sales"), F.sum("discount").alias("discount"),
         F.sum("profit").alias("profit"),
-    ], ["dim_customer"], F.col("date_id").isNotNull())
-    joined = (pre.join(star.dim_customer.select("customer_id", "customer_name"), "customer_id")
-              .join(star.dim_date.select("date_id", "year"), "date_id"))
+    ])
+    joined = pre.join(star.dim_customer.select("customer_id", "customer_name"), "customer_id")
     out = joined.groupBy("year").agg(
         F.sum("_order_numbers").alias("order_numbers"),
         F.sum(F.when(F.col("customer_name").isNotNull(), F.col("_lines")).otherwise(0))

@@ -4,8 +4,12 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart import jobs
+from starmart.operators.star import sums_per_customer
+from starmart.plans.warehouse import build_star
+from starmart.sources.tables import read_store
 
 
 def plan_text(df) -> str:
@@ -54,12 +58,16 @@ def test_scans_read_only_needed_columns(spark, sf001):
 @pytest.mark.parametrize("name", ["sales_by_region", "category_share_by_region", "geo_drilldown",
                                   "top_customers_by_region", "default_aggregates_by_year"])
 def test_order_lines_are_summed_before_they_move_by_customer(spark, sf001, name):
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        lines = plan_text(getattr(jobs, name)(spark, sf001)).splitlines()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "store_order" in line)
-    above = [line for line in reversed(lines[:scan]) if "Exchange" in line or "Aggregate" in line]
+    lines = plan_text(getattr(jobs, name)(spark, sf001)).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "customer_id" in line and "sales" in line)
+    above = [line for line in reversed(lines[:scan]) if "hashpartitioning" in line or "Aggregate" in line]
     assert "Aggregate" in above[0] and "partial_" in above[0]
+
+
+@pytest.mark.parametrize("by,keys", [(["region"], ["customer_id"]), (["state", "category"], ["customer_id", "category"])])
+def test_lines_are_summed_to_few_groups(spark, sf001, by, keys):
+    star = build_star(read_store(spark, sf001))
+    product = [a for a in by if a == "category"]
+    sums = sums_per_customer(star, product, [F.sum("sales")])
+    assert sums.columns[:-1] == keys
+    assert sums.count() == star.order_lines.join(star.dim_category, "sub_category_id").select(keys).distinct().count()
