@@ -38,6 +38,35 @@ def parse_order_date(col: Column | str) -> Column:
                   F.try_to_date(canonical, "yyyy-MM-dd"))
 
 
+_TIME_OF_DAY = r"\s+([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d)?$"
+_MONTH_FIRST_SHORT = r"^(\d{1,2})([/-])(\d{1,2})\2(\d{4}|\d{2})$"
+_NAMED_MONTH = r"^([A-Za-z]+) (\d{1,2}), (\d{4})$"
+MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october", "november",
+               "december"]
+
+
+def parse_free_form_date(col: Column | str) -> Column:
+    """The DATE a hand-written text names, or null when it names none.
+
+    A time of day at the end is ignored. Of these spellings the first that fits and
+    names a real date counts: month-day-year, yyyy-MM-dd, day-month-year (with
+    ``/`` or ``-``, and years of two digits from 2000 on), and 'June 5, 2016'.
+    """
+    text = trim_space(F.regexp_replace(trim_space(F.col(col) if isinstance(col, str) else col), _TIME_OF_DAY, ""))
+
+    def named(year: Column, month: Column, day: Column) -> Column:
+        return F.when(year != "0000", F.try_to_date(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")), "yyyy-MM-dd"))
+
+    short = [F.regexp_extract(text, _MONTH_FIRST_SHORT, i) for i in (1, 3, 4)]
+    year = F.when(F.length(short[2]) == 2, F.concat(F.lit("20"), short[2])).otherwise(short[2])
+    month = F.array_position(F.array(*map(F.lit, MONTH_NAMES)), F.lower(F.regexp_extract(text, _NAMED_MONTH, 1))).cast("string")
+    return F.coalesce(
+        F.when(text.rlike(_MONTH_FIRST_SHORT), named(year, short[0], short[1])),
+        F.when(text.rlike(_ISO), named(*[F.regexp_extract(text, _ISO, i) for i in (1, 2, 3)])),
+        F.when(text.rlike(_MONTH_FIRST_SHORT), named(year, short[1], short[0])),
+        F.when(text.rlike(_NAMED_MONTH), named(F.regexp_extract(text, _NAMED_MONTH, 3), month, F.regexp_extract(text, _NAMED_MONTH, 2))))
+
+
 def date_key(col: Column | str) -> Column:
     """The integer yyyyMMdd key of a date; null for a null date."""
     d = F.col(col) if isinstance(col, str) else col

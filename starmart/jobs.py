@@ -12,17 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import profile as P
+from starmart.plans import analysis as A
 from starmart.plans import incremental as I
+from starmart.plans import landing as G
 from starmart.plans import loads as L
 from starmart.plans import normalize as N
 from starmart.plans import quality as Q
+from starmart.plans import report_totals as T
 from starmart.plans import reports as R
 from starmart.plans import warehouse as W
+from starmart.plans.consolidate import consolidate_members
 from starmart.schema import DATA_COLUMNS, MEASURES, TEXT_COLUMNS
-from starmart.session import new_work_dir
+from starmart.session import new_work_dir, target_dir
 from starmart.sources.delimited import master_rows, read_master_files, write_master_files
 from starmart.sources.sinks import write_table
 from starmart.sources.tables import read_extract, read_store, read_table
+from starmart.sources.versions import publish_version
 from starmart.operators.frames import small_frame
 
 
@@ -192,6 +197,34 @@ def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.reconcile_report_totals(_star(spark, data_dir))
 
 
+def subcategory_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of subcategories that customers buy in one order, with support, confidence and lift."""
+    return A.subcategory_affinity(_star(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the customers won in a month who buy again in later months, and their sales."""
+    return A.customer_retention(_star(spark, data_dir))
+
+
+def discount_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sales and profit of order lines move with the discount, per category and over all."""
+    return A.discount_effect(_star(spark, data_dir))
+
+
+def refresh_report_totals(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Totals of the five reports over the store, then with the files that the store lacks, added in
+    the order they landed over several ``runs``."""
+    extract, files = read_extract(spark, data_dir), read_table(spark, data_dir, "loaded_file")
+    target = new_work_dir(spark, "totals")
+    T.start_totals(spark, _star(spark, data_dir), files, target)
+    steps = I.new_files(extract, files).groupBy("loaded_at").count().agg(
+        F.percentile_approx("loaded_at", [i / runs for i in range(1, runs + 1)])).first()[0]
+    for landed_by in sorted(set(steps or [])):
+        T.refresh_totals(spark, extract.where(F.col("loaded_at") <= F.lit(landed_by)), target)
+    return T.read_totals(spark, target)
+
+
 # Integrity and data quality.
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +292,16 @@ def late_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.late_lines_by_file(read_extract(spark, data_dir))
 
 
+def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's sales grew as late lines landed."""
+    return G.sales_restatements(read_extract(spark, data_dir))
+
+
+def reconcile_extract_to_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed amount, per region and measure, as reported, repeated or undated."""
+    return G.reconcile_extract_to_star(spark, read_extract(spark, data_dir), new_work_dir(spark, "store"))
+
+
 def check_star_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the star that break its keys, required columns or references."""
     return Q.check_star_keys(_star(spark, data_dir))
@@ -330,6 +373,11 @@ def profile_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.approx_distinct(read_extract(spark, data_dir), DATA_COLUMNS)
 
 
+def profile_landing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the extract per landing month and as a whole, made from one stored summary per file."""
+    return G.profile_periods(G.add_summaries(spark, read_extract(spark, data_dir), new_work_dir(spark, "summaries")))
+
+
 def approx_customers_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct (name, city) customers and exact lines per region."""
     extract = read_extract(spark, data_dir)
@@ -385,80 +433,101 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five dashboard reports as tables and summarize what was written."""
-    return L.publish_reports(spark, _star(spark, data_dir), new_work_dir(spark, "reports"))
+    """Publish the five dashboard reports in place of their earlier version and summarize what was written."""
+    return L.publish_reports(spark, _star(spark, data_dir), target_dir(spark, "reports"))
 
 
 def end_to_end_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chain: quarantine unreadable dates, normalize the rest into a store (customers
     keyed with their state so every id is unique), build and load the warehouse from that
-    store, and publish the five reports. One row per step and table with its row count."""
+    store, and publish the five reports.
+
+    One row per step and table with its row count. ``sales`` follows the money: the extract's equals
+    that of the quarantine, the repeated lines and each sales report together.
+    """
     root = new_work_dir(spark, "chain")
     extract = read_extract(spark, data_dir)
-    bad = Q.date_parse_failures(extract)
-    write_table(bad, f"{root}/quarantine")
-    clean = extract.join(spark.read.parquet(f"{root}/quarantine").select("row_pos"), "row_pos", "left_anti")
+    write_table(Q.date_parse_failures(extract), f"{root}/quarantine")
+    bad = spark.read.parquet(f"{root}/quarantine").select("row_pos")
+    clean = extract.join(bad, "row_pos", "left_anti")
+
+    def step(name: str, table: str, rows: DataFrame) -> tuple:
+        return (name, table, *rows.agg(F.count(F.lit(1)), F.lit(True), F.coalesce(F.sum("sales").cast("double"), F.lit(0.0))).first())
+
+    copies = clean.groupBy(*DATA_COLUMNS).agg((F.count(F.lit(1)) - 1).alias("n"))
+    repeated = copies.agg(F.coalesce(F.sum("n"), F.lit(0)), F.lit(True),
+                          F.coalesce(F.sum(F.col("sales") * F.col("n")).cast("double"), F.lit(0.0))).first()
+    steps = [step("landed", "sales_extract", extract),
+             step("quarantine", "bad_dates", extract.join(bad, "row_pos", "left_semi")), ("dedup", "repeated_lines", *repeated)]
     stored = L.normalize_sources(spark, clean, f"{root}/store", N.STRICT_CUSTOMER_KEYS)
-    steps = [("quarantine", "bad_dates", spark.read.parquet(f"{root}/quarantine").count(), True)]
-    steps += [("normalize", r["table_name"], r["row_count"], r["written"]) for r in stored.collect()]
+    steps += [("normalize", r["table_name"], r["row_count"], r["written"], None) for r in stored.collect()]
     if all(s[3] for s in steps):
         store = L.read_written_store(spark, f"{root}/store")
         built = L.build_warehouse(spark, store, f"{root}/warehouse")
-        steps += [("warehouse", r["table_name"], r["row_count"], r["loaded"]) for r in built.collect()]
+        steps += [("warehouse", r["table_name"], r["row_count"], r["loaded"], None) for r in built.collect()]
         if all(s[3] for s in steps):
             star = W.Star(*[spark.read.parquet(p) for p in L.warehouse_paths(f"{root}/warehouse").values()])
             published = L.publish_reports(spark, star, f"{root}/reports")
-            steps += [("report", r["report"], r["row_count"], True) for r in published.collect()]
-    return small_frame(spark, steps, "step string, table_name string, row_count bigint, done boolean")
+            steps += [("report", r["report"], r["row_count"], True,
+                       r["total"] if R.DASHBOARD_REPORTS[r["report"]][1] == "total_sales" else None) for r in published.collect()]
+    return small_frame(spark, steps, "step string, table_name string, row_count bigint, done boolean, sales double")
 
 
-# Incremental loads: the store holds earlier loads, whose files the table loaded_file lists.
+def consolidate_store_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The id under which each stored customer, its city and its region survive a merge of equal members."""
+    return consolidate_members(spark, read_store(spark, data_dir), new_work_dir(spark, "store"))
 
-def _new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.new_lines(read_extract(spark, data_dir), read_table(spark, data_dir, "loaded_file"))
 
+# Incremental loads: the store holds earlier loads, whose files the table loaded_file lists.
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored customers plus the extract's new ones (ids after the largest stored id),
-    written in place of the customer table and read back."""
+    published in place of the earlier customer table and read back."""
     store = read_store(spark, data_dir)
     merged = I.upsert_customers(read_extract(spark, data_dir), store["store_customer"],
                                 store["store_city"], store["store_region"])
-    target = f"{new_work_dir(spark, 'store')}/customer"
-    write_table(merged, target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(publish_version(spark, target_dir(spark, "customers"), lambda folder: write_table(merged, folder)))
 
 
 def upsert_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master files merged with the extract's new categories and pairs; both files are
-    rewritten with their headers."""
+    published together, with their headers, in place of the earlier ones."""
     store = read_store(spark, data_dir)
     cats, subs = I.upsert_categories(read_extract(spark, data_dir), store["category_master"],
                                      store["subcategory_master"])
-    cats, subs = cats.persist(), subs.persist()
-    root = new_work_dir(spark, "masters")
-    write_master_files(cats, subs, f"{root}/categories", f"{root}/sub_categories")
-    return I.master_upsert_rows(cats, subs)
+    rows = I.master_upsert_rows(cats, subs)
+
+    def write(folder: str) -> None:
+        write_table(rows, f"{folder}/merged")
+        merged = spark.read.parquet(f"{folder}/merged")
+        names = {kind: merged.where(F.col("kind") == kind) for kind in ("category", "sub_category")}
+        write_master_files(names["category"].select("category_id", F.col("name").alias("category")),
+                           names["sub_category"].select(F.col("id").alias("sub_category_id"), F.col("name").alias("sub_category"),
+                                                        "category_id"), f"{folder}/categories", f"{folder}/sub_categories")
+
+    return spark.read.parquet(f"{publish_version(spark, target_dir(spark, 'masters'), write)}/merged")
+
+
+def _load_new_files(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], str]:
+    """The store, and the folder of a load that adds the files it lacks."""
+    store, load_dir = read_store(spark, data_dir), new_work_dir(spark, "load")
+    I.load_window(spark, read_extract(spark, data_dir), store, read_table(spark, data_dir, "loaded_file"), load_dir)
+    return store, load_dir
 
 
 def append_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored order table with the distinct lines of files not loaded yet appended as new orders."""
-    merged = I.merge_extract(_new_lines(spark, data_dir), read_store(spark, data_dir))
-    target = f"{new_work_dir(spark, 'store')}/order"
-    write_table(merged.order, target)
-    return spark.read.parquet(target)
+    """The stored orders followed by the distinct lines of files not loaded yet as new orders. Only the new ones are written."""
+    store, load_dir = _load_new_files(spark, data_dir)
+    added = spark.read.parquet(f"{load_dir}/store_order")
+    return (store["store_order"].select(*[F.lit(None).cast("bigint").alias(c) if c == "row_pos" else c for c in added.columns],
+                                        F.lit(False).alias("is_new"))
+            .unionByName(added.withColumn("is_new", F.lit(True))))
 
 
 def incremental_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the files not loaded yet into the store (every entity extended, order lines appended), write
-    the new store version, and report rows before, added and after per table."""
-    merged = I.merge_extract(_new_lines(spark, data_dir), read_store(spark, data_dir))
-    root = new_work_dir(spark, "store")
-    for name in ["region", "city", "customer", "category", "sub_category", "order"]:
-        write_table(getattr(merged, name), f"{root}/{name}")
-    written = I.MergedStore(*[spark.read.parquet(f"{root}/{name}") for name in
-                              ["region", "city", "customer", "category", "sub_category", "order"]])
-    return I.load_summary(spark, written)
+    """Load the files that the store lacks (every entity extended, order lines appended) and report rows
+    before, added and after per table."""
+    return I.load_summary(spark, *_load_new_files(spark, data_dir))
 
 
 def incremental_extract_load_window(spark: SparkSession, data_dir: str,
@@ -473,7 +542,7 @@ def incremental_extract_load_window(spark: SparkSession, data_dir: str,
 
 
 def merge_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a warehouse built from the store up to date with the extract's lines: extend the
+    """Bring a warehouse built from the store up to date with the lines of files that the store lacks: extend the
     dimensions and upsert fact rows by order id, rewriting only the touched order months."""
     store = read_store(spark, data_dir)
     root = new_work_dir(spark, "warehouse")
@@ -483,10 +552,10 @@ def merge_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     I.write_partitioned_fact(star.fact_order, f"{root}/fact_order")
     before = {n: spark.read.parquet(f"{root}/{n}").count()
               for n in ["dim_category", "dim_customer", "dim_date", "fact_order"]}
-    merged = I.merge_extract(read_extract(spark, data_dir), store)
-    new_star = W.build_star(merged.as_store())
+    _, load_dir = _load_new_files(spark, data_dir)
+    new_star = W.build_star(I.with_load(spark, store, load_dir))
     added = I.extend_dimensions(spark, new_star, root)
-    changes = I.fact_rows(merged.order.where("is_new").drop("is_new"), new_star)
+    changes = I.fact_rows(spark.read.parquet(f"{load_dir}/store_order"), new_star)
     counts = I.merge_fact(spark, changes, f"{root}/fact_order")
     rows = [(n, before[n], added[n], 0, spark.read.parquet(f"{root}/{n}").count())
             for n in ["dim_category", "dim_customer", "dim_date"]]

@@ -22,6 +22,7 @@ from starmart.plans.reports import DASHBOARD_REPORTS
 from starmart.plans.warehouse import DIMENSION_KEYS, FACT_KEYS, Star, build_star
 from starmart.sources.delimited import read_master_files, write_master_files
 from starmart.sources.sinks import DuplicateKeyError, key_conflicts, read_table_if_present, write_table
+from starmart.sources.versions import publish_version
 
 STORE_TARGETS = ["region", "city", "customer", "order"]
 MASTER_TARGETS = ["category", "sub_category"]
@@ -160,15 +161,19 @@ def load_warehouse(spark: SparkSession, star: Star, warehouse_dir: str, mode: st
 
 
 def publish_reports(spark: SparkSession, star: Star, reports_dir: str) -> DataFrame:
-    """Write the five dashboard reports, replacing earlier versions.
+    """Write the five dashboard reports as the next version under ``reports_dir``, current once all are written.
 
     Returns report, row_count and total (sum of the report's first measure),
     both read back from the written tables.
     """
+    def write(folder: str) -> None:
+        for name, (build, _) in DASHBOARD_REPORTS.items():
+            write_table(build(star), f"{folder}/{name}")
+
+    version = publish_version(spark, reports_dir, write)
     parts = []
-    for name, (build, measure) in DASHBOARD_REPORTS.items():
-        write_table(build(star), f"{reports_dir}/{name}")
-        back = spark.read.parquet(f"{reports_dir}/{name}")
+    for name, (_, measure) in DASHBOARD_REPORTS.items():
+        back = spark.read.parquet(f"{version}/{name}")
         parts.append(back.agg(F.lit(name).alias("report"), F.count(F.lit(1)).alias("row_count"),
                               F.sum(measure).cast("double").alias("total")))
     return reduce(lambda a, b: a.unionByName(b), parts)

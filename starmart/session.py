@@ -44,6 +44,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def target_dir(spark: SparkSession, label: str) -> str:
+    """The folder under the checkpoint root where a job publishes its versions, the same for every run."""
+    return f"{checkpoint_root(spark)}/starmart-published/{label}"
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/starmart-{label}-{uuid.uuid4().hex[:12]}"

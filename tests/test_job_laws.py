@@ -5,6 +5,9 @@ import duckdb
 from starmart import jobs
 from starmart.plans.sql import expected_sql
 from starmart.schema import DATA_COLUMNS
+from starmart.session import target_dir
+from starmart.sources.delimited import read_master_files
+from starmart.sources.versions import current_version
 from tests.compare import run_sql
 
 
@@ -104,3 +107,30 @@ def test_late_lines_agree_with_the_feed_quality(spark, sf0001):
     assert {r.extract_file: (r.lines, r.late_lines) for r in late} == quality
     assert all((r.worst_delay_days is None) == (r.late_lines == 0) for r in late)
     assert all(r.worst_delay_days >= 30 for r in late if r.late_lines)
+
+
+def test_the_chain_accounts_for_all_sales(spark, sf0001):
+    rows = {(r.step, r.table_name): r for r in jobs.end_to_end_reports(spark, sf0001).collect()}
+    assert all(r.done for r in rows.values())
+    aside = rows["quarantine", "bad_dates"].sales + rows["dedup", "repeated_lines"].sales
+    for report in ("sales_by_region", "sales_by_category", "yearly_summary"):
+        assert abs(rows["landed", "sales_extract"].sales - aside - rows["report", report].sales) < 1e-3
+    assert rows["quarantine", "bad_dates"].row_count == jobs.date_parse_failures(spark, sf0001).count()
+
+
+def test_a_merge_takes_only_lines_the_store_lacks(spark, sf001):
+    fact = {r.table_name: r for r in jobs.merge_fact_incremental(spark, sf001).collect()}["fact_order"]
+    assert fact.inserted == run_sql(NEW_LINES_SQL, sf001)[1][0][0]
+
+
+def test_published_targets_keep_one_current_version(spark, sf0001):
+    def publish():
+        jobs.publish_reports(spark, sf0001)
+        return (current_version(spark, target_dir(spark, "reports")), jobs.upsert_customers(spark, sf0001).count(),
+                sorted(map(tuple, jobs.upsert_categories(spark, sf0001).collect()), key=str))
+
+    first, second = publish(), publish()
+    assert first[0] != second[0] and first[1:] == second[1:]
+    masters = current_version(spark, target_dir(spark, "masters"))
+    cats, subs = read_master_files(spark, f"{masters}/categories", f"{masters}/sub_categories")
+    assert cats.count() + subs.count() == len(second[2])
