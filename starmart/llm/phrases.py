@@ -25,14 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrow import text_slices, utf8_texts
+from starmart.llm.bitmaps import empty_bitmap, mark_hashes, marked
 from starmart.session import new_work_dir
 
 MAX_WORDS = 4
 SHARDS = 8
 # Sizes mined together; each looks only at places where the sizes before were frequent.
 LEVELS = ((1,), (2,), (3, 4))
-# The bitmap of candidates has 2 ** FILTER_BITS bits, 16 MB. A larger one lets fewer rare phrases through.
-FILTER_BITS = 27
 SLICE_BYTES = 8 << 20
 
 _BREAK = b"\n"
@@ -79,11 +78,6 @@ def _hashes(lang: str, ids: np.ndarray, words: list[bytes]) -> Iterator[tuple[in
         yield size, key, inside
 
 
-def _marked(bitmap: np.ndarray, key: np.ndarray) -> np.ndarray:
-    cell = key >> np.uint64(64 - FILTER_BITS)
-    return (bitmap[(cell >> np.uint64(3)).astype(np.int64)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
-
 def _mine(batches: Iterable[pa.RecordBatch], sizes: tuple[int, ...], bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
     """How often the task's part of its shard holds each phrase of ``sizes``."""
     shard = TaskContext.get().partitionId() % SHARDS
@@ -91,7 +85,7 @@ def _mine(batches: Iterable[pa.RecordBatch], sizes: tuple[int, ...], bitmap: np.
         parts = None
         for size, key, inside in _hashes(lang, ids, words):
             if size == min(sizes) - 1:
-                parts = inside & _marked(bitmap, key)
+                parts = inside & marked(bitmap, key)
             elif size in sizes:
                 if parts is not None:
                     parts = parts[:-1] & parts[1:]
@@ -109,7 +103,7 @@ def _count(batches: Iterable[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa
         names, codes = [b""], np.zeros(len(ids), np.int64)
         for size, key, inside in _hashes(lang, ids, words):
             # A phrase is numbered by the phrase without its last word and that word, so no hash decides.
-            at = np.flatnonzero(inside & (codes[:len(key)] >= 0) & _marked(bitmap, key))
+            at = np.flatnonzero(inside & (codes[:len(key)] >= 0) & marked(bitmap, key))
             found, code, count = np.unique(codes[at] * len(words) + ids[at + size - 1], return_inverse=True,
                                            return_counts=True)
             start, last = np.divmod(found, len(words))
@@ -124,17 +118,6 @@ def _count(batches: Iterable[pa.RecordBatch], bitmap: np.ndarray) -> Iterator[pa
                  pa.array(phrases, pa.string()), pa.array(count, pa.int64())], names=["lang", "size", "phrase", "n"])
 
 
-def _bitmap(keys: DataFrame) -> np.ndarray:
-    """The bitmap that marks all ``phrase`` hashes; its size does not depend on how many there are."""
-    cell = F.shiftrightunsigned("phrase", 64 - FILTER_BITS) + 1
-    blocks = keys.groupBy(F.bitmap_bucket_number(cell).alias("block")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits")).toArrow()
-    bitmap = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for block, bits in zip(blocks["block"].to_pylist(), blocks["bits"].to_pylist()):
-        bitmap[(block - 1) * len(bits):block * len(bits)] = np.frombuffer(bits, np.uint8)
-    return bitmap
-
-
 def count_frequent_phrases(docs: DataFrame, support: int = 30, text_col: str = "text",
                            lang_col: str = "lang") -> DataFrame:
     """lang, size, phrase, n: every phrase of one to four words that a language holds ``support``
@@ -146,13 +129,13 @@ def count_frequent_phrases(docs: DataFrame, support: int = 30, text_col: str = "
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     lowered = -(-support // SHARDS)
-    candidates = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    candidates = empty_bitmap()
     for sizes in LEVELS:
         shared = spark.sparkContext.broadcast(candidates)
         mined = texts.mapInArrow(lambda batches, sizes=sizes, shared=shared: _mine(batches, sizes, shared.value),
                                  "shard int, phrase bigint, n bigint")
         frequent = mined.groupBy("shard", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= lowered)
-        candidates = candidates | _bitmap(frequent)
+        candidates = candidates | mark_hashes(frequent, "phrase")
     shared = spark.sparkContext.broadcast(candidates)
     counted = texts.mapInArrow(lambda batches: _count(batches, shared.value),
                                "lang string, size int, phrase string, n bigint")

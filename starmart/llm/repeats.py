@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrow import text_slices, utf8_texts
+from starmart.llm.bitmaps import BITS, mark_hashes
 from starmart.session import new_work_dir
 
 MATCH_BYTES = 400
@@ -161,11 +162,22 @@ def _common_keys(keyed: DataFrame, work_dir: str) -> tuple[array, array]:
             return cores, array("Q", found[1].tobytes())
 
 
-def _list_groups(batches: Iterable[pa.RecordBatch], cores: array, wholes: array) -> Iterator[pa.RecordBatch]:
+def _count_cores(batches: Iterable[pa.RecordBatch], cores: array, wholes: array) -> Iterator[pa.RecordBatch]:
+    """How often the texts of a slice hold each core."""
+    for part in text_slices(batches, "text"):
+        held = np.array([core for text in utf8_texts(part, "text") for group in _window_groups(text)
+                         for _, _, _, core, _, common in _split_group(text, *group, cores, wholes) if not common], np.uint64)
+        found, count = np.unique(held, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count)], names=["core", "n"])
+
+
+def _list_groups(batches: Iterable[pa.RecordBatch], cores: array, wholes: array,
+                 shared_cores: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A row for each different group of a text, with all places where the text holds it.
 
-    Windows that are common come without a core, a row for each length of their runs.
+    Groups whose core is not in the bitmap ``shared_cores`` are left out. Windows that are common come without a core, a row for each length of their runs.
     """
+    bitmap, shift = shared_cores.tobytes(), 64 - BITS
     for part in text_slices(batches, "text"):
         owner, rows, places = [], [], []
         for i, text in enumerate(utf8_texts(part, "text")):
@@ -178,6 +190,8 @@ def _list_groups(batches: Iterable[pa.RecordBatch], cores: array, wholes: array)
                             runs[-1][1] = last
                         else:
                             runs.append([first, last])
+                    elif not bitmap[core >> shift >> 3] >> (core >> shift & 7) & 1:
+                        continue
                     elif (core, whole) in seen:
                         seen[core, whole].append(first)
                     else:
@@ -204,8 +218,13 @@ def _list_groups(batches: Iterable[pa.RecordBatch], cores: array, wholes: array)
 def window_groups(keyed: DataFrame, work_dir: str) -> DataFrame:
     """Groups of windows (doc_id, text_hash, core, whole, places, width, shift) of which
     only those with the same core can hold equal windows. Without a core: windows known to repeat.
+
+    Cores are counted by their hash alone first, since most occur once.
     """
-    shared = keyed.sparkSession.sparkContext.broadcast(_common_keys(keyed, work_dir))
+    context = keyed.sparkSession.sparkContext
+    keys = context.broadcast(_common_keys(keyed, work_dir))
+    counted = keyed.select("text").mapInArrow(lambda batches: _count_cores(batches, *keys.value), "core bigint, n bigint")
+    shared = context.broadcast((*keys.value, mark_hashes(counted.groupBy("core").agg(F.sum("n").alias("n")).where("n > 1"), "core")))
     return keyed.mapInArrow(
         lambda batches: _list_groups(batches, *shared.value),
         f"doc_id {keyed.schema['doc_id'].dataType.simpleString()}, text_hash bigint, core bigint, whole bigint, "
