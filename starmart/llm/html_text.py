@@ -5,7 +5,8 @@ the points in full, ancestors further up a shrinking share, and each
 container's sum is discounted by the share of its text that stands in links.
 The best container is kept, with those of its siblings that read like text.
 Parts that a page marks as something else (menus, adverts, forms, reader
-comments, ...) are left out before scoring.
+comments, ...) are left out before scoring, and so are lists of links and threads of
+signed entries around the best container, whatever the page calls them.
 """
 
 from __future__ import annotations
@@ -34,10 +35,12 @@ DROPPED_ROLES = frozenset("navigation banner complementary contentinfo search di
 # Words in a class or id that mark a part as not belonging to the text.
 DROPPED_WORDS = frozenset(
     "ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies disqus footer gdpr login masthead menu modal nav navbar navigation "
+    "comments consent cookie cookies discussion disqus footer gdpr login masthead menu modal nav navbar navigation "
     "newsletter notice notices notification overlay pager pagination popup promo promotion promoted recommended "
-    "related replies share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar "
+    "reactions related replies respond responses share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar "
     "widget".split())
+# Words in a class that mark who signed an entry, or when.
+SIGNED_WORDS = frozenset("author avatar byline date posted reply time timestamp user username".split())
 # Start tags that end an open element of the given kinds.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -46,12 +49,12 @@ WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "header", "score", "length", "links")
+    __slots__ = ("tag", "kind", "parent", "children", "dropped", "header", "signed", "score", "length", "links", "commas")
 
     def __init__(self, tag: str, parent: Node | None = None):
-        self.tag, self.parent, self.children = tag, parent, []
-        self.dropped = self.header = False
-        self.score, self.length, self.links = 0.0, 0, 0
+        self.tag, self.kind, self.parent, self.children = tag, "", parent, []
+        self.dropped = self.header = self.signed = False
+        self.score, self.length, self.links, self.commas = 0.0, 0, 0, 0
 
 
 class TreeBuilder(HTMLParser):
@@ -69,7 +72,10 @@ class TreeBuilder(HTMLParser):
         if tag in CLOSES:
             self._close(CLOSES[tag])
         node = Node(tag, self.top)
-        node.dropped, node.header = self._unwanted(tag, dict(attrs))
+        attrs = dict(attrs)
+        node.kind = attrs.get("class") or ""
+        node.dropped, node.header = self._unwanted(tag, attrs)
+        node.signed = tag == "time" or bool(node.kind) and not SIGNED_WORDS.isdisjoint(WORD.findall(node.kind.lower()))
         self.top.children.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -116,7 +122,7 @@ class TreeBuilder(HTMLParser):
 
     def _unwanted(self, tag: str, attrs: dict) -> tuple[bool, bool]:
         """(left out, header): of a header inside an article only the headings are kept."""
-        if tag in ("html", "body") or tag in ARTICLES and "comment" not in (attrs.get("class") or ""):
+        if tag in ("html", "body"):
             return False, False
         if not attrs:
             header = tag == "header"
@@ -125,7 +131,10 @@ class TreeBuilder(HTMLParser):
         words = {w.lower() for w in WORD.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")}
         hidden = "hidden" in attrs or attrs.get("aria-hidden") == "true" or re.search(
             r"display\s*:\s*none", attrs.get("style") or "")
-        if tag in DROPPED or hidden or (attrs.get("role") or "").lower() in DROPPED_ROLES or words & DROPPED_WORDS:
+        if tag in DROPPED or hidden or (attrs.get("role") or "").lower() in DROPPED_ROLES:
+            return True, False
+        # The classes of a page's main part often tell of what stands beside it.
+        if tag != "main" and words & DROPPED_WORDS:
             return True, False
         if tag == "header" or "header" in words and tag not in HEADINGS:
             inside = any(self.open[t] for t in ARTICLES)
@@ -154,15 +163,19 @@ def _pieces(start: Node) -> Iterator[tuple[str, bool]]:
 
 
 def _measure(nodes: list[Node]) -> None:
-    """Lengths of text and link text of every element, children before parents."""
+    """Text, link text and commas of every element, and whether it holds a signature; children before parents."""
     for node in reversed(nodes):
-        own = sum(len(c.strip()) for c in node.children if isinstance(c, str))
-        node.length += own
+        for child in node.children:
+            if isinstance(child, str):
+                node.length += len(child.strip())
+                node.commas += child.count(",")
         if node.tag == "a":
             node.links = node.length
         if node.parent is not None and not node.dropped:
             node.parent.length += node.length
             node.parent.links += node.links
+            node.parent.commas += node.commas
+            node.parent.signed |= node.signed
 
 
 def _score(nodes: list[Node]) -> None:
@@ -174,8 +187,10 @@ def _score(nodes: list[Node]) -> None:
         own = [c for c in node.children if isinstance(c, str) and not c.isspace()]
         if not node.length or node.tag not in PARAGRAPHS and (not own or node.tag in INLINE):
             continue
-        text = "".join(piece for piece, _ in _pieces(node)) if node.tag in PARAGRAPHS else "".join(own)
-        points = 1 + text.count(",") + min(len(text) / 100, 3)
+        # Text that stands in a container directly counts without that of its parts.
+        length, commas = (node.length, node.commas) if node.tag in PARAGRAPHS else (
+            sum(map(len, own)), sum(c.count(",") for c in own))
+        points = 1 + commas + min(length / 100, 3)
         points *= 1 - node.links / node.length
         # Text that stands in a container directly scores for the container itself.
         above, level = (node.parent if node.tag in PARAGRAPHS else node), 1
@@ -184,6 +199,25 @@ def _score(nodes: list[Node]) -> None:
             above, level = above.parent, level + 1
 
 
+def _is_thread(node: Node) -> bool:
+    """Whether the element lists two or more entries of one kind that are each signed, as readers' comments are."""
+    entries = Counter((c.tag, c.kind) for c in node.children
+                      if isinstance(c, Node) and c.signed and not c.dropped and c.tag not in INLINE)
+    return any(count > 1 for count in entries.values())
+
+
+def _drop_around(nodes: list[Node], best: Node) -> None:
+    """Leave out containers that are mostly links, or threads, unless the best container lies in them."""
+    around = set()
+    above: Node | None = best
+    while above is not None:
+        around.add(id(above))
+        above = above.parent
+    for node in nodes:
+        if node.length and node.tag not in PARAGRAPHS and node.tag not in INLINE and id(node) not in around:
+            node.dropped = node.dropped or node.links > 0.5 * node.length or _is_thread(node)
+
+
 def main_text(html: str) -> str:
     """The article of a page as one line; empty if the page has none."""
     if not html:
@@ -197,6 +231,7 @@ def main_text(html: str) -> str:
     best = max(nodes, key=lambda n: n.score * (1 - n.links / n.length) if n.length else 0)
     if best.score <= 0:
         return ""
+    _drop_around(nodes, best)
     article = best
     while article is not None and article.tag not in ARTICLES:
         article = article.parent

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -93,6 +94,35 @@ def test_page_text_is_the_article_alone():
         assert html_text.main_text(empty) == ""
 
 
+# Pages made up for the tests.
+TEXT = "<p>A first paragraph, with commas, and words.</p><p>A second one, no longer, than that.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<article class='card promo'><p>Buy, buy, buy now, and save, today, a lot, of money, for all.</p></article><article>{}</article>",
+    "<main>{}<div class=tools><a href=1>Print</a> <a href=2>Send</a></div></main>",
+    "<main><ul><li><a href=1>One, two</a></li><li><a href=2>Three</a></li></ul>{}</main>",
+    "<main>{}<div class='reader-voices'><div class=v><b class=user>Kim</b><p>So true, thanks.</p></div>"
+    "<div class=v><b class=user>Lee</b><p>No, never, not once.</p></div></div></main>",
+    "<main class='with-sidebar'><div>{}</div><section class=responses><p>Me too, always.</p></section></main>",
+    "<main><div><section>{}</section></div></main><article hidden><p>Gone, gone, gone, gone, gone, gone.</p></article>",
+])
+def test_text_is_kept_without_what_surrounds_it(page):
+    want = " ".join(re.sub("<[^>]+>", " ", TEXT).split())
+    assert html_text.main_text(page.format(TEXT)) == want
+
+
+def test_deep_pages_take_time_in_proportion():
+    def seconds(depth):
+        start = time.process_time()
+        found = html_text.main_text("<ul><li>a, b" * depth + TEXT)
+        assert found.count("a, b") == depth
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(20_000) < 60 * max(seconds(2000), 0.01)
+
+
 def test_license_phrases_and_misspelled_notices(spark):
     docs = documents(spark, [(1, "x Under the MIT-License. cc by nc by nc, y"), (2, "released undr the mit licence"),
                              (3, None), (4, "CC BY NC CC BY NC"), (5, "mit license")])
