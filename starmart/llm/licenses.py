@@ -33,7 +33,7 @@ NOTICES = {
     "apache license version 2": "apache-2",
     "licensed under the apache license": "apache-2",
     "redistribution and use in source and binary forms": "bsd",
-    "under the terms of the gnu general public license": "gpl",
+    "gnu general public license": "gpl",
     "gnu lesser general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license": "mpl",
@@ -43,7 +43,7 @@ NOTICES = {
     "creative commons attribution": "cc-by",
     "free and unencumbered software released into the public domain": "unlicense",
     "permission to use copy modify and or distribute this software": "isc",
-    "all rights reserved": "proprietary",
+    "cc by sa": "cc-by-sa",
 }
 # Characters of a notice for each edit that it may have.
 CHARS_PER_EDIT = 10
@@ -99,7 +99,19 @@ class Scanner:
                     found.append((line.count(b" ", 0, match.start()) - 1, match[0].count(" ") + 1,
                                   label, errors, 1 - errors / len(phrase), False))
         keys = ("first_word", "n_words", "label", "edits", "score", "exact")
-        return len(words), [dict(zip(keys, match)) for match in sorted(found)]
+        kept = [match for match in found if match[-1]] + _longest(sorted(match for match in found if not match[-1]))
+        return len(words), [dict(zip(keys, match)) for match in sorted(kept)]
+
+
+def _longest(matches: list[tuple]) -> list[tuple]:
+    """Of matches that overlap, the one with the most words: a notice may begin like a shorter one."""
+    kept: list[tuple] = []
+    for match in matches:
+        if not kept or match[0] >= kept[-1][0] + kept[-1][1]:
+            kept.append(match)
+        elif match[1] > kept[-1][1]:
+            kept[-1] = match
+    return kept
 
 
 @lru_cache(maxsize=2)
@@ -119,7 +131,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     A match has its first word (counted from 0), number of words, license
     label, edits, score (1 less the edits per character) and ``exact``: true
     for the occurrences of ``exact_phrases``, which are all listed, false for
-    those of ``notices``. A null text counts as empty and matches nothing.
+    those of ``notices``, of which the longest stays where some overlap. A null text counts as empty and matches nothing.
     """
     chosen = tuple((NOTICES if notices is None else notices).items())
     exact = tuple((EXACT_PHRASES if exact_phrases is None else exact_phrases).items())

@@ -123,6 +123,19 @@ def test_deep_pages_take_time_in_proportion():
     assert seconds(20_000) < 60 * max(seconds(2000), 0.01)
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("Creative Commons Attribution-ShareAlike 4.0", {"cc-by-sa"}),
+    ("Creative Commons Attribution-NonComercial", {"cc-by-nc"}),
+    ("Creative Commons Atribution 4.0", {"cc-by"}),
+    ("Released under the GNU General Public License v3", {"gpl"}),
+    ("the GNU Lesser General Public License, all rights reserved", {"lgpl"}),
+    ("All rights reserved. The commons is creative.", set()),
+])
+def test_the_longest_notice_names_the_license(text, labels):
+    scanner = licenses.Scanner(tuple(licenses.NOTICES.items()), tuple(licenses.EXACT_PHRASES.items()))
+    assert {m["label"] for m in scanner.scan(text.encode())[1]} == labels
+
+
 def test_license_phrases_and_misspelled_notices(spark):
     docs = documents(spark, [(1, "x Under the MIT-License. cc by nc by nc, y"), (2, "released undr the mit licence"),
                              (3, None), (4, "CC BY NC CC BY NC"), (5, "mit license")])
