@@ -177,7 +177,7 @@ def _list_groups(batches: Iterable[pa.RecordBatch], cores: array, wholes: array,
 
     Groups whose core is not in the bitmap ``shared_cores`` are left out. Windows that are common come without a core, a row for each length of their runs.
     """
-    bitmap, shift = shared_cores.tobytes(), 64 - BITS
+    bitmap, rest = shared_cores.tobytes(), 64 - BITS
     for part in text_slices(batches, "text"):
         owner, rows, places = [], [], []
         for i, text in enumerate(utf8_texts(part, "text")):
@@ -190,7 +190,7 @@ def _list_groups(batches: Iterable[pa.RecordBatch], cores: array, wholes: array,
                             runs[-1][1] = last
                         else:
                             runs.append([first, last])
-                    elif not bitmap[core >> shift >> 3] >> (core >> shift & 7) & 1:
+                    elif not bitmap[core >> rest >> 3] >> (core >> rest & 7) & 1:
                         continue
                     elif (core, whole) in seen:
                         seen[core, whole].append(first)

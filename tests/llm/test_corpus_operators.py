@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -67,9 +68,14 @@ def _without_repeats(rows):
     return sorted(want, key=str)
 
 
-def test_repeated_strings_equal_brute_force(spark):
-    found = repeats.remove_repeats(documents(spark))
-    assert sorted((tuple(r)[:5] for r in found.collect()), key=str) == _without_repeats(odd_texts())
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_repeated_strings_equal_brute_force(spark, batch_rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    try:
+        found = repeats.remove_repeats(documents(spark)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((tuple(r)[:5] for r in found), key=str) == _without_repeats(odd_texts())
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
 
