@@ -29,7 +29,9 @@ from starmart.llm.bitmaps import empty_bitmap, mark_hashes, marked
 from starmart.session import new_work_dir
 
 MAX_WORDS = 4
-SHARDS = 8
+SHARDS = 4
+# Bits of a phrase's hash that mining shuffles.
+MINED_BITS = 40
 # Sizes mined together; each looks only at places where the sizes before were frequent.
 LEVELS = ((1,), (2,), (3, 4))
 SLICE_BYTES = 8 << 20
@@ -90,7 +92,7 @@ def _mine(batches: Iterable[pa.RecordBatch], sizes: tuple[int, ...], bitmap: np.
                 if parts is not None:
                     parts = parts[:-1] & parts[1:]
                     inside = parts
-                found, count = np.unique(key[inside], return_counts=True)
+                found, count = np.unique(key[inside] >> np.uint64(64 - MINED_BITS), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(found), shard, np.int32)), pa.array(found.view(np.int64)), pa.array(count)],
                     names=["shard", "phrase", "n"])
@@ -135,7 +137,8 @@ def count_frequent_phrases(docs: DataFrame, support: int = 30, text_col: str = "
         mined = texts.mapInArrow(lambda batches, sizes=sizes, shared=shared: _mine(batches, sizes, shared.value),
                                  "shard int, phrase bigint, n bigint")
         frequent = mined.groupBy("shard", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= lowered)
-        candidates = candidates | mark_hashes(frequent, "phrase")
+        hashes = frequent.select(F.shiftleft("phrase", 64 - MINED_BITS).alias("phrase"))
+        candidates = candidates | mark_hashes(hashes, "phrase")
     shared = spark.sparkContext.broadcast(candidates)
     counted = texts.mapInArrow(lambda batches: _count(batches, shared.value),
                                "lang string, size int, phrase string, n bigint")
