@@ -31,7 +31,7 @@ from starmart.session import new_work_dir
 MAX_WORDS = 4
 SHARDS = 4
 # Bits of a phrase's hash that mining shuffles.
-MINED_BITS = 40
+MINED_BITS = 32
 # Sizes mined together; each looks only at places where the sizes before were frequent.
 LEVELS = ((1,), (2,), (3, 4))
 SLICE_BYTES = 8 << 20
@@ -136,7 +136,11 @@ def count_frequent_phrases(docs: DataFrame, support: int = 30, text_col: str = "
         shared = spark.sparkContext.broadcast(candidates)
         mined = texts.mapInArrow(lambda batches, sizes=sizes, shared=shared: _mine(batches, sizes, shared.value),
                                  "shard int, phrase bigint, n bigint")
-        frequent = mined.groupBy("shard", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= lowered)
+        by_shard = [F.coalesce(F.sum(F.when(F.col("shard") == i, F.col("n"))), F.lit(0)).alias(f"n{i}") for i in range(SHARDS)]
+        counts = [F.col(f"n{i}") for i in range(SHARDS)]
+        # The shards' counts stand side by side, so a phrase too rare in all of them together goes at once.
+        frequent = mined.groupBy("phrase").agg(*by_shard).where(
+            (F.greatest(*counts) >= lowered) & (sum(counts, F.lit(0)) >= support))
         hashes = frequent.select(F.shiftleft("phrase", 64 - MINED_BITS).alias("phrase"))
         candidates = candidates | mark_hashes(hashes, "phrase")
     shared = spark.sparkContext.broadcast(candidates)
