@@ -1,6 +1,6 @@
 """Mine the fixed phrases (collocations) of each language, with exact counts.
 
-The corpus is cut into a few shards. A phrase that is frequent in all of it
+The corpus is cut into shards. A phrase that is frequent in all of it
 reaches its share of the support in at least one shard, so every shard is mined
 completely at that lowered support, shorter phrases first: a longer one is only
 looked at where its parts were frequent. The phrases found anywhere are the
@@ -29,7 +29,7 @@ from starmart.llm.bitmaps import empty_bitmap, mark_hashes, marked
 from starmart.session import new_work_dir
 
 MAX_WORDS = 4
-SHARDS = 4
+SHARDS = 2
 # Bits of a phrase's hash that mining shuffles.
 MINED_BITS = 32
 # Sizes mined together; each looks only at places where the sizes before were frequent.
