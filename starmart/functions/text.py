@@ -39,3 +39,13 @@ def fold_case_form_and_accents(col: Column) -> Column:
         return values.map(one, na_action="ignore")
 
     return F.pandas_udf(fold, T.StringType(), functionType=None)(col)
+
+
+def compose_form(col: Column) -> Column:
+    """Compose Unicode (NFC); case, accents and spaces are kept."""
+
+    def compose(values):
+        import unicodedata
+        return values.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+    return F.pandas_udf(compose, T.StringType(), functionType=None)(col)

@@ -8,11 +8,14 @@ under a fresh folder inside the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import profile as P
 from starmart.plans import analysis as A
+from starmart.plans import forecast as S
 from starmart.plans import incremental as I
 from starmart.plans import landing as G
 from starmart.plans import loads as L
@@ -21,6 +24,7 @@ from starmart.plans import quality as Q
 from starmart.plans import report_totals as T
 from starmart.plans import reports as R
 from starmart.plans import warehouse as W
+from starmart.plans.clean import clean_lines
 from starmart.plans.consolidate import consolidate_members
 from starmart.schema import DATA_COLUMNS, MEASURES, TEXT_COLUMNS
 from starmart.session import new_work_dir, target_dir
@@ -78,6 +82,13 @@ def dedup_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.distinct_lines(read_extract(spark, data_dir))
 
 
+def clean_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract as one clean sales table, written and read back."""
+    folder = new_work_dir(spark, "clean")
+    write_table(clean_lines(spark, read_extract(spark, data_dir), folder), f"{folder}/lines")
+    return spark.read.parquet(f"{folder}/lines")
+
+
 # The star schema.
 
 def dim_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,6 +223,20 @@ def discount_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.discount_effect(_star(spark, data_dir))
 
 
+def forecast_subcategory_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each subcategory's sales forecast for the coming year; returns how the
+    same forecast would have done in the latest year."""
+    star = _star(spark, data_dir)
+    folder = new_work_dir(spark, "monthly-sales")
+    write_table(S.monthly_sales(star), folder)
+    monthly = spark.read.parquet(folder)
+    # Without dated sales any month will do: both results are empty.
+    latest = monthly.agg(F.max("month")).first()[0] or dt.date(1970, 1, 1)
+    coming = S.forecast_year(monthly, S.add_months(latest, 1))
+    publish_version(spark, target_dir(spark, "sales-forecast"), lambda path: write_table(coming, path))
+    return S.compare_latest_year(monthly, S.add_months(latest, 1 - S.YEAR), star.dim_category)
+
+
 def refresh_report_totals(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
     """Totals of the five reports over the store, then with the files that the store lacks, added in
     the order they landed over several ``runs``."""
