@@ -3,12 +3,14 @@
 Four formats are always found by rule. On top, generators with a high recall
 propose secrets, account numbers and telephone numbers without a country
 code; proposals may overlap. Boosted trees judge each by its format and the
-words before it, and a threshold per kind, set for precision on held-out
-examples, selects what is redacted. All of it runs as SQL expressions.
+words before it, and a threshold per kind, set for precision on phrases that
+the trees did not see, selects what is redacted. All of it runs as SQL
+expressions, whose work grows with the text and the number of spans.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,20 +34,80 @@ OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{0,2})"
 
 # What the generators propose.
 SECRET = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}[0-9])[A-Za-z0-9_+/-]{16,}+"
+PASSWORD = (r"(?<=[:=\"'\x20])(?<=(?i:passwor[dt]|passwd|contraseña|mot\x20de\x20passe)\x20{0,2}[:=]\x20{0,2}[\"']?)"
+            r"[^\s\"']{6,}+")
 ACCOUNT = r"(?<![0-9A-Za-z])[0-9](?:[\x20-]?+[0-9]){8,33}+(?![A-Za-z])"
-LOCAL_PHONE = r"(?<![0-9+])\(?[0-9]{2,5}\)?[\x20./-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![0-9])"
+IBAN = r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[0-9]{1,3})?(?![0-9A-Za-z])"
+LOCAL_PHONE = (r"(?<![0-9+])(?:\(?[0-9]{2,5}\)?[\x20./-][0-9]{3,4}[\x20.-][0-9]{3,4}|0[1-9](?:[\x20.-][0-9]{2}){4})"
+               r"(?![0-9])")
 
 CONTEXT_CHARS = 24
-# Words before a span that speak for or against it.
+# Words before a span that speak for or against it, in English, German, Spanish and French.
 CONTEXT_WORDS = (
-    r"(?i)token|secret|password|passwd|api.?key|credential|bearer",
-    r"(?i)account|card|iban|konto|cuenta|compte",
-    r"(?i)phone|tel\b|tel\.|call|fax|mobile",
-    r"(?i)commit|sha|md5|hash|checksum|isbn|order|part|version|revision",
+    r"(?i)token|secret|passw|api.?key|access key|credential|bearer|schlüssel|contraseña|clave|mot de passe|jeton|clé",
+    r"(?i)account|card|iban|konto|cuenta|compte|social security|ssn|tarjeta|carte",
+    r"(?i)phone|tel\b|tel\.|call|fax|mobil|telefon|rufnummer|teléfono|llame|móvil|téléphone|appele",
+    r"(?i)commit|sha|md5|hash|checksum|prüfsumme|suma de|somme de|isbn|order|part|version|revision|bestell|artikel|pedido"
+    r"|pieza|commande|pièce",
     r"[=:]\s*[\"']?$",
 )
+# Phrases before made-up examples: those that announce a span of the kind, and others. The last of each says nothing.
+PHRASES = {
+    "secret": (("token = \"", "api_key=", "password: ", "Passwort: ", "contraseña = ", "mot de passe : ", "clave secreta: ",
+                "jeton : ", "API-Schlüssel: ", "secret = '", "Bearer ", "the access key ", "credentials \"", "it is "),
+               ("commit ", "sha ", "md5 hash ", "checksum: ", "Prüfsumme ", "suma de control ", "somme de contrôle ",
+                "see ", "siehe ", "ver ", "voir ", "version ", "it is ")),
+    "account": (("account ", "card number ", "iban: ", "Konto ", "Kontonummer: ", "cuenta ", "número de cuenta: ", "compte ",
+                 "numéro de compte : ", "social security number ", "SSN: ", "it is "),
+                ("isbn ", "order ", "Bestellung ", "pedido ", "commande ", "part ", "Artikel ", "the ", "und ", "de ", "le ",
+                 "it is ")),
+    "local_phone": (("phone ", "tel. ", "call us: ", "fax: ", "mobile ", "Telefonnummer: ", "Rufnummer ", "teléfono: ",
+                     "llame al ", "téléphone : ", "appelez le ", "móvil ", "it is "),
+                    ("part ", "order ", "Artikel ", "pieza ", "pièce ", "the ", "of ", "between ", "zwischen ", "entre ", "it is ")),
+}
 EXAMPLES = 6000
 PRECISION = 0.98
+FOLDS = 4
+# Values that a running total takes at a time, and code points of a text's parts.
+BLOCK = 128
+PART_CHARS = 4096
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number what ``combine`` (a sum or a maximum) makes of it and all before it.
+
+    Arrays grow by copying, so they only grow within blocks and by one value per block.
+    """
+    def extend(totals: Column, value: Column) -> Column:
+        following = combine(F.get(totals, F.size(totals) - 1), value)
+        return F.concat(totals, F.array(F.when(F.size(totals) == 0, value).otherwise(following))).cast("array<bigint>")
+
+    none = F.array().cast("array<bigint>")
+
+    def joined(blocks: Column) -> Column:
+        lasts = F.aggregate(blocks, none, lambda totals, b: extend(totals, F.get(b, F.size(b) - 1)))
+        return _let(lasts, lambda before: F.flatten(F.transform(blocks, lambda b, i: F.when(i == 0, b).otherwise(
+            F.transform(b, lambda v: combine(F.get(before, i - 1), v))))))
+
+    return _let(values, lambda all_values: _let(
+        F.transform(F.sequence(F.lit(0), F.greatest(F.floor((F.size(all_values) - 1) / BLOCK), F.lit(0)).cast("int")),
+                    lambda i: F.aggregate(F.slice(all_values, i * BLOCK + 1, BLOCK), none, extend)), joined))
+
+
+def _parts(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART_CHARS}}}"), F.lit(0))
+
+
+def _between(parts: Column, start: Column, end: Column) -> Column:
+    """The text from ``start`` to ``end``, without counting through all that stands before."""
+    first = F.floor(start / PART_CHARS).cast("int")
+    own = F.slice(parts, first + 1, F.floor(end / PART_CHARS).cast("int") - first + 1)
+    return F.substring(F.array_join(own, ""), (start % PART_CHARS + 1).cast("int"), (end - start).cast("int"))
 
 
 def _find(text: Column, kind: str, pattern: str, sign: str | None) -> Column:
@@ -60,17 +122,14 @@ def _find(text: Column, kind: str, pattern: str, sign: str | None) -> Column:
                                                    F.length(match).cast("bigint").alias("size"),
                                                    match.alias("value")))
 
-    def add(state: Column, step: Column) -> Column:
-        start = state["at"] + step["gap"]
-        span = F.struct(start.alias("start"), (start + step["size"]).alias("end"), F.lit(kind).alias("kind"),
-                        step["value"].alias("value"))
-        return F.struct((start + step["size"]).alias("at"), F.concat(state["spans"], F.array(span)).cast(SPANS).alias("spans"))
+    def placed(steps: Column) -> Column:
+        ends = _running(F.transform(steps, lambda s: s["gap"] + s["size"]), lambda a, b: a + b)
+        return F.zip_with(steps, ends, lambda s, end: F.struct(
+            (end - s["size"]).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value"))).cast(SPANS)
 
     none = F.array().cast(SPANS)
-    places = F.aggregate(steps, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans")), add,
-                         lambda state: state["spans"])
     present = text.contains(sign) if sign else F.regexp_like(text, F.lit("[0-9]"))
-    return F.when(present, places).otherwise(none)
+    return F.when(present, _let(steps, placed)).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -105,90 +164,113 @@ def _features(kind: Column, value: Column, before: Column) -> Column:
         share("[^0-9]"), share("[^A-Z]"), share("[A-Za-z0-9]"),
         # Switches between letters and digits: many in random strings, few in words and dates.
         F.length(F.regexp_replace(value, "[0-9]+|[A-Za-z]+", "x")) / size,
+        F.regexp_like(value, F.lit("^[A-Z]{2}[0-9]{2}[A-Z0-9 ]+$")).cast("double"),
         *[F.regexp_like(before, F.lit(words)).cast("double") for words in CONTEXT_WORDS])
 
 
 @dataclass
 class SpanModel:
+    """Trees and a threshold per kind, with its precision and recall on phrases that the trees did not see."""
+
     trees: BoostedTrees
     thresholds: dict[str, float]
+    precision: dict[str, float]
+    recall: dict[str, float]
 
 
 def _examples(spark: SparkSession) -> DataFrame:
     """Labelled spans in the formats of secrets, accounts and telephone numbers and of what looks like them.
 
-    All values are made up from hashes of the row number.
+    All values are made up from hashes of the row number. ``phrase`` numbers the words before a span.
     """
     key = F.md5(F.col("id").cast("string"))
     number = F.translate(F.concat(key, F.md5(key)), "abcdef", "012345")
-
-    def pick(*options: str) -> Column:
-        return F.element_at(F.array(*map(F.lit, options)), (F.pmod(F.hash("id"), F.lit(len(options))) + 1).cast("int"))
-
-    def digits(first: int, size: int) -> Column:
-        return F.substring(number, first, size)
-
-    kinds = [
-        ("secret", 1, pick('token = "', "api_key=", "password: ", "secret = '", "Bearer "), key),
-        ("secret", 1, pick("token: ", "the api key ", 'credentials "'),
-         F.substring(F.regexp_replace(F.base64(F.unhex(F.concat(key, key))), "=", ""), 1, 36)),
-        ("secret", 0, pick("commit ", "sha ", "md5 hash ", "checksum: "), key),
-        ("secret", 0, pick("see ", "in ", "the page ", "version "),
-         F.concat(pick("introduction", "announcement", "release-notes"), F.lit("-"), digits(1, 4), pick("-chapter", "-overview"))),
-        ("account", 1, pick("account ", "card number ", "iban: ", "Konto ", "cuenta "), digits(1, 16)),
-        ("account", 1, pick("account no. ", "card: "), F.concat_ws(" ", digits(1, 4), digits(5, 4), digits(9, 4))),
-        ("account", 0, pick("isbn ", "order ", "part ", "the ", "of ", "and ", "in "), digits(1, 16)),
-        ("account", 0, pick("about ", "the ", "version ", "was "), F.concat_ws(" ", digits(1, 3), digits(4, 3), digits(7, 3))),
-        ("local_phone", 1, pick("phone ", "tel. ", "call ", "fax: ", "mobile "),
-         F.concat(F.lit("("), digits(1, 3), F.lit(") "), digits(4, 3), F.lit("-"), digits(7, 4))),
-        ("local_phone", 1, pick("call us: ", "phone: "), F.concat_ws("-", digits(1, 3), digits(4, 3), digits(7, 4))),
-        ("local_phone", 0, pick("part ", "order ", "the ", "of ", "between "), F.concat_ws("-", digits(1, 3), digits(4, 3), digits(7, 4))),
+    mixed = F.regexp_replace(F.base64(F.unhex(F.concat(key, key))), "[+/=]", "")
+
+    def digits(*sizes: int, by: str = " ") -> Column:
+        return F.concat_ws(by, *[F.substring(number, 1 + sum(sizes[:i]), size) for i, size in enumerate(sizes)])
+
+    def text(*parts: str | Column) -> Column:
+        return F.concat(*[F.lit(p) if isinstance(p, str) else p for p in parts])
+
+    iban, groups = text("DE", digits(20)), [digits(16), digits(4, 4, 4, 4), digits(10)]
+    phones = [text("(", digits(3), ") ", digits(3, 4, by="-")), digits(3, 3, 4, by="-"), text("0", digits(2, 4, 4)),
+              text("01 ", digits(2, 2, 2, 2)), text("0", digits(3, by=""), "/", digits(3, 4))]
+    announced = {kind: phrases[0][:-1] for kind, phrases in PHRASES.items()}
+    cases = [
+        ("secret", 1, PHRASES["secret"][0], [key, F.substring(mixed, 1, 36), text("AK", F.upper(F.substring(mixed, 1, 18))),
+                                             text(F.substring(mixed, 1, 7), digits(2), "!")]),
+        ("secret", 0, PHRASES["secret"][1], [key, text("release-notes-", digits(4), "-overview"), F.lit("required"),
+                                             text(digits(4, 2, by="/"), "/announcement"), F.lit("vergessen")]),
+        ("account", 1, PHRASES["account"][0], [*groups, digits(3, 2, 4, by="-"), iban, text("FR", digits(2, 4, 4, 4, 4))]),
+        ("account", 0, PHRASES["account"][1], [*groups, digits(3, 3, 3), digits(4, 2, 2, 4, by="-")]),
+        ("local_phone", 1, PHRASES["local_phone"][0], phones),
+        ("local_phone", 0, PHRASES["local_phone"][1], phones),
+        # Spans that belong to another kind.
+        ("secret", 0, announced["account"], [iban, digits(16)]),
+        ("account", 0, announced["local_phone"], [phones[1], phones[2], phones[3], digits(10)]),
+        ("local_phone", 0, announced["account"], [phones[1], phones[2]]),
     ]
-    rows = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(label).alias("label"), before.alias("before"),
-                              value.alias("value")) for kind, label, before, value in kinds])
-    return spark.range(EXAMPLES // len(kinds)).select("id", F.inline(rows))
+    rows = F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(label).alias("label"), F.array(*values).alias("values"),
+                              F.array(*map(F.lit, phrases)).alias("phrases")) for kind, label, phrases, values in cases])
+    each = sum(len(values) * len(phrases) for _, _, phrases, values in cases)
+    return (spark.range(EXAMPLES // each).select("id", F.inline(rows))
+            .select("id", "kind", "label", "phrases", F.explode("values").alias("value"))
+            .select("id", "kind", "label", "value", F.posexplode("phrases").alias("phrase", "before")))
 
 
 def train_span_model(spark: SparkSession) -> SpanModel:
-    """Fit the trees to ``EXAMPLES`` spans and set each kind's threshold on a held-out quarter."""
-    rows = _examples(spark).select("id", "kind", "label", _features(
-        F.col("kind"), F.col("value"), F.col("before")).alias("features")).orderBy("id", "kind", "label", "before").collect()
+    """Fit the trees to ``EXAMPLES`` spans at most.
+
+    Each kind's threshold is the lowest that reaches ``PRECISION`` when every phrase
+    is judged by trees that were fitted without it.
+    """
+    rows = sorted(_examples(spark).select("kind", "label", "phrase", "id", _features(
+        F.col("kind"), F.col("value"), F.col("before")).alias("features")).collect())
     features, labels = np.array([r["features"] for r in rows]), np.array([r["label"] for r in rows])
-    held = np.array([r["id"] % 4 == 0 for r in rows])
-    trees = train(features[~held], labels[~held], trees=25)
-    scores, thresholds = trees.scores(features), {}
+    fold, kinds = np.array([r["phrase"] % FOLDS for r in rows]), np.array([r["kind"] for r in rows])
+    unseen = np.zeros(len(rows))
+    for held in range(FOLDS):
+        unseen[fold == held] = train(features[fold != held], labels[fold != held], trees=25).scores(features[fold == held])
+    model = SpanModel(train(features, labels, trees=25), {}, {}, {})
     for kind in ADDED_KINDS:
-        own = held & np.array([r["kind"] == kind for r in rows])
-        passing = [t for t in np.linspace(0.5, 0.99, 50) if labels[own & (scores >= t)].mean() >= PRECISION]
-        thresholds[kind] = float(passing[0]) if passing else 1.1
-    return SpanModel(trees, thresholds)
+        own, scores = labels[kinds == kind], unseen[kinds == kind]
+        # Without a threshold that is precise enough, the kind is never chosen.
+        least = next((t for t in np.linspace(0.02, 0.98, 97) if (scores >= t).any() and own[scores >= t].mean() >= PRECISION), 1.1)
+        chosen = scores >= least
+        model.thresholds[kind] = float(least)
+        model.precision[kind] = float(own[chosen].mean()) if chosen.any() else 0.0
+        model.recall[kind] = float(chosen[own == 1].mean())
+    return model
 
 
 def added_spans(text: Column, model: SpanModel) -> Column:
     """Proposed spans that the trees score at or above their kind's threshold."""
-    proposed = F.concat(_find(text, "secret", SECRET, None), _find(text, "account", ACCOUNT, None),
+    proposed = F.concat(_find(text, "secret", SECRET, None), _find(text, "secret", PASSWORD, None),
+                        _find(text, "account", ACCOUNT, None), _find(text, "account", IBAN, None),
                         _find(text, "local_phone", LOCAL_PHONE, None))
 
-    def judged(span: Column) -> Column:
-        start = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.substring(text, (start + 1).cast("int"), (span["start"] - start).cast("int"))
+    def judged(span: Column, parts: Column) -> Column:
+        before = _between(parts, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
         return F.struct(span.alias("span"), _features(span["kind"], span["value"], before).alias("f"))
 
     def chosen(item: Column) -> Column:
-        count = 6 + len(CONTEXT_WORDS)
+        count = 7 + len(CONTEXT_WORDS)
         threshold = F.lit(2.0)
         for kind, least in model.thresholds.items():
             threshold = F.when(item["span"]["kind"] == kind, F.lit(least)).otherwise(threshold)
         return model.trees.score_column([item["f"][i] for i in range(count)]) >= threshold
 
-    return F.transform(F.filter(F.transform(proposed, judged), chosen), lambda item: item["span"])
+    items = _let(_parts(text), lambda parts: F.transform(proposed, lambda span: judged(span, parts)))
+    return F.transform(F.filter(items, chosen), lambda item: item["span"])
 
 
 def _in_order(spans: Column) -> Column:
-    """By start, then by kind in the order of the kinds' lists."""
+    """By start, then by kind in the order of the kinds' lists; a span found twice counts once."""
     kinds = F.array(*map(F.lit, BASE_KINDS + ADDED_KINDS))
     keyed = F.transform(spans, lambda s: F.struct(s["start"], F.array_position(kinds, s["kind"]), s.alias("span")))
-    return F.transform(F.array_sort(keyed), lambda s: s["span"])
+    return _let(F.transform(F.array_sort(keyed), lambda s: s["span"]), lambda found: F.filter(
+        found, lambda s, i: (i == 0) | (s != F.get(found, i - 1))))
 
 
 def _listed(spans: Column) -> Column:
@@ -232,14 +314,16 @@ def redact(docs: DataFrame, text_col: str = "text", model: SpanModel | None = No
     text = F.col(text_col)
     spans = _in_order(F.concat(*base_spans(text).values(), added_spans(text, model)))
 
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        name = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < state["at"], state["out"])
-                        .otherwise(F.concat(state["out"], gap, name)).alias("out"))
+    def replaced(found: Column, reach: Column, parts: Column) -> Column:
+        def piece(span: Column, i: Column) -> Column:
+            at = F.when(i == 0, F.lit(0).cast("bigint")).otherwise(F.get(reach, i - 1))
+            return F.when(span["start"] < at, F.lit("")).otherwise(F.concat(
+                _between(parts, at, span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]")))
+
+        rest = _between(parts, F.get(reach, F.size(reach) - 1), F.length(text).cast("bigint"))
+        return F.concat(F.array_join(F.transform(found, piece), ""), rest)
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    redacted = F.aggregate(spans, start, cut, lambda state: F.concat(
-        state["out"], F.substring(text, (state["at"] + 1).cast("int"), F.length(text))))
+    redacted = _let(spans, lambda found: F.when(F.size(found) == 0, text).otherwise(
+        _let(_running(F.transform(found, lambda s: s["end"]), F.greatest), lambda reach: _let(
+            _parts(text), lambda parts: replaced(found, reach, parts)))))
     return docs.withColumn(text_col, redacted)

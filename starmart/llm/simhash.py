@@ -184,6 +184,10 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     components = connected_components(links).withColumnRenamed("node", "member")
     classes = (distinct.join(components, F.col("node") == F.col("member"), "left")
                .select("fp", F.coalesce("component", "node").alias("component_id")))
+    # A stored side lets Spark split the rows of one fingerprint that very many texts share.
+    path = new_work_dir(spark, "classes")
+    classes.write.parquet(path)
+    classes = spark.read.schema("fp bigint, component_id bigint").parquet(path)
     return found.join(classes, "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         "component_id")
@@ -191,10 +195,10 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 def keep_one_per_component(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs``, all columns, that have the smallest id of their component.
+    """The rows of ``docs``, all columns, whose id is the smallest of its component.
 
-    Rows without an id and all but one of the rows that repeat an id with the
-    same fingerprint stay as they are only if no smaller id reaches them.
+    Rows without an id stay. Rows that repeat an id are judged by that id: all stay or all go,
+    and they go if any of them belongs to a component with a smaller id.
     """
     found = near_duplicate_components(docs, id_col, text_col, shingle_words, max_bits)
     surplus = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()

@@ -174,6 +174,24 @@ def test_fixed_formats_equal_a_plain_search_and_redaction_removes_them(spark):
     assert [r.text for r in out] == ['Mail [EMAIL], token = "[SECRET]" é [PHONE]. commit 12', None, ""]
 
 
+def test_added_spans_are_found_in_four_languages_and_thresholds_are_calibrated(spark):
+    # Credentials, accounts and numbers are made up for the test.
+    cases = ["passwort: geheim77x", "contraseña = Zorro2019x", "access key AKQ7ZL2M4N8RT3VW5XYB", "commit 0123456789abcdef0123456789abcdef",
+             "social security number 123-45-6789", "iban DE89370400440532013000", "isbn 9783161484100", "password: required",
+             "Telefonnummer: 030 1234 5678", "téléphone : 01 23 45 67 89", "part 555 123 4567"]
+    model = pii.train_span_model(spark)
+    rows = sorted(pii.find_personal_data(documents(spark, list(enumerate(cases))), model=model).collect())
+    assert [[s.kind for s in r.spans] for r in rows] == [
+        ["secret"], ["secret"], ["secret"], [], ["account"], ["account"], [], [], ["local_phone"], ["local_phone"], []]
+    assert min(model.precision.values()) >= pii.PRECISION and min(model.recall.values()) > 0.85
+
+
+def test_redaction_keeps_all_other_text_of_long_documents(spark):
+    text = "".join(f"é{'x' * (i % 50)} u{i}@b.co, " for i in range(3000)) + "y" * 10_000 + " 10.0.0.1"
+    want = re.sub(r"10\.0\.0\.1", "[IP]", re.sub(r"u[0-9]+@b\.co", "[EMAIL]", text))
+    assert pii.redact(documents(spark, [(1, text)])).first().text == want
+
+
 def test_quality_counts_equal_plain_counts():
     texts = [t or "" for _, t in odd_texts()] + ["a b c d e\na b c d e\n#x\n#x \n", "a b c d e f a b c d e"]
     for text, counts in zip(texts, quality.statistics(texts)[0].tolist()):
