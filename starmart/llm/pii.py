@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,17 +112,17 @@ def _between(parts: Column, start: Column, end: Column) -> Column:
     return F.substring(F.array_join(own, ""), (start % PART_CHARS + 1).cast("int"), (end - start).cast("int"))
 
 
-def _find(text: Column, kind: str, pattern: str, sign: str | None) -> Column:
+def _find(text: Column, kind: str, pattern: str, *signs: str) -> Column:
     """All matches, left to right, with their places in code points.
 
-    The text between the matches gives their places. Texts without ``sign``, a
-    character that every match holds, are not searched.
+    The text between the matches gives their places. Only texts with one of the
+    ``signs``, any of which every match or what announces it holds, are searched;
+    without signs those with a digit.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.zip_with(found, F.slice(F.split(text, pattern, -1), 1, F.greatest(F.size(found), F.lit(0))),
-                       lambda match, gap: F.struct(F.length(gap).cast("bigint").alias("gap"),
-                                                   F.length(match).cast("bigint").alias("size"),
-                                                   match.alias("value")))
+    steps = _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.zip_with(
+        found, F.slice(F.split(text, pattern, -1), 1, F.size(found)),
+        lambda match, gap: F.struct(F.length(gap).cast("bigint").alias("gap"), F.length(match).cast("bigint").alias("size"),
+                                    match.alias("value"))))
 
     def placed(steps: Column) -> Column:
         ends = _running(F.transform(steps, lambda s: s["gap"] + s["size"]), lambda a, b: a + b)
@@ -128,7 +130,7 @@ def _find(text: Column, kind: str, pattern: str, sign: str | None) -> Column:
             (end - s["size"]).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), s["value"].alias("value"))).cast(SPANS)
 
     none = F.array().cast(SPANS)
-    present = text.contains(sign) if sign else F.regexp_like(text, F.lit("[0-9]"))
+    present = reduce(or_, map(text.contains, signs)) if signs else F.regexp_like(text, F.lit("[0-9]"))
     return F.when(present, _let(steps, placed)).otherwise(none)
 
 
@@ -146,7 +148,7 @@ def base_spans(text: Column) -> dict[str, Column]:
         "email": _find(text, "email", EMAIL, "@"),
         "ip": F.filter(_find(text, "ip", IP, "."), lambda s: F.regexp_like(
             s["value"], F.lit(rf"^{OCTET}(?:\.{OCTET}){{3}}$"))),
-        "card": F.filter(_find(text, "card", CARD, None), lambda s: has_digits(s["value"], 14, 19)
+        "card": F.filter(_find(text, "card", CARD), lambda s: has_digits(s["value"], 14, 19)
                          & F.call_function("luhn_check", _digits(s["value"]))),
         "phone": F.filter(_find(text, "phone", PHONE, "+"), lambda s: has_digits(s["value"], 10, 15)),
     }
@@ -187,6 +189,8 @@ def _examples(spark: SparkSession) -> DataFrame:
     number = F.translate(F.concat(key, F.md5(key)), "abcdef", "012345")
     mixed = F.regexp_replace(F.base64(F.unhex(F.concat(key, key))), "[+/=]", "")
 
+    letters = F.translate(F.substring(key, 1, 6), "0123456789", "ghijklmnop")
+
     def digits(*sizes: int, by: str = " ") -> Column:
         return F.concat_ws(by, *[F.substring(number, 1 + sum(sizes[:i]), size) for i, size in enumerate(sizes)])
 
@@ -199,13 +203,16 @@ def _examples(spark: SparkSession) -> DataFrame:
     announced = {kind: phrases[0][:-1] for kind, phrases in PHRASES.items()}
     cases = [
         ("secret", 1, PHRASES["secret"][0], [key, F.substring(mixed, 1, 36), text("AK", F.upper(F.substring(mixed, 1, 18))),
-                                             text(F.substring(mixed, 1, 7), digits(2), "!")]),
+                                             text(F.substring(mixed, 1, 7), digits(2), "!"), text(letters, digits(2), "x"),
+                                             text(F.initcap(letters), digits(4))]),
         ("secret", 0, PHRASES["secret"][1], [key, text("release-notes-", digits(4), "-overview"), F.lit("required"),
                                              text(digits(4, 2, by="/"), "/announcement"), F.lit("vergessen")]),
         ("account", 1, PHRASES["account"][0], [*groups, digits(3, 2, 4, by="-"), iban, text("FR", digits(2, 4, 4, 4, 4))]),
         ("account", 0, PHRASES["account"][1], [*groups, digits(3, 3, 3), digits(4, 2, 2, 4, by="-")]),
         ("local_phone", 1, PHRASES["local_phone"][0], phones),
         ("local_phone", 0, PHRASES["local_phone"][1], phones),
+        # Words that follow an announcement in plain sentences.
+        ("secret", 0, announced["secret"], [F.lit("required"), F.lit("vergessen"), F.lit("obligatoria."), F.lit("incorrect!")]),
         # Spans that belong to another kind.
         ("secret", 0, announced["account"], [iban, digits(16)]),
         ("account", 0, announced["local_phone"], [phones[1], phones[2], phones[3], digits(10)]),
@@ -246,9 +253,11 @@ def train_span_model(spark: SparkSession) -> SpanModel:
 
 def added_spans(text: Column, model: SpanModel) -> Column:
     """Proposed spans that the trees score at or above their kind's threshold."""
-    proposed = F.concat(_find(text, "secret", SECRET, None), _find(text, "secret", PASSWORD, None),
-                        _find(text, "account", ACCOUNT, None), _find(text, "account", IBAN, None),
-                        _find(text, "local_phone", LOCAL_PHONE, None))
+    proposed = F.concat(_find(text, "secret", SECRET),
+                        _find(text, "secret", PASSWORD, "assw", "ASSW", "ontrase", "ONTRASE", "ot de passe", "OT DE PASSE"),
+                        _find(text, "account", ACCOUNT),
+                        _find(text, "account", IBAN),
+                        _find(text, "local_phone", LOCAL_PHONE))
 
     def judged(span: Column, parts: Column) -> Column:
         before = _between(parts, F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0)), span["start"])
@@ -261,7 +270,8 @@ def added_spans(text: Column, model: SpanModel) -> Column:
             threshold = F.when(item["span"]["kind"] == kind, F.lit(least)).otherwise(threshold)
         return model.trees.score_column([item["f"][i] for i in range(count)]) >= threshold
 
-    items = _let(_parts(text), lambda parts: F.transform(proposed, lambda span: judged(span, parts)))
+    items = _let(proposed, lambda found: _let(F.when(F.size(found) > 0, _parts(text)), lambda parts: F.transform(
+        found, lambda span: judged(span, parts))))
     return F.transform(F.filter(items, chosen), lambda item: item["span"])
 
 
