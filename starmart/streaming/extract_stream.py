@@ -1,6 +1,6 @@
 """Extract lines as a stream of landed files.
 
-Files are picked up oldest first (the order they land), a bounded number per
+Files are picked up oldest first (the order they land), a bounded amount per
 micro-batch. Progress and operator state live in the checkpoint folder, so a
 stopped stream resumes where it stopped: no file is read twice and none is
 skipped. Sinks are written per micro-batch with the batch id as a partition
@@ -8,11 +8,11 @@ and replaced, never appended blindly, so a micro-batch replayed after a
 failure rewrites exactly its own output.
 
 Repeated lines (equal in all eleven data columns) count once whichever file
-brings them. The line stream keeps, per distinct line, the copy that lands
-first (smallest loaded_at, then row_pos) or the first in file order
-(smallest row_pos), as an exact aggregation in the state store; every
-micro-batch appends the lines it created or improved to a versioned line
-table whose latest version per line is the answer.
+brings them. Of a repeated line the copy that lands first (smallest
+loaded_at, then row_pos) or the first in file order (smallest row_pos) is
+kept: every micro-batch appends the best copy of each of its lines to the
+line table, and reading the table takes the best of these. Lines therefore
+need no operator state; only the running totals do.
 """
 
 from __future__ import annotations
@@ -22,20 +22,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import later_than_days_after, parse_order_date
+from starmart.operators.dedup import first_of_groups
 from starmart.schema import DATA_COLUMNS, EXTRACT_SCHEMA
 
 # State of millions of distinct lines belongs in RocksDB, not on the JVM heap.
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Every micro-batch costs a fixed amount, however little it holds, so batches are cut by size.
+BATCH_BYTES = 1_000_000_000
+
 FIRST_IN_FILE_ORDER = ["row_pos", "extract_file", "loaded_at"]
 FIRST_TO_LAND = ["loaded_at", "row_pos", "extract_file"]
 
 
-def read_landed(spark: SparkSession, landing_dir: str, files_per_batch: int = 100) -> DataFrame:
-    """The landed extract files as a stream, oldest first."""
+def read_landed(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The landed extract files as a stream, oldest first; micro-batches hold about BATCH_BYTES unless
+    ``files_per_batch`` is given."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (spark.readStream.schema(EXTRACT_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option(*limit)
             .option("latestFirst", "false")
             .parquet(landing_dir))
 
@@ -48,30 +54,29 @@ def _run(query_writer, checkpoint: str) -> StreamingQuery:
 
 
 def ingest_lines(spark: SparkSession, landing_dir: str, lines_dir: str, checkpoint: str,
-                 keep: list[str] = FIRST_IN_FILE_ORDER, files_per_batch: int = 100) -> StreamingQuery:
-    """Process every landed file not yet seen and append line versions to ``lines_dir``.
+                 keep: list[str] = FIRST_IN_FILE_ORDER, files_per_batch: int | None = None) -> StreamingQuery:
+    """Process every landed file not yet seen and append its distinct lines to ``lines_dir``.
 
     ``keep`` orders a line's copies; the first is kept. Runs until the files
     present at start are consumed, then returns (call again as files land).
     """
-    stream = read_landed(spark, landing_dir, files_per_batch)
-    first = stream.groupBy(*DATA_COLUMNS).agg(F.min(F.struct(*keep)).alias("_first"))
-    versions = first.select(*DATA_COLUMNS, *[F.col(f"_first.{c}").alias(c) for c in keep])
-
-    def append_versions(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
+    def append_lines(batch: DataFrame, batch_id: int) -> None:
+        (_best_copies(batch, keep).withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(lines_dir))
 
-    return _run(versions.writeStream.outputMode("update").foreachBatch(append_versions), checkpoint)
+    stream = read_landed(spark, landing_dir, files_per_batch)
+    return _run(stream.writeStream.outputMode("append").foreachBatch(append_lines), checkpoint)
+
+
+def _best_copies(lines: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per distinct line with the first of its copies in the order of ``keep``."""
+    return first_of_groups(lines.select(*DATA_COLUMNS, *keep), DATA_COLUMNS, keep[0])
 
 
 def current_lines(spark: SparkSession, lines_dir: str, keep: list[str] = FIRST_IN_FILE_ORDER) -> DataFrame:
-    """The latest version of every line: one row per distinct line with its kept copy."""
-    versions = spark.read.option("mergeSchema", "false").parquet(lines_dir)
-    latest = versions.groupBy(*DATA_COLUMNS).agg(
-        F.max_by(F.struct(*keep), F.col("batch_id")).alias("_kept"))
-    return latest.select(*DATA_COLUMNS, *[F.col(f"_kept.{c}").alias(c) for c in keep])
+    """One row per distinct line over all micro-batches, with its kept copy."""
+    return _best_copies(spark.read.option("mergeSchema", "false").parquet(lines_dir), keep)
 
 
 def ingested_line_table(spark: SparkSession, lines_dir: str) -> DataFrame:
@@ -82,7 +87,7 @@ def ingested_line_table(spark: SparkSession, lines_dir: str) -> DataFrame:
 
 
 def region_totals(spark: SparkSession, landing_dir: str, totals_dir: str, checkpoint: str,
-                  files_per_batch: int = 100) -> StreamingQuery:
+                  files_per_batch: int | None = None) -> StreamingQuery:
     """Running lines and sales per region over distinct lines, rewritten after every micro-batch."""
     stream = read_landed(spark, landing_dir, files_per_batch)
     totals = (stream.dropDuplicates(DATA_COLUMNS)

@@ -50,3 +50,19 @@ def test_region_totals_and_daily_split(spark, work_dir):
     assert daily == [(dt.date(2018, 12, 31), 1, 600.0)]
     side = sorted(tuple(r) for r in spark.read.parquet(f"{work_dir}/side").collect())
     assert [reason for _, reason in side] == ["late"] * 5
+
+
+def test_lines_need_no_operator_state(spark, work_dir):
+    _land(spark, f"{work_dir}/landing", extract_rows(GOLDEN_CSV))
+    S.ingest_lines(spark, f"{work_dir}/landing", f"{work_dir}/lines", f"{work_dir}/ckpt")
+    assert S.ingested_line_table(spark, f"{work_dir}/lines").count() == 6
+    assert not os.path.exists(f"{work_dir}/ckpt/state")
+
+
+def test_many_small_files_make_one_batch(spark, work_dir):
+    row = spark.createDataFrame(extract_rows(GOLDEN_CSV)[:1], EXTRACT_DDL)
+    columns = [row[c] for c in row.columns]
+    spark.range(0, 101, 1, 101).join(row).select(*columns).write.parquet(f"{work_dir}/landing")
+    query = S.region_totals(spark, f"{work_dir}/landing", f"{work_dir}/totals", f"{work_dir}/ckpt")
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [101]
+    assert [tuple(r) for r in S.read_region_totals(spark, f"{work_dir}/totals").collect()] == [("West", 1, 100.0)]
