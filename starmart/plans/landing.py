@@ -11,6 +11,7 @@ from starmart.plans import loads
 from starmart.plans.normalize import STRICT_CUSTOMER_KEYS
 from starmart.plans.warehouse import build_star
 from starmart.schema import DATA_COLUMNS, MEASURES
+from starmart.session import new_work_dir
 from starmart.sources.sinks import read_table_if_present, write_table
 
 # Sizes of the stored sketches: distinct counts within 5% and ranks within 1%, both with a wide margin.
@@ -82,12 +83,16 @@ def reconcile_extract_to_star(spark: SparkSession, extract: DataFrame, store_dir
 
     The store is written under ``store_dir`` and the star built from it. ``balanced`` compares exact decimals.
     """
-    loads.normalize_sources(spark, extract, store_dir, STRICT_CUSTOMER_KEYS)
-    star = build_star(loads.read_written_store(spark, store_dir))
-    # Lines that repeat meet here once, with their number.
-    lines = extract.groupBy(*DATA_COLUMNS).agg(F.count(F.lit(1)).cast("decimal(10,0)").alias("n"))
-    landed = lines.groupBy("region").agg(*[F.sum(F.col(m) * F.col("n")).alias(f"extract_{m}") for m in MEASURES],
-                                         *[F.sum(F.col(m) * (F.col("n") - 1)).alias(f"repeated_{m}") for m in MEASURES])
+    work_dir = new_work_dir(spark, "lines")
+    loads.normalize_sources(spark, extract, store_dir, STRICT_CUSTOMER_KEYS, work_dir=work_dir)
+    store = loads.read_written_store(spark, store_dir)
+    star = build_star(store)
+    landed = extract.groupBy("region").agg(*[F.sum(m).alias(f"extract_{m}") for m in MEASURES])
+    regions = store["store_city"].join(store["store_region"], "region_id").select("city_id", "region")
+    repeated = (loads.repeated_lines(spark, work_dir).groupBy("city_id")
+                .agg(*[F.sum(F.col(m) * F.col("n")).alias(f"repeated_{m}") for m in MEASURES])
+                .join(regions, "city_id").groupBy("region").agg(*[F.sum(f"repeated_{m}").alias(f"repeated_{m}") for m in MEASURES]))
+    landed = lookup(landed, repeated, ["region"], [f"repeated_{m}" for m in MEASURES])
     dated = F.col("date_id").isNotNull()
     per_customer = star.fact_order.groupBy("customer_id").agg(
         *[F.sum(F.when(~dated, F.col(m))).alias(f"undated_{m}") for m in MEASURES],

@@ -20,6 +20,8 @@ from starmart.plans.normalize import id_violations, normalize_all
 from starmart.plans.quality import quality_gate
 from starmart.plans.reports import DASHBOARD_REPORTS
 from starmart.plans.warehouse import DIMENSION_KEYS, FACT_KEYS, Star, build_star
+from starmart.schema import MEASURES
+from starmart.session import new_work_dir
 from starmart.sources.delimited import read_master_files, write_master_files
 from starmart.sources.sinks import DuplicateKeyError, key_conflicts, read_table_if_present, write_table
 from starmart.sources.versions import publish_version
@@ -38,13 +40,18 @@ def store_paths(store_dir: str) -> dict[str, str]:
 
 def normalize_sources(spark: SparkSession, extract: DataFrame, store_dir: str,
                       customer_keys: list[str] | None = None,
-                      on_written: Callable[[str], None] | None = None) -> DataFrame:
+                      on_written: Callable[[str], None] | None = None, work_dir: str | None = None) -> DataFrame:
     """Normalize the extract, check every id, and write all six targets only if all pass.
 
     Returns table_name, row_count, violations, written. ``on_written`` is
-    called with each target's name once that target is committed.
+    called with each target's name once that target is committed. The distinct
+    lines stay under ``work_dir``, as ``normalize_all`` leaves them.
     """
-    tables = normalize_all(extract, customer_keys)
+    work_dir = work_dir or new_work_dir(spark, "lines")
+    tables = normalize_all(extract, customer_keys, work_dir)
+    # The checks and the target both read the orders: they are made once.
+    write_table(tables.order, f"{work_dir}/order", mode="error")
+    tables.order = spark.read.schema(tables.order.schema).parquet(f"{work_dir}/order")
     checks = {r["table_name"]: (r["row_count"], r["violations"]) for r in id_violations(tables).collect()}
     ok = all(v == 0 for _, v in checks.values())
     if ok:
@@ -64,6 +71,12 @@ def normalize_sources(spark: SparkSession, extract: DataFrame, store_dir: str,
     return small_frame(spark, rows, "table_name string, row_count bigint, violations bigint, written boolean")
 
 
+def repeated_lines(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The lines that a normalization into ``work_dir`` found more than once: city_id, the measures and ``n`` further copies."""
+    return spark.read.parquet(f"{work_dir}/lines").where("copies > 1").select(
+        "city_id", *MEASURES, (F.col("copies") - 1).cast("decimal(10,0)").alias("n"))
+
+
 def read_written_store(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
     """The store a normalization wrote, under the operational table names."""
     paths = store_paths(store_dir)

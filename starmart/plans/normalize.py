@@ -6,9 +6,9 @@ ids are fetched with null-safe lookups on the natural keys, which the
 in-memory entity tables keep until the written copy drops them.
 
 Region, city, category and subcategory stay small whatever the extract
-size; customers and orders grow with it. The only full shuffle of the
-extract is the line deduplication of the order table, and the order rows
-then meet the customer table in one skew-tolerant join.
+size; customers and orders grow with it. Lines are shuffled with ids in
+place of those members' texts, and the order rows meet the customers in one
+skew-tolerant join.
 """
 
 from __future__ import annotations
@@ -106,57 +106,57 @@ SOURCE_CUSTOMER_KEYS = ["customer_name", "city", "region"]
 STRICT_CUSTOMER_KEYS = ["customer_name", "city", "state", "region"]
 
 
-def entity_keys(customer_keys: list[str]) -> dict[str, list[str]]:
-    return {
-        "region": ["region"],
-        "city": ["city", "state", "region"],
-        "customer": list(customer_keys),
-        "category": ["category"],
-        "sub_category": ["category", "sub_category"],
-        "order": DATA_COLUMNS,
-    }
-
-
-ENTITY_KEYS = entity_keys(SOURCE_CUSTOMER_KEYS)
+# A line with the ids of its place and product instead of their texts; equal when all data columns are.
+LINE_COLUMNS = ["order_number", "customer_name", "order_date", "sales", "discount", "profit", "city_id", "sub_category_id"]
 
 
 def normalize_all(extract: DataFrame, customer_keys: list[str] | None = None,
                   work_dir: str | None = None) -> SourceTables:
-    """Build all six entities with one shuffle of the extract.
+    """Build all six entities; each line is shuffled to be deduplicated, numbered and given its customer.
 
-    The distinct lines, which become the orders, are written once to
-    ``work_dir`` (default: a fresh folder under the checkpoint folder). They
-    keep the position of the first line of each, so the members of the other
-    entities and their order follow from them; each reads only its columns.
+    Places and products are few, so they are numbered first and written under
+    ``work_dir`` (default: a fresh folder under the checkpoint folder). Their
+    ids then take the place of five texts in every line before lines move.
+    The distinct lines, which become the orders, are written to ``lines``
+    there with the position of the first copy and the number of ``copies``.
     """
     customer_keys = list(customer_keys or SOURCE_CUSTOMER_KEYS)
     place_keys = [c for c in customer_keys if c != "customer_name"]
     spark = extract.sparkSession
     work_dir = work_dir or new_work_dir(spark, "lines")
-    lines = first_seen(extract, DATA_COLUMNS)
-    lines.write.mode("error").parquet(work_dir)
-    # The schema is given, so an empty input (no files written) reads back as empty.
-    lines = spark.read.schema(lines.schema).parquet(work_dir)
-    keys = entity_keys(customer_keys)
-
-    def numbered(name: str, id_col: str) -> DataFrame:
-        members = lines if name == "order" else first_seen(lines, keys[name], "first_pos")
-        return number_rows(members, "first_pos", id_col)
-
-    region = numbered("region", "region_id").select("region_id", "region")
-    city = lookup(numbered("city", "city_id"), region, ["region"], ["region_id"]).select(
-        "city_id", "city", "state", "region", "region_id")
-    customer = lookup(numbered("customer", "customer_id"), city, place_keys, ["city_id"]).select(
-        "customer_id", *customer_keys, "city_id")
-    category = numbered("category", "category_id").select("category_id", "category")
-    sub_category = lookup(numbered("sub_category", "sub_category_id"), category, ["category"],
-                          ["category_id"]).select("sub_category_id", "sub_category", "category",
-                                                  "category_id")
-    with_customer = lookup(numbered("order", "order_id"), customer, customer_keys, ["customer_id"])
-    with_sub = lookup(with_customer, sub_category, ["sub_category", "category"], ["sub_category_id"])
-    order = with_sub.select(
-        "order_id", "order_number", "sales", "discount", "profit",
-        parse_order_date("order_date").alias("order_date"), "customer_id", "sub_category_id")
+
+    def staged(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("error").parquet(f"{work_dir}/{name}")
+        # The schema is given, so an empty input (no files written) reads back as empty.
+        return spark.read.schema(df.schema).parquet(f"{work_dir}/{name}")
+
+    def numbered(members: DataFrame, cols: list[str], id_col: str) -> DataFrame:
+        return number_rows(first_seen(members, cols, "first_pos"), "first_pos", id_col)
+
+    places = staged("places", first_seen(extract, ["city", "state", "region"]))
+    region = staged("region", numbered(places, ["region"], "region_id").select("region_id", "region"))
+    city = staged("city", lookup(number_rows(places, "first_pos", "city_id"), region, ["region"], ["region_id"]).select(
+        "city_id", "city", "state", "region", "region_id"))
+    products = staged("products", first_seen(extract, ["category", "sub_category"]))
+    category = staged("category", numbered(products, ["category"], "category_id").select("category_id", "category"))
+    sub_category = staged("sub_category", lookup(
+        number_rows(products, "first_pos", "sub_category_id"), category, ["category"], ["category_id"]).select(
+        "sub_category_id", "sub_category", "category", "category_id"))
+
+    placed = lookup(extract, city, ["city", "state", "region"], ["city_id"])
+    coded = lookup(placed, sub_category, ["sub_category", "category"], ["sub_category_id"])
+    lines = staged("lines", coded.groupBy(*LINE_COLUMNS).agg(
+        F.min("row_pos").alias("first_pos"), F.count(F.lit(1)).alias("copies")))
+
+    people = lookup(first_seen(lines, ["customer_name", "city_id"], "first_pos"), city, ["city_id"],
+                    ["city", "state", "region"])
+    customer = staged("customer", lookup(numbered(people, customer_keys, "customer_id"), city, place_keys, ["city_id"]).select(
+        "customer_id", *customer_keys, "city_id"))
+    known = lookup(people, customer, customer_keys, ["customer_id"])
+    order = lookup(
+        number_rows(lines.withColumn("order_date", parse_order_date("order_date")), "first_pos", "order_id"),
+        known, ["customer_name", "city_id"], ["customer_id"]).select(
+        "order_id", "order_number", "sales", "discount", "profit", "order_date", "customer_id", "sub_category_id")
     return SourceTables(region, city, customer, category, sub_category, order)
 
 

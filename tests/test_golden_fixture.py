@@ -146,3 +146,12 @@ def test_quality_gate_stops_the_build(spark, work_dir):
     rules = {(r.rule, r.table_name): r.passed for r in L.gated_build(spark, broken, f"{work_dir}/shut").collect()}
     assert rules[("references", "store_city")] is False
     assert L.read_table_if_present(spark, f"{work_dir}/shut/fact_order") is None
+
+
+def test_normalization_keeps_coded_lines_with_their_copies(spark, work_dir):
+    L.normalize_sources(spark, golden_extract(spark), f"{work_dir}/store", N.STRICT_CUSTOMER_KEYS, work_dir=f"{work_dir}/work")
+    lines = spark.read.parquet(f"{work_dir}/work/lines")
+    # Texts of places and products are not carried with every line.
+    assert not {"city", "state", "region", "category", "sub_category"} & set(lines.columns)
+    assert lines.count() == 6
+    assert [(float(r.sales), int(r.n)) for r in L.repeated_lines(spark, f"{work_dir}/work").collect()] == [(100.0, 1)]
