@@ -1,18 +1,19 @@
 """Extract lines as a stream of landed files.
 
-Files are picked up oldest first (the order they land), a bounded amount per
-micro-batch. Progress and operator state live in the checkpoint folder, so a
-stopped stream resumes where it stopped: no file is read twice and none is
-skipped. Sinks are written per micro-batch with the batch id as a partition
-and replaced, never appended blindly, so a micro-batch replayed after a
-failure rewrites exactly its own output.
+Files are picked up oldest first (the order they land) in micro-batches.
+Progress lives in the checkpoint folder, so a stopped stream resumes where it
+stopped: no file is read twice and none is skipped. Sinks are written per
+micro-batch with the batch id as a partition and replaced, never appended
+blindly, so a micro-batch replayed after a failure rewrites exactly its own
+output.
 
 Repeated lines (equal in all eleven data columns) count once whichever file
 brings them. Of a repeated line the copy that lands first (smallest
 loaded_at, then row_pos) or the first in file order (smallest row_pos) is
 kept: every micro-batch appends the best copy of each of its lines to the
-line table, and reading the table takes the best of these. Lines therefore
-need no operator state; only the running totals do.
+line table, and reading the table takes the best of these. The running totals
+keep the distinct lines counted so far as a table beside the stream's progress
+and compare each micro-batch with it, so no stream needs operator state.
 """
 
 from __future__ import annotations
@@ -25,9 +26,6 @@ from starmart.functions.dates import later_than_days_after, parse_order_date
 from starmart.operators.dedup import first_of_groups
 from starmart.schema import DATA_COLUMNS, EXTRACT_SCHEMA
 
-# State of millions of distinct lines belongs in RocksDB, not on the JVM heap.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # Every micro-batch costs a fixed amount, however little it holds, so batches are cut by size.
 BATCH_BYTES = 1_000_000_000
 
@@ -35,13 +33,13 @@ FIRST_IN_FILE_ORDER = ["row_pos", "extract_file", "loaded_at"]
 FIRST_TO_LAND = ["loaded_at", "row_pos", "extract_file"]
 
 
-def read_landed(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The landed extract files as a stream, oldest first; micro-batches hold about BATCH_BYTES unless
-    ``files_per_batch`` is given."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+def read_landed(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
+                batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The landed extract files as a stream, oldest first; micro-batches hold ``files_per_batch`` files if given,
+    else about ``batch_bytes``, or with neither all that has landed."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
     return (spark.readStream.schema(EXTRACT_SCHEMA)
-            .option(*limit)
+            .options(**{name: most for name, most in limit.items() if most})
             .option("latestFirst", "false")
             .parquet(landing_dir))
 
@@ -53,6 +51,12 @@ def _run(query_writer, checkpoint: str) -> StreamingQuery:
     return query
 
 
+def _replace_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Write what a micro-batch adds to the table at ``path``; a replay replaces just that."""
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
 def ingest_lines(spark: SparkSession, landing_dir: str, lines_dir: str, checkpoint: str,
                  keep: list[str] = FIRST_IN_FILE_ORDER, files_per_batch: int | None = None) -> StreamingQuery:
     """Process every landed file not yet seen and append its distinct lines to ``lines_dir``.
@@ -61,9 +65,7 @@ def ingest_lines(spark: SparkSession, landing_dir: str, lines_dir: str, checkpoi
     present at start are consumed, then returns (call again as files land).
     """
     def append_lines(batch: DataFrame, batch_id: int) -> None:
-        (_best_copies(batch, keep).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(lines_dir))
+        _replace_batch(_best_copies(batch, keep), batch_id, lines_dir)
 
     stream = read_landed(spark, landing_dir, files_per_batch)
     return _run(stream.writeStream.outputMode("append").foreachBatch(append_lines), checkpoint)
@@ -88,16 +90,34 @@ def ingested_line_table(spark: SparkSession, lines_dir: str) -> DataFrame:
 
 def region_totals(spark: SparkSession, landing_dir: str, totals_dir: str, checkpoint: str,
                   files_per_batch: int | None = None) -> StreamingQuery:
-    """Running lines and sales per region over distinct lines, rewritten after every micro-batch."""
-    stream = read_landed(spark, landing_dir, files_per_batch)
-    totals = (stream.dropDuplicates(DATA_COLUMNS)
-              .groupBy("region")
-              .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("total_sales")))
-
-    def replace_totals(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(totals_dir)
+    """Running lines and sales per region over distinct lines, rewritten after every micro-batch.
 
-    return _run(totals.writeStream.outputMode("complete").foreachBatch(replace_totals), checkpoint)
+    The distinct lines counted so far and their sums lie in the checkpoint folder, a partition for each
+    micro-batch. A micro-batch counts those of its lines that no earlier one has. Each comparison reads the
+    earlier lines, so a run takes all landed files as one micro-batch unless ``files_per_batch`` is given.
+    """
+    lines_dir, sums_dir = f"{checkpoint}/counted_lines", f"{checkpoint}/region_sums"
+    data = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in EXTRACT_SCHEMA if f.name in DATA_COLUMNS)
+
+    def count_new_lines(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        counted = session.read.schema(f"{data}, batch_id bigint")
+        lines = batch.select(*DATA_COLUMNS, F.lit(False).alias("_counted"))
+        if batch_id:
+            earlier = counted.parquet(lines_dir).where(F.col("batch_id") < batch_id)
+            lines = lines.unionByName(earlier.select(*DATA_COLUMNS, F.lit(True).alias("_counted")))
+        new = lines.groupBy(*DATA_COLUMNS).agg(F.max("_counted").alias("_counted")).where(~F.col("_counted"))
+        _replace_batch(new.drop("_counted"), batch_id, lines_dir)
+        sums = (counted.parquet(lines_dir).where(F.col("batch_id") == batch_id).groupBy("region")
+                .agg(F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("total_sales")))
+        _replace_batch(sums, batch_id, sums_dir)
+        totals = (session.read.schema("region string, lines bigint, total_sales decimal(28,4), batch_id bigint")
+                  .parquet(sums_dir).where(F.col("batch_id") <= batch_id).groupBy("region")
+                  .agg(F.sum("lines").alias("lines"), F.sum("total_sales").alias("total_sales")))
+        totals.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(totals_dir)
+
+    stream = read_landed(spark, landing_dir, files_per_batch, batch_bytes=None)
+    return _run(stream.writeStream.outputMode("append").foreachBatch(count_new_lines), checkpoint)
 
 
 def read_region_totals(spark: SparkSession, totals_dir: str) -> DataFrame:

@@ -11,6 +11,15 @@ def _land(spark, landing, rows):
     spark.createDataFrame(rows, EXTRACT_DDL).coalesce(1).write.mode("append").parquet(landing)
 
 
+def _forget_last_commit(checkpoint):
+    """As after a crash between a micro-batch's output and its commit."""
+    commits = f"{checkpoint}/commits"
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
 def test_restart_and_replayed_batch_count_each_line_once(spark, work_dir):
     landing, lines, ckpt = f"{work_dir}/landing", f"{work_dir}/lines", f"{work_dir}/ckpt"
     rows = extract_rows(GOLDEN_CSV)
@@ -21,12 +30,7 @@ def test_restart_and_replayed_batch_count_each_line_once(spark, work_dir):
     S.ingest_lines(spark, landing, lines, ckpt, files_per_batch=1)
     first = sorted(tuple(r) for r in S.ingested_line_table(spark, lines).collect())
     assert len(first) == 6
-    # A crash after the last batch wrote its output but before its commit was recorded.
-    commits = f"{ckpt}/commits"
-    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
-    for name in (last, f".{last}.crc"):
-        if os.path.exists(os.path.join(commits, name)):
-            os.remove(os.path.join(commits, name))
+    _forget_last_commit(ckpt)
     S.ingest_lines(spark, landing, lines, ckpt, files_per_batch=1)
     again = sorted(tuple(r) for r in S.ingested_line_table(spark, lines).collect())
     assert again == first
@@ -59,6 +63,21 @@ def test_lines_need_no_operator_state(spark, work_dir):
     assert not os.path.exists(f"{work_dir}/ckpt/state")
 
 
+def test_region_totals_survive_restart_and_replay_without_operator_state(spark, work_dir):
+    landing, totals, ckpt = f"{work_dir}/landing", f"{work_dir}/totals", f"{work_dir}/ckpt"
+    rows = extract_rows(GOLDEN_CSV)
+    # The second landing repeats every line of the first.
+    for landed in (rows[:3], rows):
+        _land(spark, landing, landed)
+        S.region_totals(spark, landing, totals, ckpt)
+    want = [("East", 3, 550.0), ("West", 3, 800.0)]
+    assert sorted(tuple(r) for r in S.read_region_totals(spark, totals).collect()) == want
+    _forget_last_commit(ckpt)
+    S.region_totals(spark, landing, totals, ckpt)
+    assert sorted(tuple(r) for r in S.read_region_totals(spark, totals).collect()) == want
+    assert not os.path.exists(f"{ckpt}/state")
+
+
 def test_many_small_files_make_one_batch(spark, work_dir):
     row = spark.createDataFrame(extract_rows(GOLDEN_CSV)[:1], EXTRACT_DDL)
     columns = [row[c] for c in row.columns]
