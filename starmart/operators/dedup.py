@@ -11,7 +11,8 @@ def first_of_groups(df: DataFrame, key_cols: list[str], order_col: str = "row_po
 
     ``min`` over a struct led by the unique ``order_col`` picks the whole first
     row and aggregates map-side, so a heavily repeated line never gathers its
-    copies into one task. Column order is kept.
+    copies into one task. Rows are sorted for this by a hash of their keys first,
+    which tells nearly all of them apart without comparing texts. Column order is kept.
     """
     carried = [c for c in df.columns if c not in key_cols]
     if carried == [order_col]:
@@ -19,7 +20,7 @@ def first_of_groups(df: DataFrame, key_cols: list[str], order_col: str = "row_po
         grouped = df.groupBy(*key_cols).agg(F.min(order_col).alias(order_col))
         return grouped.select(*df.columns)
     ordered = [order_col] + [c for c in carried if c != order_col]
-    grouped = df.groupBy(*key_cols).agg(F.min(F.struct(*ordered)).alias("_first"))
+    grouped = df.groupBy(F.xxhash64(*key_cols).alias("_hash"), *key_cols).agg(F.min(F.struct(*ordered)).alias("_first"))
     return grouped.select(*[
         F.col(f"_first.{c}").alias(c) if c in carried else F.col(c) for c in df.columns
     ])

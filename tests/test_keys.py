@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from starmart.operators.dedup import first_of_groups
 from starmart.operators.keys import number_rows
 from starmart.operators.profile import quantile_rows
 
@@ -24,3 +25,12 @@ def test_quantiles_do_not_depend_on_the_range_width(spark):
     for width in (1, 70_000, 10**9):
         got = {r.statistic: r.value for r in quantile_rows(df, ["v"], {"p25": 0.25, "p50": 0.5}, width).collect()}
         assert got == pytest.approx({"p25": 0.0, "p50": 0.035})
+
+
+def test_first_of_groups_tells_rows_apart_by_a_hash_before_their_texts(spark):
+    lines = spark.createDataFrame([(3, "a", None, "x"), (1, "a", None, "y"), (2, "a", "", "z")],
+                                  "row_pos long, name string, city string, file string")
+    firsts = first_of_groups(lines, ["name", "city"])
+    assert sorted(r.file for r in firsts.collect()) == ["y", "z"]
+    sorts = [line for line in firsts._jdf.queryExecution().executedPlan().toString().splitlines() if "- Sort [" in line]
+    assert sorts and not any("Sort [name#" in line for line in sorts)
