@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.frames import small_frame
-from starmart.plans.normalize import id_violations, normalize_all
+from starmart.plans.normalize import SourceTables, id_violations, normalize_all, stage_table
 from starmart.plans.quality import quality_gate
 from starmart.plans.reports import DASHBOARD_REPORTS
 from starmart.plans.warehouse import DIMENSION_KEYS, FACT_KEYS, Star, build_star
@@ -38,21 +38,46 @@ def store_paths(store_dir: str) -> dict[str, str]:
     return paths
 
 
+def _make_checked_tables(spark: SparkSession, extract: DataFrame, customer_keys: list[str] | None,
+                         work_dir: str) -> tuple[SourceTables, dict[str, tuple[int, int]]]:
+    """All entities, stored under ``work_dir``, with the rows and id violations of each."""
+    tables = normalize_all(extract, customer_keys, work_dir)
+    # The checks and the target both read the orders: they are made once.
+    tables.order = stage_table(tables.order, f"{work_dir}/order")
+    checks = {r["table_name"]: (r["row_count"], r["violations"]) for r in id_violations(tables).collect()}
+    # Stored last and as one file, so whoever finds it finds every table complete.
+    (small_frame(spark, [(name, *found) for name, found in checks.items()], "table_name string, row_count bigint, violations bigint")
+     .coalesce(1).write.mode("error").parquet(f"{work_dir}/checks"))
+    return tables, checks
+
+
+def _checked_tables(spark: SparkSession, work_dir: str) -> tuple[SourceTables, dict[str, tuple[int, int]]] | None:
+    """What ``_make_checked_tables`` left under ``work_dir``; None unless it came to its end."""
+    checks = read_table_if_present(spark, f"{work_dir}/checks")
+    tables = {} if checks is None else {name: read_table_if_present(spark, f"{work_dir}/{name}") for name in SourceTables.WRITTEN}
+    if not tables or None in tables.values():
+        return None
+    return SourceTables(**tables), {r["table_name"]: (r["row_count"], r["violations"]) for r in checks.collect()}
+
+
 def normalize_sources(spark: SparkSession, extract: DataFrame, store_dir: str,
                       customer_keys: list[str] | None = None,
-                      on_written: Callable[[str], None] | None = None, work_dir: str | None = None) -> DataFrame:
+                      on_written: Callable[[str], None] | None = None, work_dir: str | None = None,
+                      resume_from: str | None = None) -> DataFrame:
     """Normalize the extract, check every id, and write all six targets only if all pass.
 
     Returns table_name, row_count, violations, written. ``on_written`` is
     called with each target's name once that target is committed. The distinct
     lines stay under ``work_dir``, as ``normalize_all`` leaves them.
+
+    ``resume_from`` is the ``work_dir`` of a run over the same extract and keys that
+    stopped. If it had made and checked all tables, only the targets are
+    written again; otherwise everything is made anew.
     """
-    work_dir = work_dir or new_work_dir(spark, "lines")
-    tables = normalize_all(extract, customer_keys, work_dir)
-    # The checks and the target both read the orders: they are made once.
-    write_table(tables.order, f"{work_dir}/order", mode="error")
-    tables.order = spark.read.schema(tables.order.schema).parquet(f"{work_dir}/order")
-    checks = {r["table_name"]: (r["row_count"], r["violations"]) for r in id_violations(tables).collect()}
+    made = _checked_tables(spark, resume_from) if resume_from else None
+    if made is None:
+        made = _make_checked_tables(spark, extract, customer_keys, work_dir or new_work_dir(spark, "lines"))
+    tables, checks = made
     ok = all(v == 0 for _, v in checks.values())
     if ok:
         paths = store_paths(store_dir)

@@ -110,6 +110,13 @@ STRICT_CUSTOMER_KEYS = ["customer_name", "city", "state", "region"]
 LINE_COLUMNS = ["order_number", "customer_name", "order_date", "sales", "discount", "profit", "city_id", "sub_category_id"]
 
 
+def stage_table(df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` in the new folder ``path``, packed tightly since it is read only a few times, and read it back."""
+    df.write.mode("error").option("compression", "zstd").parquet(path)
+    # The schema is given, so an empty input (no files written) reads back as empty.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def normalize_all(extract: DataFrame, customer_keys: list[str] | None = None,
                   work_dir: str | None = None) -> SourceTables:
     """Build all six entities; each line is shuffled to be deduplicated, numbered and given its customer.
@@ -122,13 +129,10 @@ def normalize_all(extract: DataFrame, customer_keys: list[str] | None = None,
     """
     customer_keys = list(customer_keys or SOURCE_CUSTOMER_KEYS)
     place_keys = [c for c in customer_keys if c != "customer_name"]
-    spark = extract.sparkSession
-    work_dir = work_dir or new_work_dir(spark, "lines")
+    work_dir = work_dir or new_work_dir(extract.sparkSession, "lines")
 
     def staged(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("error").parquet(f"{work_dir}/{name}")
-        # The schema is given, so an empty input (no files written) reads back as empty.
-        return spark.read.schema(df.schema).parquet(f"{work_dir}/{name}")
+        return stage_table(df, f"{work_dir}/{name}")
 
     def numbered(members: DataFrame, cols: list[str], id_col: str) -> DataFrame:
         return number_rows(first_seen(members, cols, "first_pos"), "first_pos", id_col)

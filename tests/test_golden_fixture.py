@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from starmart.plans import loads as L
 from starmart.plans import normalize as N
 from starmart.plans import reports as R
@@ -155,3 +157,21 @@ def test_normalization_keeps_coded_lines_with_their_copies(spark, work_dir):
     assert not {"city", "state", "region", "category", "sub_category"} & set(lines.columns)
     assert lines.count() == 6
     assert [(float(r.sales), int(r.n)) for r in L.repeated_lines(spark, f"{work_dir}/work").collect()] == [(100.0, 1)]
+
+
+def test_stopped_normalization_goes_on_from_its_checked_tables(spark, work_dir, monkeypatch):
+    extract, store = golden_extract(spark), f"{work_dir}/store"
+
+    def stop(name):
+        raise InterruptedError(name)
+
+    with pytest.raises(InterruptedError):
+        L.normalize_sources(spark, extract, store, work_dir=f"{work_dir}/stopped", on_written=stop)
+    with monkeypatch.context() as patch:
+        patch.setattr(L, "normalize_all", lambda *_: pytest.fail("the tables were made again"))
+        resumed = rows(L.normalize_sources(spark, extract, store, resume_from=f"{work_dir}/stopped"))
+    # A folder without checked tables is no help: everything is made anew.
+    assert resumed == rows(L.normalize_sources(spark, extract, f"{work_dir}/clean", resume_from=f"{work_dir}/none"))
+    left, clean = (L.stored_target_counts(spark, folder) for folder in (store, f"{work_dir}/clean"))
+    assert {name: sorted(rows(df), key=str) for name, df in left.items()} == {
+        name: sorted(rows(df), key=str) for name, df in clean.items()}
