@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_order_date
-from starmart.operators.dedup import first_of_groups
+from starmart.operators.dedup import first_of_table_groups
 from starmart.operators.joins import lookup
 from starmart.operators.keys import first_seen, number_first_seen, number_rows
 from starmart.schema import DATA_COLUMNS
@@ -63,7 +63,7 @@ def normalize_subcategory(extract: DataFrame, categories: DataFrame) -> DataFram
 
 def distinct_lines(extract: DataFrame) -> DataFrame:
     """Extract lines with repeats of an earlier line (all eleven data columns) removed."""
-    return first_of_groups(extract, DATA_COLUMNS, "row_pos")
+    return first_of_table_groups(extract, DATA_COLUMNS, "row_pos")
 
 
 @dataclass

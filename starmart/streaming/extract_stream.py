@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.dates import later_than_days_after, parse_order_date
-from starmart.operators.dedup import first_of_groups
+from starmart.operators.dedup import first_of_groups, first_of_table_groups
 from starmart.schema import DATA_COLUMNS, EXTRACT_SCHEMA
 
 # Every micro-batch costs a fixed amount, however little it holds, so batches are cut by size.
@@ -78,7 +78,8 @@ def _best_copies(lines: DataFrame, keep: list[str]) -> DataFrame:
 
 def current_lines(spark: SparkSession, lines_dir: str, keep: list[str] = FIRST_IN_FILE_ORDER) -> DataFrame:
     """One row per distinct line over all micro-batches, with its kept copy."""
-    return _best_copies(spark.read.option("mergeSchema", "false").parquet(lines_dir), keep)
+    lines = spark.read.option("mergeSchema", "false").parquet(lines_dir)
+    return first_of_table_groups(lines.select(*DATA_COLUMNS, *keep), DATA_COLUMNS, keep[0])
 
 
 def ingested_line_table(spark: SparkSession, lines_dir: str) -> DataFrame:
