@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.dates import later_than_days_after, parse_order_date
 from starmart.operators.dedup import first_of_groups, first_of_table_groups
 from starmart.schema import DATA_COLUMNS, EXTRACT_SCHEMA
+from starmart.session import new_work_dir
 
 # Every micro-batch costs a fixed amount, however little it holds, so batches are cut by size.
 BATCH_BYTES = 1_000_000_000
@@ -131,13 +132,18 @@ def daily_sales(spark: SparkSession, lines_dir: str, side_dir: str, late_after_d
 
     Each distinct line is judged by the copy that landed first. Late lines
     and lines without a readable date are written to ``side_dir`` with
-    row_pos and reason ('late' or 'bad_date') instead.
+    row_pos and reason ('late' or 'bad_date') instead. The judged lines are
+    stored with the few columns that both results need, so the line table is
+    compared and its dates are read only once.
     """
     lines = current_lines(spark, lines_dir, FIRST_TO_LAND).withColumn(
         "order_day", parse_order_date("order_date"))
     late = later_than_days_after(F.col("loaded_at"), F.col("order_day"), late_after_days)
-    judged = lines.withColumn(
-        "reason", F.when(F.col("order_day").isNull(), "bad_date").when(late, "late"))
+    judging = lines.select("row_pos", "order_day", "sales", F.when(
+        F.col("order_day").isNull(), "bad_date").when(late, "late").alias("reason"))
+    judged_dir = new_work_dir(spark, "judged-lines")
+    judging.write.parquet(judged_dir)
+    judged = spark.read.schema(judging.schema).parquet(judged_dir)
     judged.where(F.col("reason").isNotNull()).select("row_pos", "reason") \
         .write.mode("overwrite").parquet(side_dir)
     return (judged.where(F.col("reason").isNull()).groupBy("order_day")

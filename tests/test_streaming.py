@@ -56,6 +56,21 @@ def test_region_totals_and_daily_split(spark, work_dir):
     assert [reason for _, reason in side] == ["late"] * 5
 
 
+def test_daily_sales_compare_the_line_table_once(spark, work_dir):
+    # Made-up lines: landed twice, late, without a date, with an unreadable one, and without sales.
+    text = "\n".join([GOLDEN_CSV.splitlines()[0], *(f"A{i},Kim,,Tea,Hillton,{day},East,{sales},0.1,1,Alder" for i, (day, sales) in enumerate(
+        [("1/2/2019", 5), ("1/2/2019", 5), ("2019-01-02", ""), ("01-01-2019", ""), ("1/1/2018", 7), ("", 8), ("soon", 9)]))])
+    _land(spark, f"{work_dir}/landing", extract_rows(text))
+    _land(spark, f"{work_dir}/landing", extract_rows(text, "again.csv", 11))
+    S.ingest_lines(spark, f"{work_dir}/landing", f"{work_dir}/lines", f"{work_dir}/ckpt", keep=S.FIRST_TO_LAND, files_per_batch=1)
+    daily = S.daily_sales(spark, f"{work_dir}/lines", f"{work_dir}/side")
+    assert not any(f"{work_dir}/lines" in file for file in daily.inputFiles())
+    assert sorted(tuple(r) for r in daily.collect()) == [(dt.date(2019, 1, 1), 1, None), (dt.date(2019, 1, 2), 3, 10.0)]
+    side = spark.read.parquet(f"{work_dir}/side")
+    assert side.columns == ["row_pos", "reason"]
+    assert sorted(tuple(r) for r in side.collect()) == [(5, "late"), (6, "bad_date"), (7, "bad_date")]
+
+
 def test_lines_need_no_operator_state(spark, work_dir):
     _land(spark, f"{work_dir}/landing", extract_rows(GOLDEN_CSV))
     S.ingest_lines(spark, f"{work_dir}/landing", f"{work_dir}/lines", f"{work_dir}/ckpt")
