date_spelling_duplicates: leave out lines that match no other before reading dates

Symptom: Every line went through the date parser many times and was shuffled in full, though few lines differ only in how their date is spelled.
Evidence: Over 3 million lines two stages took 152 s and 101 s of task time; the filter on the parsed date was pushed down, where its regular expressions ran again for every use.
Fix: distinct_lines can now leave out lines that share given columns with no other line. Only the rest have their dates read and are grouped, and a count replaces the filter.
Effect: at 1 GB of input CPU 2558 -> 383 s, shuffle 3.00 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.14 GB, longest task 113 -> 15 s, peak JVM execution memory of a task 688 -> 304 MB; at 6 GB of input CPU 14158 -> 1496 s, shuffle 18.04 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 10.69 -> 6.79 GB, longest task 168 -> 18 s, peak JVM execution memory of a task 889 -> 579 MB; with hot keys, at 1 GB of input CPU 2556 -> 396 s, shuffle 2.96 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.13 GB, longest task 120 -> 14 s, peak JVM execution memory of a task 722 -> 303 MB.

@@ -29,14 +29,19 @@ def first_of_groups(df: DataFrame, key_cols: list[str], order_col: str = "row_po
     ])
 
 
-def first_of_table_groups(table: DataFrame, key_cols: list[str], order_col: str = "row_pos") -> DataFrame:
+def first_of_table_groups(table: DataFrame, key_cols: list[str], order_col: str = "row_pos",
+                          shared_cols: list[str] | None = None) -> DataFrame:
     """``first_of_groups`` for a large table in which most rows have no equal.
 
     Hashes of the keys are counted first, and those that occur again are marked in a
     bitmap. A row that isn't marked is the only one of its group and is neither moved
     nor sorted; the others are compared in full. The table is read three times for this.
+
+    With ``shared_cols``, some of the keys, only rows that share these with another row are
+    of interest. The others are left out, but for a few whose bit is taken by another hash,
+    and the table is read twice.
     """
-    key_hash = F.xxhash64(*key_cols)
+    key_hash = F.xxhash64(*(shared_cols or key_cols))
     repeated = table.groupBy(key_hash.alias("_hash")).count().where("count > 1")
     bitmap = repeated.groupBy(F.bitmap_bucket_number(_cell(F.col("_hash"))).alias("_block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(_cell(F.col("_hash")))).alias("_bits"))
@@ -44,8 +49,8 @@ def first_of_table_groups(table: DataFrame, key_cols: list[str], order_col: str
     byte = F.conv(F.hex(F.substr("_bits", (F.shiftright(at, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     marked = table.join(F.broadcast(bitmap), F.bitmap_bucket_number(_cell(key_hash)) == F.col("_block"), "left").select(
         *table.columns, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)).alias("_marked"))
-    return marked.where(~F.col("_marked")).drop("_marked").unionByName(
-        first_of_groups(marked.where("_marked").drop("_marked"), key_cols, order_col))
+    firsts = first_of_groups(marked.where("_marked").drop("_marked"), key_cols, order_col)
+    return firsts if shared_cols else marked.where(~F.col("_marked")).drop("_marked").unionByName(firsts)
 
 
 def _cell(key_hash: Column) -> Column:

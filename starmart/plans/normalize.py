@@ -61,9 +61,12 @@ def normalize_subcategory(extract: DataFrame, categories: DataFrame) -> DataFram
         "sub_category_id", "sub_category", "category", "category_id")
 
 
-def distinct_lines(extract: DataFrame) -> DataFrame:
-    """Extract lines with repeats of an earlier line (all eleven data columns) removed."""
-    return first_of_table_groups(extract, DATA_COLUMNS, "row_pos")
+def distinct_lines(extract: DataFrame, shared_cols: list[str] | None = None) -> DataFrame:
+    """Extract lines with repeats of an earlier line (all eleven data columns) removed.
+
+    With ``shared_cols``, lines that share these columns with no other line may be left out.
+    """
+    return first_of_table_groups(extract, DATA_COLUMNS, "row_pos", shared_cols)
 
 
 @dataclass

@@ -150,13 +150,17 @@ def date_parse_failures(extract: DataFrame) -> DataFrame:
 
 
 def date_spelling_duplicates(extract: DataFrame) -> DataFrame:
-    """first_row_pos, order_day, lines for distinct lines equal but for the date spelling."""
+    """first_row_pos, order_day, lines for distinct lines equal but for the date spelling.
+
+    Most lines share their other columns with no line. They are left out before dates are
+    read and lines are grouped. Counting ``order_day`` leaves out unreadable dates; a filter
+    on it would be pushed down and parse each date many times.
+    """
     others = [c for c in DATA_COLUMNS if c != "order_date"]
-    kept = distinct_lines(extract.select("row_pos", *DATA_COLUMNS)).withColumn(
+    kept = distinct_lines(extract.select("row_pos", *DATA_COLUMNS), shared_cols=others).withColumn(
         "order_day", parse_order_date("order_date"))
-    return (kept.where(F.col("order_day").isNotNull())
-            .groupBy(*others, "order_day")
-            .agg(F.min("row_pos").alias("first_row_pos"), F.count(F.lit(1)).cast("bigint").alias("lines"))
+    return (kept.groupBy(*others, "order_day")
+            .agg(F.min("row_pos").alias("first_row_pos"), F.count("order_day").alias("lines"))
             .where(F.col("lines") >= 2)
             .select("first_row_pos", "order_day", "lines"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import parse_order_date
 from starmart.operators.checks import too_long_values
 from starmart.plans import normalize as N
+from starmart.plans.quality import date_spelling_duplicates
 from starmart.sources.delimited import read_extract_csv
 from tests.fixtures import EXTRACT_DDL
 
@@ -65,3 +66,14 @@ def test_header_only_extract_gives_empty_tables(spark):
         df = tables.written(name)
         assert df.count() == 0 and df.columns == N.SourceTables.WRITTEN[name]
     assert N.id_violations(tables).agg(F.sum("violations")).first()[0] == 0
+
+
+def test_date_spellings_of_lines_with_nulls_repeats_and_unreadable_dates(spark):
+    # Made-up lines: (row_pos, customer, date); the other columns are equal or null.
+    lines = [(9, None, "1/3/2016"), (4, None, "01-03-2016"), (5, None, "01-03-2016"), (2, None, " 2016-01-03"), (1, None, "1/4/2016"),
+             (10, "Kim", "1/3/2016"), (11, "Kim", "1/3/2016"), (12, "Ann", "soon"), (13, "Ann", None), (14, "Ann", "later"), (15, "", "1/3/2016")]
+    extract = spark.createDataFrame(
+        [(pos, "A1", name, None, "Tea", "Hillton", day, "East", None, None, None, "Alder", "a.csv", dt.datetime(2019, 1, 2)) for pos, name, day in lines],
+        EXTRACT_DDL)
+    assert [tuple(r) for r in date_spelling_duplicates(extract).collect()] == [(2, dt.date(2016, 1, 3), 3)]
+    assert date_spelling_duplicates(extract.where("false")).collect() == []

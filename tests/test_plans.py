@@ -64,6 +64,13 @@ def test_order_lines_are_summed_before_they_move_by_customer(spark, sf001, name)
     assert "Aggregate" in above[0] and "partial_" in above[0]
 
 
+def test_only_lines_alike_but_for_the_date_are_grouped_by_day(spark, sf001):
+    text = plan_text(jobs.date_spelling_duplicates(spark, sf001))
+    # Once to find lines that share their other columns, once to compare just these; no filter parses dates.
+    assert text.count("FileScan") == 2
+    assert not any("Filter " in line and "order_date" in line for line in text.splitlines())
+
+
 @pytest.mark.parametrize("by,keys", [(["region"], ["customer_id"]), (["state", "category"], ["customer_id", "category"])])
 def test_lines_are_summed_to_few_groups(spark, sf001, by, keys):
     star = build_star(read_store(spark, sf001))
