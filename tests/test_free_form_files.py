@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import parse_free_form_date, parse_order_date
 from starmart.sources.delimited import ingest_extract_csv, read_extract_csv, read_free_form_csv
 from starmart.sources.tables import read_extract
+from tests.test_plans import plan_text
 
 HEADER = "Order ID,Customer Name,Category,Sub Category,City,Order Date,Region,Sales,Discount,Profit,State"
 
@@ -51,3 +52,27 @@ def test_blank_lines_keep_their_numbers(spark, work_dir, split):
     assert sorted(rows) == list(range(1, 9))
     assert (rows[5].order_day, rows[5].profit, float(rows[5].sales)) == (dt.date(2016, 6, 5), None, 100)
     assert (rows[2].customer_name, rows[2].city, rows[2].order_date, rows[2].sales, rows[2].state) == (None, " NA", None, None, 'a, "b"')
+
+
+@pytest.mark.parametrize("split,open_cost", [("128m", "4m"), ("150", "0"), ("400", "10")])
+def test_lines_are_numbered_from_two_scans(spark, work_dir, split, open_cost):
+    # Made-up files of different sizes, so that a task reads parts of several; some parts hold only blank lines.
+    want, sizes = [], {"a.csv": 3, "b.csv": 40, "c.csv": 0, "d.csv": 11}
+    for name, count in sizes.items():
+        with open(os.path.join(work_dir, name), "w") as file:
+            file.write(HEADER + "\n")
+            for i in range(count):
+                file.write("\n" * (400 if i == 7 else i % 3) + f"{name}{i},Kim,Drinks,Tea,Lakeside,6/5/16,West,1,0,1,Alder\n")
+                want.append(f"{name}{i}")
+    settings = {"spark.sql.files.maxPartitionBytes": split, "spark.sql.files.openCostInBytes": open_cost}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        lines = read_free_form_csv(spark, work_dir)
+        assert plan_text(lines).count("FileScan text") == 2
+        assert [r.order_number for r in lines.orderBy("line_pos").collect()] == want
+        assert sorted(r.line_pos for r in lines.collect()) == list(range(1, len(want) + 1))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
